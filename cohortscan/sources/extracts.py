@@ -41,7 +41,7 @@ def extract_files_parsed(files: DataFrame) -> DataFrame:
     return files.where(F.length("content") >= MIN_EXTRACT_CHARS).select(
         "path",
         rule_from_path(F.col("path")).alias("rule"),
-        F.try_to_date(date_text, F.lit("yyyy-MM-dd")).alias("report_date"),
+        F.try_to_date(date_text, "yyyy-MM-dd").alias("report_date"),
         F.transform(F.split(F.get(lines, 1), ","), lambda h: F.trim(h)).alias("headers"),
         F.slice(lines, 3, F.greatest(F.size(lines) - 2, F.lit(0))).alias("body"),
     )
