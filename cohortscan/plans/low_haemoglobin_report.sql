@@ -1,24 +1,3 @@
--- with: codesets
-WITH hits AS (
-    SELECT r.patid
-    FROM records r
-    WHERE r.entry_date > DATE '2020-02-01' AND r.entry_date <= DATE '2020-05-01'
-      AND ((r.read_code IN (SELECT code FROM codesets WHERE codeset = 'HaemoglobinLevel')
-            AND ((r.code_value > 0 AND r.code_value < 10) OR (r.code_value > 20 AND r.code_value < 100)))
-           OR r.read_code IN (SELECT code FROM codesets WHERE codeset = 'HaemoglobinVeryLow'))
-),
-ev AS (
-    SELECT p.gpcode, count(*) AS n FROM hits h JOIN patients p ON p.patid = h.patid GROUP BY p.gpcode
-),
-pa AS (
-    SELECT p.gpcode, count(*) AS n
-    FROM patients p JOIN (SELECT DISTINCT patid FROM hits) h ON p.patid = h.patid
-    GROUP BY p.gpcode
-)
-SELECT d.ehr, e.gpcode, d.practice_name, s.practice_list_size,
-       CAST(e.n AS BIGINT) AS events, CAST(coalesce(b.n, 0) AS BIGINT) AS patients
-FROM practice_details d
-JOIN ev e ON rtrim(strip_accents(lower(d.practice_id))) = rtrim(strip_accents(lower(e.gpcode)))
-LEFT JOIN pa b ON b.gpcode = e.gpcode
-LEFT JOIN practice_list_sizes s ON s.practice_id = d.practice_id
-ORDER BY d.practice_id, e.gpcode
+-- with: codesets, consultation, low_hb, reports
+SELECT ehr, gpcode, practice_name, practice_list_size, events, patients FROM low_hb_report
+ORDER BY details_id, gpcode

@@ -1,9 +1,11 @@
 """Reference SQL for DuckDB that states what several queries return, used to test them.
 
 Each ``.sql`` file beside a module is named after the query it states. A file whose first line
-is ``-- with: codesets`` is run after the shared code-set definitions of
-``sources/codeset_ctes.sql`` (which parse ``codeset_files`` into ``codesets(codeset, code,
-label)``); the others are complete queries. Tables are referred to by their own names.
+is ``-- with: a, b`` is run after the shared definitions named there, each a ``*_ctes.sql``
+file of common table expressions: ``codesets`` parses ``codeset_files`` into
+``codesets(codeset, code, label)``, ``extracts`` splits ``extract_files`` into lines and
+cells, ``consultation`` derives consultation days and trailing counts, ``low_hb`` the low
+haemoglobin hits and ``reports`` the three rule reports; other files are complete queries. Tables are referred to by their own names.
 """
 
 from __future__ import annotations
@@ -12,7 +14,13 @@ from pathlib import Path
 
 _ROOT = Path(__file__).parent
 _FOLDERS = ("sources", "operators", "plans")
-_SHARED = {"codesets": "sources/codeset_ctes.sql"}
+_SHARED = {
+    "codesets": "sources/codeset_ctes.sql",
+    "extracts": "sources/extract_ctes.sql",
+    "consultation": "operators/consultation_ctes.sql",
+    "low_hb": "operators/low_hb_ctes.sql",
+    "reports": "plans/reports_ctes.sql",
+}
 
 
 def _compose(text: str) -> str:
@@ -31,7 +39,7 @@ def reference_sql() -> dict[str, str]:
     out: dict[str, str] = {}
     for folder in _FOLDERS:
         for path in sorted((_ROOT / folder).glob("*.sql")):
-            if path.name == "codeset_ctes.sql":
+            if path.name.endswith("_ctes.sql"):
                 continue
             out[path.stem] = _compose(path.read_text())
     return out
