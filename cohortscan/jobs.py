@@ -124,12 +124,12 @@ def codeset_load(spark: SparkSession, folder: str) -> DataFrame:
 def codeset_membership(spark: SparkSession, folder: str) -> DataFrame:
     """Every record whose code belongs to a set, tagged with the set, over all history."""
     i = inputs(spark, folder)
-    return M.codeset_membership(i.records, i.codesets)
+    return M.codeset_membership(i.records, i.codesets, sum(i.codeset_sizes.values()))
 
 
 def codeset_flag_table(spark: SparkSession, folder: str) -> DataFrame:
     """Haemoglobin codes flagged as measured, very-low flag, or both."""
-    return R.low_haemoglobin_flags(inputs(spark, folder).codesets)
+    return R.low_haemoglobin_flags(inputs(spark, folder))
 
 
 def code_case_variants(spark: SparkSession, folder: str) -> DataFrame:
@@ -148,14 +148,15 @@ def threshold_hits(spark: SparkSession, folder: str) -> DataFrame:
 
 def _measured(spark: SparkSession, folder: str) -> DataFrame:
     i = inputs(spark, folder)
-    C.require_codesets(i.codesets, [R.HAEMOGLOBIN_LEVEL])
-    return match_codes(i.records, i.codes(R.HAEMOGLOBIN_LEVEL))
+    return match_codes(i.records, i.codes(R.HAEMOGLOBIN_LEVEL), known_rows=i.size(R.HAEMOGLOBIN_LEVEL))
 
 
 def value_band_records(spark: SparkSession, folder: str) -> DataFrame:
     """Haemoglobin measurements of any date inside an alert band, with the band named."""
     i = inputs(spark, folder)
-    return TH.value_band_records(i.records, i.codes(R.HAEMOGLOBIN_LEVEL))
+    return TH.value_band_records(
+        i.records, i.codes(R.HAEMOGLOBIN_LEVEL), known_rows=i.size(R.HAEMOGLOBIN_LEVEL)
+    )
 
 
 def haemoglobin_value_profile(spark: SparkSession, folder: str) -> DataFrame:
@@ -292,8 +293,7 @@ def top_consulters_per_practice(spark: SparkSession, folder: str) -> DataFrame:
 def first_code_dates(spark: SparkSession, folder: str) -> DataFrame:
     """Earliest date in all history of each drug-allergy code for each patient."""
     i = inputs(spark, folder)
-    C.require_codesets(i.codesets, [R.DRUG_ALLERGY])
-    return FO.first_code_dates(i.records, i.codes(R.DRUG_ALLERGY))
+    return FO.first_code_dates(i.records, i.codes(R.DRUG_ALLERGY), i.size(R.DRUG_ALLERGY))
 
 
 def first_occurrence_hits(spark: SparkSession, folder: str) -> DataFrame:

@@ -102,8 +102,8 @@ class Tables:
         self.folder = folder.rstrip("/")
 
     def _read(self, name: str, schema: T.StructType) -> DataFrame:
-        df = self.spark.read.parquet(f"{self.folder}/{name}.parquet")
-        return df.select([df[f.name].cast(f.dataType).alias(f.name) for f in schema.fields])
+        """Read with the declared schema, so no job is spent inferring it from file footers."""
+        return self.spark.read.schema(schema).parquet(f"{self.folder}/{name}.parquet")
 
     def records(self) -> DataFrame:
         """One coded entry of a patient record; no row key, repeats are real rows."""

@@ -5,26 +5,29 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cohortscan.operators.sizing import broadcast_if_bounded
+from cohortscan.operators.sizing import broadcast_if_bounded, broadcast_side
 
 
-def match_codes(records: DataFrame, codes: DataFrame, code_col: str = "read_code") -> DataFrame:
+def match_codes(
+    records: DataFrame, codes: DataFrame, code_col: str = "read_code", known_rows: int | None = None
+) -> DataFrame:
     """Records whose code is among ``codes`` (a one-column ``code`` frame): a semi-join.
 
-    The code list is broadcast after a size check, so the records are filtered in their scan
-    tasks without a shuffle. Each record appears at most once; null codes match nothing.
+    The code list is broadcast after a size check (or from its known size), so the records are
+    filtered in their scan tasks without a shuffle. Each record appears at most once; null
+    codes match nothing.
     """
-    small = broadcast_if_bounded(codes.select("code").distinct())
+    small = broadcast_side(codes.select("code").distinct(), known_rows)
     return records.join(small, records[code_col] == small["code"], "left_semi")
 
 
-def codeset_membership(records: DataFrame, table: DataFrame) -> DataFrame:
+def codeset_membership(records: DataFrame, table: DataFrame, known_rows: int | None = None) -> DataFrame:
     """One row per (record, set holding its code), over all history.
 
     The code table has one row per (codeset, code), so a record matching two sets appears once
     per set and never twice for one set; repeated records stay repeated.
     """
-    codes = broadcast_if_bounded(table.select("codeset", F.col("code").alias("_code")).distinct())
+    codes = broadcast_side(table.select("codeset", F.col("code").alias("_code")).distinct(), known_rows)
     joined = records.join(codes, records["read_code"] == codes["_code"], "inner")
     return joined.select("codeset", "patid", "entry_date", "read_code", "code_value")
 

@@ -10,14 +10,14 @@ from cohortscan.model import Period
 from cohortscan.operators.codematch import match_codes
 
 
-def first_code_dates(records: DataFrame, codes: DataFrame) -> DataFrame:
+def first_code_dates(records: DataFrame, codes: DataFrame, known_rows: int | None = None) -> DataFrame:
     """Earliest non-null entry_date in all history per (patid, read_code) of the set.
 
     No date filter applies before the minimum; placeholder dates count as dates. The grouping
     is partially aggregated in each scan task, so a patient holding a large share of all rows
     sends one row per code per task through the shuffle.
     """
-    matched = match_codes(records, codes).where(F.col("entry_date").isNotNull())
+    matched = match_codes(records, codes, known_rows=known_rows).where(F.col("entry_date").isNotNull())
     return matched.groupBy("patid", "read_code").agg(F.min("entry_date").alias("first_date"))
 
 

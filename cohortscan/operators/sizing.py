@@ -18,3 +18,11 @@ def broadcast_if_bounded(df: DataFrame, max_rows: int = DEFAULT_BROADCAST_ROWS)
     """
     n = df.limit(max_rows + 1).count()
     return F.broadcast(df) if n <= max_rows else df
+
+
+def broadcast_side(df: DataFrame, known_rows: int | None = None, max_rows: int = DEFAULT_BROADCAST_ROWS) -> DataFrame:
+    """Broadcast ``df`` if its size is within bounds: from ``known_rows`` when the caller has
+    already counted it (such as a code set's size), else by :func:`broadcast_if_bounded`."""
+    if known_rows is None:
+        return broadcast_if_bounded(df, max_rows)
+    return F.broadcast(df) if known_rows <= max_rows else df

@@ -28,7 +28,6 @@ from cohortscan.operators.practice import (
 from cohortscan.operators.sizing import broadcast_if_bounded
 from cohortscan.operators.threshold import threshold_rows
 from cohortscan.plans import rules as R
-from cohortscan.sources.codesets import require_codesets
 
 # Monthly report dates of the full history back-fill: the first of each month in this range.
 BACKFILL_FIRST = dt.date(2016, 4, 1)
@@ -83,8 +82,7 @@ def burst_report_backfill(inputs: R.Inputs, report_dates: DataFrame) -> DataFram
 
 def first_occurrence_backfill(inputs: R.Inputs, report_dates: DataFrame, codeset: str = R.DRUG_ALLERGY) -> DataFrame:
     """The first-occurrence report for every report date; first dates are over all history."""
-    require_codesets(inputs.codesets, [codeset])
-    firsts = first_code_dates(inputs.records, inputs.codes(codeset))
+    firsts = first_code_dates(inputs.records, inputs.codes(codeset), inputs.size(codeset))
     dated = assign_report_dates(firsts, "first_date", report_dates)
     return _group_report(single_counts(dated, inputs.patients, by=("report_date",)), inputs)
 
@@ -95,17 +93,22 @@ def low_haemoglobin_backfill(
     bands: Sequence[tuple[float, float]] = HAEMOGLOBIN_BANDS,
 ) -> DataFrame:
     """The low haemoglobin report for every report date; a hit counts in each period holding it."""
-    require_codesets(inputs.codesets, [R.HAEMOGLOBIN_LEVEL, R.HAEMOGLOBIN_VERY_LOW])
-    flags = R.low_haemoglobin_flags(inputs.codesets)
-    rows = threshold_rows(inputs.records.where(F.col("entry_date").isNotNull()), flags, bands)
+    flags = R.low_haemoglobin_flags(inputs)
+    bound = inputs.size(R.HAEMOGLOBIN_LEVEL, R.HAEMOGLOBIN_VERY_LOW)
+    rows = threshold_rows(inputs.records.where(F.col("entry_date").isNotNull()), flags, bands, bound)
     dated = assign_report_dates(rows.select("patid", "entry_date"), "entry_date", report_dates)
     return _group_report(single_counts(dated, inputs.patients, by=("report_date",)), inputs)
 
 
 def write_by_report_date(report: DataFrame, path: str) -> None:
-    """Write one partition per report date; rewriting some dates replaces only those dates."""
+    """Write one partition per report date; rewriting some dates replaces only those dates.
+
+    A report holds one row per practice and date, so each date's rows are gathered into one
+    task and written as one file.
+    """
     (
-        report.write.mode("overwrite")
+        report.repartition("report_date")
+        .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy("report_date")
         .parquet(path)

@@ -11,8 +11,9 @@ period-filtered scan with another.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Iterable, Sequence
 from dataclasses import dataclass
+from functools import cached_property
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -29,7 +30,7 @@ from cohortscan.operators.practice import (
     single_counts,
 )
 from cohortscan.operators.threshold import threshold_hits
-from cohortscan.sources.codesets import codes_of, require_codesets
+from cohortscan.sources.codesets import codes_of
 
 # Rule names used in gathered outputs and extract file names.
 REPEAT_CONSULTATIONS = "repeat_consultations"
@@ -53,11 +54,30 @@ class Inputs:
     practice_list_sizes: DataFrame
     codesets: DataFrame | None = None
 
-    def codes(self, name: str) -> DataFrame:
+    @cached_property
+    def codeset_sizes(self) -> dict[str, int]:
+        """Distinct codes per set, collected once: one row per code file, never per record."""
         if self.codesets is None:
-            raise ValueError(f"code set {name} needed but no code table given")
+            return {}
+        rows = self.codesets.groupBy("codeset").agg(F.count_distinct("code").alias("n")).collect()
+        return {r["codeset"]: r["n"] for r in rows}
+
+    def require(self, names: Iterable[str]) -> None:
+        """Raise if a named set has no file."""
+        missing = sorted(set(names) - set(self.codeset_sizes))
+        if missing:
+            raise ValueError(f"code set(s) without a file: {', '.join(missing)}")
+
+    def codes(self, name: str) -> DataFrame:
+        """The distinct codes of a set; raises if the set has no file."""
+        self.require([name])
         return codes_of(self.codesets, name)
 
+    def size(self, *names: str) -> int:
+        """Codes in the named sets together, an upper bound on any table built from them."""
+        self.require(names)
+        return sum(self.codeset_sizes[n] for n in set(names))
+
 
 # --- hits -------------------------------------------------------------------------------
 
@@ -70,21 +90,23 @@ def burst_levels(inputs: Inputs, period: Period, levels: Sequence[int] = BURST_L
 
 def new_code_hits(inputs: Inputs, period: Period, codeset: str = DRUG_ALLERGY) -> DataFrame:
     """(patid, read_code, first_date) of codes of ``codeset`` first recorded in the period."""
-    require_codesets(inputs.codesets, [codeset])
-    return first_occurrence_hits(first_code_dates(inputs.records, inputs.codes(codeset)), period)
+    firsts = first_code_dates(inputs.records, inputs.codes(codeset), inputs.size(codeset))
+    return first_occurrence_hits(firsts, period)
 
 
-def low_haemoglobin_flags(codesets: DataFrame) -> DataFrame:
+def low_haemoglobin_flags(inputs: Inputs) -> DataFrame:
     """One row per haemoglobin code: whether it is measured, a very-low flag, or both."""
-    return flag_table(codesets, HAEMOGLOBIN_LEVEL, HAEMOGLOBIN_VERY_LOW)
+    inputs.require([HAEMOGLOBIN_LEVEL, HAEMOGLOBIN_VERY_LOW])
+    return flag_table(inputs.codesets, HAEMOGLOBIN_LEVEL, HAEMOGLOBIN_VERY_LOW)
 
 
 def low_haemoglobin_hits(
     inputs: Inputs, period: Period, bands: Sequence[tuple[float, float]] = HAEMOGLOBIN_BANDS
 ) -> DataFrame:
     """Rows in the period with a measured value in a band or a flag code; repeats each count."""
-    require_codesets(inputs.codesets, [HAEMOGLOBIN_LEVEL, HAEMOGLOBIN_VERY_LOW])
-    return threshold_hits(inputs.records, low_haemoglobin_flags(inputs.codesets), period, bands)
+    flags = low_haemoglobin_flags(inputs)
+    bound = inputs.size(HAEMOGLOBIN_LEVEL, HAEMOGLOBIN_VERY_LOW)
+    return threshold_hits(inputs.records, flags, period, bands, bound)
 
 
 # --- reports ----------------------------------------------------------------------------

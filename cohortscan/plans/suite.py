@@ -167,7 +167,9 @@ def loaded_before(records: DataFrame, day: dt.date) -> DataFrame:
 
 def first_occurrence_all_sets(inputs: R.Inputs, period: Period) -> DataFrame:
     """First-ever codes in the period for every code set, per (codeset, exact gpcode)."""
-    members = codeset_membership(inputs.records.where(F.col("entry_date").isNotNull()), inputs.codesets)
+    members = codeset_membership(
+        inputs.records.where(F.col("entry_date").isNotNull()), inputs.codesets, sum(inputs.codeset_sizes.values())
+    )
     firsts = members.groupBy("codeset", "patid", "read_code").agg(F.min("entry_date").alias("first_date"))
     hits = first_occurrence_hits(firsts, period)
     per_patient = hits.groupBy("codeset", "patid").agg(F.count(F.lit(1)).alias("hits"))
@@ -177,7 +179,9 @@ def first_occurrence_all_sets(inputs: R.Inputs, period: Period) -> DataFrame:
 
 def codeset_usage_by_practice(inputs: R.Inputs, period: Period) -> DataFrame:
     """Records and distinct patients in the period carrying codes of each set, per exact gpcode."""
-    members = codeset_membership(inputs.records.where(in_period("entry_date", period)), inputs.codesets)
+    members = codeset_membership(
+        inputs.records.where(in_period("entry_date", period)), inputs.codesets, sum(inputs.codeset_sizes.values())
+    )
     per_patient = members.groupBy("codeset", "patid").agg(F.count(F.lit(1)).alias("n"))
     joined = attach_registrations(per_patient, inputs.patients)
     return joined.groupBy("codeset", "gpcode").agg(
