@@ -34,12 +34,18 @@ def _compose(text: str) -> str:
     return "WITH " + ",\n".join(parts) + "\n" + body
 
 
+def sql_in(folder: Path) -> dict[str, str]:
+    """Query name -> composed SQL for every ``.sql`` file of ``folder`` (shared parts excluded)."""
+    return {
+        path.stem: _compose(path.read_text())
+        for path in sorted(folder.glob("*.sql"))
+        if not path.name.endswith("_ctes.sql")
+    }
+
+
 def reference_sql() -> dict[str, str]:
     """Query name -> DuckDB SQL over views named after the input tables."""
     out: dict[str, str] = {}
     for folder in _FOLDERS:
-        for path in sorted((_ROOT / folder).glob("*.sql")):
-            if path.name.endswith("_ctes.sql"):
-                continue
-            out[path.stem] = _compose(path.read_text())
+        out.update(sql_in(_ROOT / folder))
     return out
