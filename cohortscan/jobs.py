@@ -242,9 +242,13 @@ def preceding_day_pairs(spark: SparkSession, folder: str) -> DataFrame:
     return B.preceding_day_pairs(consultation_days(spark, folder))
 
 
+def _consultation_rows(spark: SparkSession, folder: str) -> DataFrame:
+    return B.consultation_rows(Tables(spark, folder).records(), audit_period())
+
+
 def trailing_active_days(spark: SparkSession, folder: str) -> DataFrame:
     """Each consultation day with the patient's consultation days in the week ending on it."""
-    return B.trailing_active_days(consultation_days(spark, folder))
+    return B.trailing_active_days(_consultation_rows(spark, folder))
 
 
 def burst_hits(spark: SparkSession, folder: str) -> DataFrame:
@@ -254,7 +258,7 @@ def burst_hits(spark: SparkSession, folder: str) -> DataFrame:
 
 def patient_burst_levels(spark: SparkSession, folder: str) -> DataFrame:
     """Per patient, burst days at each level from three to seven days out of seven."""
-    return B.patient_burst_levels(trailing_active_days(spark, folder))
+    return B.patient_burst_levels(_consultation_rows(spark, folder))
 
 
 def burst_level_counts(spark: SparkSession, folder: str) -> DataFrame:
@@ -275,7 +279,7 @@ def consultation_episodes(spark: SparkSession, folder: str) -> DataFrame:
 
 def burst_window_sweep(spark: SparkSession, folder: str) -> DataFrame:
     """Burst hits and patients for window lengths 3, 7, 14 and 28 days and levels 2 to 7."""
-    return B.burst_window_sweep(consultation_days(spark, folder))
+    return B.burst_window_sweep(_consultation_rows(spark, folder))
 
 
 def top_consulters_per_practice(spark: SparkSession, folder: str) -> DataFrame:

@@ -1,10 +1,11 @@
 """Bursts of consultations: patients who consulted on several days within a short window.
 
-The unit is a consultation day, one row per distinct (patid, entry_date). A day's trailing
-count ``n`` is the number of the patient's days in ``[day - (window - 1), day]``; it is a
-range-framed window over the patient's days. Reducing rows to distinct days first (with
-partial aggregation in every scan task) bounds each patient's window partition by the number
-of calendar days, however many rows one patient holds.
+The unit is a consultation day, one distinct (patid, entry_date). A day's trailing count ``n``
+is the number of the patient's days in ``[day - (window - 1), day]``. Within a reporting period
+each patient's days are gathered into one sorted set by a partially aggregated ``collect_set``
+(at most the period's calendar days, however many rows the patient has), and the counts and
+burst levels are computed inside that row: one shuffle, no sort. Over a whole history, where a
+patient may have thousands of days, chains use a window over distinct days instead.
 """
 
 from __future__ import annotations
@@ -29,12 +30,17 @@ def consultation_records(records: DataFrame, ignore_case: bool = False) -> DataF
     return records.where(is_consultation(ignore_case=ignore_case))
 
 
-def consultation_days(records: DataFrame, period: Period | None, ignore_case: bool = False) -> DataFrame:
-    """Distinct (patid, entry_date) consultation days; the period filter comes first."""
+def consultation_rows(records: DataFrame, period: Period | None, ignore_case: bool = False) -> DataFrame:
+    """(patid, entry_date) of consultations with a date, in the period if one is given."""
     rows = consultation_records(records, ignore_case).where(F.col("entry_date").isNotNull())
     if period is not None:
         rows = rows.where(in_period("entry_date", period))
-    return rows.select("patid", "entry_date").distinct()
+    return rows.select("patid", "entry_date")
+
+
+def consultation_days(records: DataFrame, period: Period | None, ignore_case: bool = False) -> DataFrame:
+    """Distinct (patid, entry_date) consultation days; the period filter comes first."""
+    return consultation_rows(records, period, ignore_case).distinct()
 
 
 def _trailing_window(by: Sequence[str], days: int) -> Window:
@@ -45,12 +51,47 @@ def _trailing_window(by: Sequence[str], days: int) -> Window:
     )
 
 
+def day_sets(rows: DataFrame, by: Sequence[str] = ("patid",)) -> DataFrame:
+    """(*by, days): each group's distinct entry dates as a sorted array.
+
+    ``collect_set`` is partially aggregated in every scan task, so this is the only shuffle of
+    the burst rule, and a patient holding a large share of all rows sends one small set per
+    task. A set holds at most the calendar days of the period it was filtered to.
+    """
+    return rows.groupBy(*by).agg(F.array_sort(F.collect_set("entry_date")).alias("days"))
+
+
+def _trailing_counts(days: F.Column, window: int) -> F.Column:
+    """For each day of a sorted day array, (entry_date, n) with n the days in its window."""
+    return F.transform(
+        days,
+        lambda d: F.struct(
+            d.alias("entry_date"),
+            F.size(F.filter(days, lambda x: (x <= d) & (x > F.date_sub(d, window)))).cast("bigint").alias("n"),
+        ),
+    )
+
+
 def trailing_active_days(
     days: DataFrame, window: int = BURST_WINDOW_DAYS, by: Sequence[str] = ("patid",)
 ) -> DataFrame:
-    """Each day with ``n``, the days of its group in the ``window`` days ending on it."""
+    """Each distinct day with ``n``, the days of its group in the ``window`` days ending on it.
+
+    ``days`` may hold repeated (group, day) rows; they count once.
+    """
+    sets = day_sets(days, by)
+    return sets.select(*by, F.inline(_trailing_counts(F.col("days"), window)))
+
+
+def trailing_active_days_windowed(
+    days: DataFrame, window: int = BURST_WINDOW_DAYS, by: Sequence[str] = ("patid",)
+) -> DataFrame:
+    """The same count as a range-framed window over distinct days (no per-group arrays).
+
+    Suits groups with very many days, such as a patient's whole history.
+    """
     n = F.count(F.lit(1)).over(_trailing_window(by, window))
-    return days.select(*by, "entry_date", n.alias("n"))
+    return days.select(*by, "entry_date").distinct().select(*by, "entry_date", n.alias("n"))
 
 
 def burst_hits(trailing: DataFrame, at_least: int = BURST_AT_LEAST) -> DataFrame:
@@ -65,7 +106,8 @@ def bursts(
     at_least: int = BURST_AT_LEAST,
 ) -> DataFrame:
     """The consultation rule's hits: (patid, entry_date, n) with ``n >= at_least``."""
-    return burst_hits(trailing_active_days(consultation_days(records, period), window), at_least)
+    rows = consultation_rows(records, period)
+    return burst_hits(trailing_active_days(rows, window), at_least)
 
 
 def preceding_day_pairs(days: DataFrame, window: int = BURST_WINDOW_DAYS) -> DataFrame:
@@ -87,17 +129,23 @@ def preceding_day_pairs(days: DataFrame, window: int = BURST_WINDOW_DAYS) -> Dat
     )
 
 
-def level_columns(levels: Sequence[int] = BURST_LEVELS) -> list[F.Column]:
-    """``h_k``: days with ``n >= k``, for each level k."""
-    return [F.count_if(F.col("n") >= k).alias(f"h_{k}") for k in levels]
-
-
 def patient_burst_levels(
-    trailing: DataFrame, levels: Sequence[int] = BURST_LEVELS, by: Sequence[str] = ("patid",)
+    days: DataFrame,
+    levels: Sequence[int] = BURST_LEVELS,
+    by: Sequence[str] = ("patid",),
+    window: int = BURST_WINDOW_DAYS,
 ) -> DataFrame:
-    """Per patient with a hit at the lowest level, burst days at each level (cumulative)."""
-    lowest = min(levels)
-    return trailing.groupBy(*by).agg(*level_columns(levels)).where(F.col(f"h_{lowest}") > 0)
+    """Per patient with a hit at the lowest level, ``h_k``: burst days with ``n >= k``.
+
+    Computed from each patient's day set in the task that holds it, so the levels need no
+    shuffle beyond :func:`day_sets`. Levels are cumulative.
+    """
+    sets = day_sets(days, by)
+    ns = F.transform(_trailing_counts(F.col("days"), window), lambda t: t["n"])
+    out = sets.select(*by, ns.alias("_n")).select(
+        *by, *[F.size(F.filter("_n", lambda n: n >= k)).cast("bigint").alias(f"h_{k}") for k in levels]
+    )
+    return out.where(F.col(f"h_{min(levels)}") > 0)
 
 
 def consultation_days_per_patient(trailing: DataFrame) -> DataFrame:
@@ -125,21 +173,30 @@ def consultation_episodes(days: DataFrame, max_gap: int = BURST_WINDOW_DAYS - 1)
     ).drop("_episode")
 
 
+def _at_least(k: int):
+    """Predicate ``n >= k`` for ``filter``; a one-argument function, as ``filter`` passes the
+    element index to two-argument ones."""
+    return lambda n: n >= k
+
+
 def burst_window_sweep(
     days: DataFrame, windows: Sequence[int] = (3, 7, 14, 28), max_level: int = 7
 ) -> DataFrame:
     """Hits and patients for every window length ``w`` and level ``2 <= k <= min(w, max_level)``.
 
-    All trailing counts share one window partitioning; per patient the hits of every (w, k)
-    are counted, then one global aggregate sums them. Every (w, k) gives a row, zeros kept.
+    Per patient, the trailing counts of every window length are computed from the patient's day
+    set and the hits of every (w, k) counted; one global aggregate then sums them. Every (w, k)
+    gives a row, zeros kept.
     """
     grid = [(w, k) for w in windows for k in range(2, min(w, max_level) + 1)]
-    counted = days.select(
+    sets = day_sets(days)
+    per_window = sets.select(
         "patid",
-        *[F.count(F.lit(1)).over(_trailing_window(["patid"], w)).alias(f"n_{w}") for w in windows],
+        *[F.transform(_trailing_counts(F.col("days"), w), lambda t: t["n"]).alias(f"n_{w}") for w in windows],
     )
-    per_patient = counted.groupBy("patid").agg(
-        *[F.count_if(F.col(f"n_{w}") >= k).alias(f"h_{w}_{k}") for w, k in grid]
+    per_patient = per_window.select(
+        "patid",
+        *[F.size(F.filter(f"n_{w}", _at_least(k))).alias(f"h_{w}_{k}") for w, k in grid],
     )
     totals = per_patient.agg(
         *[F.coalesce(F.sum(f"h_{w}_{k}"), F.lit(0)).alias(f"e_{w}_{k}") for w, k in grid],

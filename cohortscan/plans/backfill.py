@@ -69,10 +69,9 @@ def _group_report(counts: DataFrame, inputs: R.Inputs) -> DataFrame:
 
 def burst_report_backfill(inputs: R.Inputs, report_dates: DataFrame) -> DataFrame:
     """The repeat consultation report for every report date; each period filters before its window."""
-    days = B.consultation_days(inputs.records, None)
-    dated = assign_report_dates(days, "entry_date", report_dates)
-    trailing = B.trailing_active_days(dated, by=("report_date", "patid"))
-    levels = B.patient_burst_levels(trailing, BURST_LEVELS, by=("report_date", "patid"))
+    rows = B.consultation_rows(inputs.records, None)
+    dated = assign_report_dates(rows, "entry_date", report_dates)
+    levels = B.patient_burst_levels(dated, BURST_LEVELS, by=("report_date", "patid"))
     counts = ladder_counts(levels, inputs.patients, by=("report_date",))
     report = attach_details_and_sizes(
         counts.where(F.col("events_3") > 0), inputs.practice_details, inputs.practice_list_sizes

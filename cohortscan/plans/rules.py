@@ -84,8 +84,7 @@ class Inputs:
 
 def burst_levels(inputs: Inputs, period: Period, levels: Sequence[int] = BURST_LEVELS) -> DataFrame:
     """Per patient with a burst, h_k for each level: the consultation rule before any join."""
-    days = B.consultation_days(inputs.records, period)
-    return B.patient_burst_levels(B.trailing_active_days(days), levels)
+    return B.patient_burst_levels(B.consultation_rows(inputs.records, period), levels)
 
 
 def new_code_hits(inputs: Inputs, period: Period, codeset: str = DRUG_ALLERGY) -> DataFrame:

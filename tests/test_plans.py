@@ -24,10 +24,11 @@ def test_period_filters_reach_the_scan(spark, data_dir):
     assert "code_value" in plan and "rubric" not in plan.split("ReadSchema")[1].split("\n")[0]
 
 
-def test_one_window_in_the_burst_report(spark, data_dir):
-    plan = _plan(jobs.consultation_burst_report(spark, f"{data_dir}/sf0.001"))
-    assert plan.count("Window [") == 1
-    assert "Expand" not in plan
+def test_burst_report_shuffles_patient_days_once(spark, data_dir):
+    df = jobs.consultation_burst_report(spark, f"{data_dir}/sf0.001")
+    plan = df._jdf.queryExecution().sparkPlan().toString()
+    assert "Window" not in plan and "Expand" not in plan
+    assert plan.count("ObjectHashAggregate") + plan.count("SortAggregate") >= 1
 
 
 def test_top_k_is_limited_before_the_shuffle(spark, data_dir):

@@ -45,9 +45,22 @@ def test_trailing_count_equals_pairs_plus_one(spark, days):
 @SETTINGS
 @given(days=days_strategy)
 def test_levels_never_rise(spark, days):
-    levels = B.patient_burst_levels(B.trailing_active_days(_days_df(spark, days))).collect()
+    df = _days_df(spark, days)
+    levels = B.patient_burst_levels(df).collect()
+    trailing = B.trailing_active_days(df).collect()
     for r in levels:
         assert r.h_3 >= r.h_4 >= r.h_5 >= r.h_6 >= r.h_7 >= 0
+        ns = [t.n for t in trailing if t.patid == r.patid]
+        assert [r.h_3, r.h_4, r.h_5, r.h_6, r.h_7] == [sum(n >= k for n in ns) for k in range(3, 8)]
+
+
+@SETTINGS
+@given(days=days_strategy)
+def test_day_sets_equal_the_window(spark, days):
+    df = _days_df(spark, days).unionByName(_days_df(spark, days[:3]))
+    a = sorted(map(tuple, B.trailing_active_days(df).collect()))
+    b = sorted(map(tuple, B.trailing_active_days_windowed(df).collect()))
+    assert a == b
 
 
 @SETTINGS
