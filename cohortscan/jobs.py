@@ -132,6 +132,12 @@ def codeset_flag_table(spark: SparkSession, folder: str) -> DataFrame:
     return R.low_haemoglobin_flags(inputs(spark, folder))
 
 
+def codeset_coverage(spark: SparkSession, folder: str) -> DataFrame:
+    """Per code set, how many of its codes ever occur in the records, and how often."""
+    i = inputs(spark, folder)
+    return M.codeset_coverage(i.records, i.codesets, sum(i.codeset_sizes.values()))
+
+
 def code_case_variants(spark: SparkSession, folder: str) -> DataFrame:
     """Record codes that match a set code only when case is ignored."""
     i = inputs(spark, folder)

@@ -62,3 +62,31 @@ def code_case_variants(records: DataFrame, table: DataFrame) -> DataFrame:
     return cand.join(listed, ["codeset", "read_code"], "left_anti").select(
         "read_code", "codeset", "set_code", "rows", "patients"
     )
+
+
+def codeset_coverage(records: DataFrame, table: DataFrame, known_rows: int | None = None) -> DataFrame:
+    """Per code set: codes listed, codes ever recorded, codes never recorded, records, patients.
+
+    Stale code lists show up as many codes never recorded. Records are matched to the broadcast
+    code table in their scan tasks, then reduced to one row per (set, code) and per
+    (set, patient) before counting.
+    """
+    members = codeset_membership(records, table, known_rows)
+    per_code = members.groupBy("codeset", "read_code").agg(F.count(F.lit(1)).alias("n"))
+    seen = per_code.groupBy("codeset").agg(
+        F.count(F.lit(1)).alias("codes_seen"), F.sum("n").alias("records")
+    )
+    patients = members.select("codeset", "patid").distinct().groupBy("codeset").agg(
+        F.count(F.lit(1)).alias("patients")
+    )
+    listed = table.groupBy("codeset").agg(F.count_distinct("code").alias("codes"))
+    out = listed.join(seen, "codeset", "left").join(patients, "codeset", "left")
+    zero = F.lit(0).cast("bigint")
+    return out.select(
+        "codeset",
+        F.col("codes").cast("bigint").alias("codes"),
+        F.coalesce("codes_seen", zero).alias("codes_seen"),
+        (F.col("codes") - F.coalesce("codes_seen", zero)).cast("bigint").alias("codes_never_seen"),
+        F.coalesce("records", zero).alias("records"),
+        F.coalesce("patients", zero).alias("patients"),
+    )

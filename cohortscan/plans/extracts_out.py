@@ -63,6 +63,14 @@ def write_extracts(lines: DataFrame, path: str) -> None:
     )
 
 
+def write_report_csv(report: DataFrame, path: str) -> None:
+    """Write a report as one CSV file with a header, quoting as needed, replacing an earlier one.
+
+    A report has one row per practice, so it is written by a single task in report order.
+    """
+    report.coalesce(1).write.mode("overwrite").option("header", True).option("escape", '"').csv(path)
+
+
 def report_cells(report: DataFrame, rule: str) -> DataFrame:
     """(rule, gpcode, column, value) of every report cell, as text the extract would hold."""
     cells = F.array(

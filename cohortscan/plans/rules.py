@@ -150,6 +150,33 @@ def low_haemoglobin_report(
     return group_report(single_counts(hits, inputs.patients), inputs)
 
 
+def sort_report(report: DataFrame, *by: str) -> DataFrame:
+    """A report re-ordered by the given columns, such as ``'practice_name'`` or ``'events'``."""
+    return report.orderBy(*by)
+
+
+@dataclass(frozen=True)
+class Rule:
+    """A named rule: its report function of (inputs, period) and whether it is a burst ladder."""
+
+    name: str
+    report: object
+    ladder: bool = False
+
+
+def first_occurrence_rule(name: str, codeset: str) -> Rule:
+    """A first-occurrence rule over any code set, such as new blocked-nose codes."""
+    return Rule(name, lambda inputs, period: first_occurrence_report(inputs, period, codeset))
+
+
+# The audit's three rules, in report order.
+DEFAULT_RULES = (
+    Rule(REPEAT_CONSULTATIONS, lambda inputs, period: consultation_burst_report(inputs, period), ladder=True),
+    Rule(NEW_DRUG_ALLERGY, lambda inputs, period: new_allergy_report(inputs, period)),
+    Rule(LOW_HAEMOGLOBIN, lambda inputs, period: low_haemoglobin_report(inputs, period)),
+)
+
+
 def ladder_long(report: DataFrame, levels: Sequence[int] = BURST_LEVELS) -> DataFrame:
     """The wide burst report as one row per practice and level, zeros kept."""
     rows = F.array(

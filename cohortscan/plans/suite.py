@@ -3,6 +3,8 @@
 from __future__ import annotations
 
 import datetime as dt
+from collections.abc import Sequence
+from functools import reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -50,29 +52,31 @@ def patients_flagged_by_several_rules(hits: DataFrame, min_rules: int = 2) -> Da
     ).where(F.col("rule_count") >= min_rules)
 
 
-def rule_suite(inputs: R.Inputs, period: Period) -> DataFrame:
-    """All three reports for one date in one long table, one row per practice and level.
+def rule_suite(
+    inputs: R.Inputs, period: Period, rules: Sequence[R.Rule] = R.DEFAULT_RULES
+) -> DataFrame:
+    """Every rule's report for one date in one long table, one row per practice and level.
 
-    The burst report gives a row per level 3 to 7; the others a row with null level. Each
-    report is computed from the unfiltered inputs, so one rule's period never narrows another's.
+    A burst ladder gives a row per level 3 to 7; the others a row with null level. Each report
+    is computed from the unfiltered inputs, so one rule's period never narrows another's.
     """
     d = F.lit(period.report_date)
-    burst = R.ladder_long(R.consultation_burst_report(inputs, period)).select(
-        F.lit(R.REPEAT_CONSULTATIONS).alias("rule"), d.alias("report_date"),
-        "ehr", "gpcode", "practice_name", "practice_list_size",
-        F.col("level").cast("int").alias("level"), "events", "patients",
-    )
-
-    def single(report: DataFrame, rule: str) -> DataFrame:
-        return report.select(
-            F.lit(rule).alias("rule"), d.alias("report_date"),
-            "ehr", "gpcode", "practice_name", "practice_list_size",
-            F.lit(None).cast("int").alias("level"), "events", "patients",
+    parts = []
+    for rule in rules:
+        report = rule.report(inputs, period)
+        if rule.ladder:
+            report = R.ladder_long(report)
+            level = F.col("level").cast("int")
+        else:
+            level = F.lit(None).cast("int")
+        parts.append(
+            report.select(
+                F.lit(rule.name).alias("rule"), d.alias("report_date"),
+                "ehr", "gpcode", "practice_name", "practice_list_size",
+                level.alias("level"), "events", "patients",
+            )
         )
-
-    allergy = single(R.new_allergy_report(inputs, period), R.NEW_DRUG_ALLERGY)
-    low = single(R.low_haemoglobin_report(inputs, period), R.LOW_HAEMOGLOBIN)
-    return burst.unionByName(allergy).unionByName(low)
+    return reduce(DataFrame.unionByName, parts)
 
 
 def ehr_system_totals(suite: DataFrame) -> DataFrame:

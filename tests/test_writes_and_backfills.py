@@ -83,3 +83,24 @@ def test_validation_quarantine_counts(spark, data_dir):
     quarantined = P.quarantine(flagged)
     for reason, rows in summary.items():
         assert quarantined.where(F.array_contains("reasons", reason)).count() == rows
+
+
+def test_suite_takes_any_rules(spark, data_dir):
+    i = jobs.inputs(spark, f"{data_dir}/sf0.01")
+    period = Period.ending("2020-05-01")
+    rule = R.first_occurrence_rule("new_blocked_nose", R.BLOCKED_NOSE)
+    suite = S.rule_suite(i, period, [rule]).collect()
+    report = R.first_occurrence_report(i, period, R.BLOCKED_NOSE).collect()
+    assert [(r.gpcode, r.events, r.patients) for r in suite] == [(r.gpcode, r.events, r.patients) for r in report]
+    assert {r.rule for r in suite} == {"new_blocked_nose"} and all(r.level is None for r in suite)
+
+
+def test_report_csv_reads_back(spark, data_dir, tmp_path):
+    from cohortscan.plans.extracts_out import write_report_csv
+
+    i = jobs.inputs(spark, f"{data_dir}/sf0.01")
+    report = R.new_allergy_report(i, Period.ending("2020-05-01"))
+    path = str(tmp_path / "csv")
+    write_report_csv(report, path)
+    back = spark.read.option("header", True).option("escape", '"').schema(report.schema).csv(path)
+    assert [tuple(r) for r in back.collect()] == [tuple(r) for r in report.collect()]
