@@ -354,7 +354,7 @@ def records_validation(spark: SparkSession, folder: str) -> DataFrame:
     flagged = P.validation_flags(t.records(), t.patients())
     path = new_output_dir(spark, "records_quarantine")
     P.quarantine(flagged).write.mode("overwrite").parquet(path)
-    return P.validation_summary(flagged)
+    return P.quarantine_summary(spark.read.parquet(path))
 
 
 def duplicate_record_groups(spark: SparkSession, folder: str) -> DataFrame:

@@ -70,6 +70,16 @@ def validation_summary(flagged: DataFrame) -> DataFrame:
     return _all_buckets(per, VALIDATION_REASONS, "reason", {"rows": F.lit(0), "patients": F.lit(0)})
 
 
+def quarantine_summary(quarantined: DataFrame) -> DataFrame:
+    """The per-reason summary from a written quarantine table (one row per failing copy).
+
+    Every failing row is in the quarantine, so the summary needs no second pass over the
+    records.
+    """
+    weighted = quarantined.select("patid", "reasons", F.lit(1).cast("bigint").alias("copies"))
+    return validation_summary(weighted)
+
+
 # Most copies of one weighted row expanded by a single task when quarantining.
 EXPAND_CHUNK = 10_000
 

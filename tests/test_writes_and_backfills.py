@@ -104,3 +104,13 @@ def test_report_csv_reads_back(spark, data_dir, tmp_path):
     write_report_csv(report, path)
     back = spark.read.option("header", True).option("escape", '"').schema(report.schema).csv(path)
     assert [tuple(r) for r in back.collect()] == [tuple(r) for r in report.collect()]
+
+
+def test_quarantine_summary_equals_direct_summary(spark, data_dir):
+    from cohortscan.operators import profiles as P
+
+    t = jobs.Tables(spark, f"{data_dir}/odd")
+    flagged = P.validation_flags(t.records(), t.patients())
+    direct = sorted(map(tuple, P.validation_summary(flagged).collect()))
+    via = sorted(map(tuple, P.quarantine_summary(P.quarantine(flagged)).collect()))
+    assert direct == via
