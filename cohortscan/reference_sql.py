@@ -5,7 +5,8 @@ is ``-- with: a, b`` is run after the shared definitions named there, each a ``*
 file of common table expressions: ``codesets`` parses ``codeset_files`` into
 ``codesets(codeset, code, label)``, ``extracts`` splits ``extract_files`` into lines and
 cells, ``consultation`` derives consultation days and trailing counts, ``low_hb`` the low
-haemoglobin hits and ``reports`` the three rule reports; other files are complete queries. Tables are referred to by their own names.
+haemoglobin hits, ``reports`` the three rule reports and ``backfill`` the monthly report
+dates with their periods; other files are complete queries. Tables are referred to by their own names.
 """
 
 from __future__ import annotations
@@ -20,6 +21,7 @@ _SHARED = {
     "consultation": "operators/consultation_ctes.sql",
     "low_hb": "operators/low_hb_ctes.sql",
     "reports": "plans/reports_ctes.sql",
+    "backfill": "plans/backfill_ctes.sql",
 }
 
 
