@@ -20,7 +20,8 @@ RECORDS_SCHEMA = T.StructType(
         T.StructField("read_code", T.StringType()),
         T.StructField("rubric", T.StringType()),
         T.StructField("code_value", T.DoubleType()),
-        T.StructField("loaded_at", T.TimestampType()),
+        # wall-clock load time as written by the extract, without a zone
+        T.StructField("loaded_at", T.TimestampNTZType()),
     ]
 )
 RECORD_COLUMNS = [f.name for f in RECORDS_SCHEMA.fields]

@@ -166,7 +166,8 @@ def restatement(as_of: DataFrame, now: DataFrame) -> DataFrame:
 
 def loaded_before(records: DataFrame, day: dt.date) -> DataFrame:
     """Records as known at the start of ``day``: rows loaded before its midnight."""
-    return records.where(F.col("loaded_at") < F.lit(dt.datetime(day.year, day.month, day.day)))
+    midnight = F.lit(f"{day.isoformat()} 00:00:00").cast("timestamp_ntz")
+    return records.where(F.col("loaded_at") < midnight)
 
 
 def first_occurrence_all_sets(inputs: R.Inputs, period: Period) -> DataFrame:
