@@ -457,6 +457,11 @@ def burst_report_monthly_backfill(spark: SparkSession, folder: str) -> DataFrame
     return _backfill(spark, report, "burst_backfill")
 
 
+def practice_burst_trend(spark: SparkSession, folder: str) -> DataFrame:
+    """Each practice's monthly level-3 burst events over the history and the monthly change."""
+    return BF.burst_trend(BF.burst_report_backfill(inputs(spark, folder), _report_dates(spark)))
+
+
 def allergy_report_monthly_backfill(spark: SparkSession, folder: str) -> DataFrame:
     """The new drug allergy report for every month of the history."""
     report = BF.first_occurrence_backfill(inputs(spark, folder), _report_dates(spark))

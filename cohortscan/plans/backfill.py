@@ -11,7 +11,7 @@ from __future__ import annotations
 import datetime as dt
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from cohortscan.functions.dates import period_start
@@ -99,6 +99,22 @@ def low_haemoglobin_backfill(
     return _group_report(single_counts(dated, inputs.patients, by=("report_date",)), inputs)
 
 
+def burst_trend(backfill: DataFrame) -> DataFrame:
+    """Per practice and report date: level-3 burst events, patients, and the change from the
+    practice's previous report date in the back-fill.
+
+    Each practice's window holds one row per report date, so it is bounded by the number of
+    report dates.
+    """
+    w = Window.partitionBy("gpcode").orderBy("report_date")
+    base = backfill.select("gpcode", "report_date", "events_3", "patients_3")
+    return base.select(
+        "gpcode", "report_date", "events_3", "patients_3",
+        F.lag("report_date").over(w).alias("prev_report_date"),
+        (F.col("events_3") - F.lag("events_3").over(w)).alias("events_3_change"),
+    )
+
+
 def write_by_report_date(report: DataFrame, path: str) -> None:
     """Write one partition per report date; rewriting some dates replaces only those dates.
 
