@@ -535,7 +535,8 @@ def extract_archive_latest(spark: SparkSession, folder: str) -> DataFrame:
 
 def extract_compare_runs(spark: SparkSession, folder: str) -> DataFrame:
     """Each archived practice row's first count against the previous report of its rule."""
-    return E.extract_compare_runs(Tables(spark, folder).extract_files())
+    scratch = new_output_dir(spark, "extract_rows_by_range")
+    return E.extract_compare_runs(Tables(spark, folder).extract_files(), scratch)
 
 
 # --- layout -----------------------------------------------------------------------------

@@ -147,12 +147,14 @@ def _whole_number(s: F.Column) -> F.Column:
     return F.when(t.rlike(r"^[+-]?[0-9]{1,18}$"), t.cast("bigint"))
 
 
-def extract_compare_runs(files: DataFrame) -> DataFrame:
+def extract_compare_runs(files: DataFrame, scratch: str | None = None) -> DataFrame:
     """Each practice row's first count compared with the previous archived report of its rule.
 
     practice_code is the row's 2nd cell and events its 5th as a whole number. Rows of one
-    (rule, practice_code) are ordered by report_date, path and line; the window holds one row
-    per archived report of that practice, which the archive bounds.
+    (rule, practice_code) are ordered by report_date (nulls first), path and line. With a
+    ``scratch`` folder the previous row is found by :func:`cohortscan.operators.ordered.lag_within`,
+    which splits a practice present in much of the archive over many tasks; without one, by a
+    window per (rule, practice_code), which suits small archives.
     """
     rows = extract_lines(files).where(_well_formed(F.col("cells"), F.col("headers")))
     base = rows.select(
@@ -160,12 +162,23 @@ def extract_compare_runs(files: DataFrame) -> DataFrame:
         F.get("cells", 1).alias("practice_code"),
         _whole_number(F.get("cells", 4)).alias("events"),
     )
-    w = Window.partitionBy("rule", "practice_code").orderBy(
-        F.col("report_date").asc_nulls_first(), "path", "line_no"
-    )
-    out = base.select(
-        "rule", "practice_code", "path", "report_date", "events",
-        F.lag("report_date").over(w).alias("prev_report_date"),
-        F.lag("events").over(w).alias("prev_events"),
+    if scratch is not None:
+        from cohortscan.operators.ordered import lag_within
+
+        out = lag_within(
+            base, ["rule", "practice_code"], ["report_date", "path", "line_no"],
+            ["report_date", "events"], scratch,
+        )
+    else:
+        w = Window.partitionBy("rule", "practice_code").orderBy(
+            F.col("report_date").asc_nulls_first(), "path", "line_no"
+        )
+        out = base.select(
+            "*",
+            F.lag("report_date").over(w).alias("prev_report_date"),
+            F.lag("events").over(w).alias("prev_events"),
+        )
+    return out.select(
+        "rule", "practice_code", "path", "report_date", "events", "prev_report_date", "prev_events",
+        (F.col("events") - F.col("prev_events")).alias("delta"),
     )
-    return out.withColumn("delta", F.col("events") - F.col("prev_events"))

@@ -83,3 +83,29 @@ def test_unknown_codeset_raises(spark):
     files = spark.createDataFrame([("a.txt", "X\n")], FILES_SCHEMA)
     with pytest.raises(ValueError):
         C.require_codesets(C.codeset_table(files), ["Missing"])
+
+
+def test_split_lag_equals_window(spark, data_dir, tmp_path):
+    from cohortscan.model import Tables
+
+    files = Tables(spark, f"{data_dir}/sf0.1").extract_files()
+    by_window = sorted(map(tuple, E.extract_compare_runs(files).collect()), key=repr)
+    for parts in (3, 7, 40):
+        spark.conf.set("spark.sql.shuffle.partitions", str(parts))
+        split = E.extract_compare_runs(files, str(tmp_path / f"scratch{parts}"))
+        assert sorted(map(tuple, split.collect()), key=repr) == by_window
+    spark.conf.set("spark.sql.shuffle.partitions", "8")
+
+
+def test_split_lag_on_one_hot_key(spark, tmp_path):
+    from cohortscan.operators.ordered import lag_within
+
+    # one key holds most rows, so the range partitioner must cut it across partitions
+    rows = [("hot", i, i * 10) for i in range(500)] + [("cold", i, i) for i in range(0, 20, 3)]
+    df = spark.createDataFrame(rows, "k string, o int, v int")
+    got = {(r.k, r.o): (r.prev_o, r.prev_v) for r in lag_within(df, ["k"], ["o"], ["o", "v"], str(tmp_path / "s"), 9).collect()}
+    for k in ("hot", "cold"):
+        os_ = sorted(o for kk, o, _ in rows if kk == k)
+        for prev, cur in zip([None] + os_[:-1], os_):
+            v = {o: v for kk, o, v in rows if kk == k}
+            assert got[(k, cur)] == (prev, None if prev is None else v[prev])
