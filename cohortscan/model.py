@@ -1,7 +1,7 @@
 """Data model: input schemas, the reporting period and a loader for the input tables.
 
 Column names follow the source extract (``patid``, ``entry_date``, ``read_code`` ...), so the
-reports read like the audit's own output. Every table is read with an explicit column list;
+reports read like the audit's own output. Every table is read with a declared schema;
 Catalyst prunes the columns a query does not use and pushes its filters into the Parquet scan.
 """
 
