@@ -109,3 +109,20 @@ def test_split_lag_on_one_hot_key(spark, tmp_path):
         for prev, cur in zip([None] + os_[:-1], os_):
             v = {o: v for kk, o, v in rows if kk == k}
             assert got[(k, cur)] == (prev, None if prev is None else v[prev])
+
+
+def test_codeset_folder_reader_matches_table(spark, tmp_path):
+    # made-up code lists written as files, one with CRLF endings and a label
+    folder = tmp_path / "codesets"
+    folder.mkdir()
+    contents = {
+        "blocked-nose.txt": "AB12.00\tSinus test\r\nAB13.\r\n",
+        "haemoglobin-level.txt": "HB1..00\nHB2..11\n",
+        "blocked-nose-meta.json": '{"name": "Blocked nose"}',
+    }
+    for name, text in contents.items():
+        (folder / name).write_bytes(text.encode())
+    from_folder = C.codeset_table(C.read_codeset_folder(spark, str(folder)))
+    from_rows = C.codeset_table(spark.createDataFrame(list(contents.items()), FILES_SCHEMA))
+    assert sorted(map(tuple, from_folder.collect())) == sorted(map(tuple, from_rows.collect()))
+    assert ("BlockedNose", "AB12.", None) in {tuple(r) for r in from_folder.collect()}
