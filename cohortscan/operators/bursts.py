@@ -4,8 +4,8 @@ The unit is a consultation day, one distinct (patid, entry_date). A day's traili
 is the number of the patient's days in ``[day - (window - 1), day]``. Within a reporting period
 each patient's days are gathered into one sorted set by a partially aggregated ``collect_set``
 (at most the period's calendar days, however many rows the patient has), and the counts and
-burst levels are computed inside that row: one shuffle, no sort. Over a whole history, where a
-patient may have thousands of days, chains use a window over distinct days instead.
+burst levels are computed inside that row: one shuffle, no sort. Episodes over a whole history
+use the same sets, which hold at most the calendar days of the history.
 """
 
 from __future__ import annotations
@@ -159,18 +159,33 @@ def consultation_days_per_patient(trailing: DataFrame) -> DataFrame:
 
 
 def consultation_episodes(days: DataFrame, max_gap: int = BURST_WINDOW_DAYS - 1) -> DataFrame:
-    """Chains of a patient's days where consecutive days are at most ``max_gap`` days apart."""
-    w = Window.partitionBy("patid").orderBy("entry_date")
-    gap = F.datediff("entry_date", F.lag("entry_date").over(w))
-    starts = days.withColumn("_new", F.when(gap.isNull() | (gap > max_gap), 1).otherwise(0))
-    numbered = starts.withColumn(
-        "_episode", F.sum("_new").over(w.rowsBetween(Window.unboundedPreceding, 0))
+    """Chains of a patient's days where consecutive days are at most ``max_gap`` days apart.
+
+    Each patient's distinct days are gathered into one sorted set (one partially aggregated
+    shuffle; a set holds at most the calendar days of the history); an episode starts at the
+    first day and at every day more than ``max_gap`` days after the one before, and each
+    episode runs to the day before the next start, all found inside the row in linear time.
+    """
+    sets = day_sets(days)
+    n = F.size("days")
+    starts = F.filter(
+        F.sequence(F.lit(0), n - 1),
+        lambda i: (i == 0) | (F.datediff(F.get("days", i), F.get("days", i - 1)) > max_gap),
     )
-    return numbered.groupBy("patid", "_episode").agg(
-        F.min("entry_date").alias("episode_start"),
-        F.max("entry_date").alias("episode_end"),
-        F.count(F.lit(1)).alias("days"),
-    ).drop("_episode")
+    with_starts = sets.select("patid", "days", starts.alias("_starts"))
+    s = F.col("_starts")
+
+    def episode(j: F.Column) -> F.Column:
+        first = F.get(s, j)
+        after = F.coalesce(F.get(s, j + 1), F.size("days"))
+        return F.struct(
+            F.get("days", first).alias("episode_start"),
+            F.get("days", after - 1).alias("episode_end"),
+            (after - first).cast("bigint").alias("days"),
+        )
+
+    episodes = F.transform(F.sequence(F.lit(0), F.size(s) - 1), episode)
+    return with_starts.select("patid", F.inline(episodes))
 
 
 def _at_least(k: int):
