@@ -245,7 +245,7 @@ def consultation_days(spark: SparkSession, folder: str) -> DataFrame:
 
 def preceding_day_pairs(spark: SparkSession, folder: str) -> DataFrame:
     """Pairs of a patient's consultation days one to six days apart."""
-    return B.preceding_day_pairs(consultation_days(spark, folder))
+    return B.preceding_day_pairs(_consultation_rows(spark, folder))
 
 
 def _consultation_rows(spark: SparkSession, folder: str) -> DataFrame:

@@ -113,20 +113,16 @@ def bursts(
 def preceding_day_pairs(days: DataFrame, window: int = BURST_WINDOW_DAYS) -> DataFrame:
     """Pairs of a patient's days with the earlier 1 to ``window - 1`` days before the later.
 
-    Each later day proposes its ``window - 1`` possible earlier dates and an equi-join keeps
-    those that are days, so the output is bounded by ``window - 1`` pairs per day.
+    Each day is paired, inside its patient's day set, with the earlier days of its window, so the
+    output is bounded by ``window - 1`` pairs per day and needs no join.
     """
-    proposals = days.select(
-        "patid",
-        F.col("entry_date").alias("later_date"),
-        F.explode(
-            F.transform(F.sequence(F.lit(1), F.lit(window - 1)), lambda i: F.date_sub("entry_date", i))
-        ).alias("earlier_date"),
-    )
-    earlier = days.select("patid", F.col("entry_date").alias("earlier_date"))
-    return proposals.join(earlier, ["patid", "earlier_date"], "inner").select(
-        "patid", "earlier_date", "later_date"
-    )
+    sets = day_sets(days)
+
+    def pairs_ending(d: F.Column) -> F.Column:
+        earlier = F.filter("days", lambda x: (x < d) & (x > F.date_sub(d, window)))
+        return F.transform(earlier, lambda e: F.struct(e.alias("earlier_date"), d.alias("later_date")))
+
+    return sets.select("patid", F.inline(F.flatten(F.transform("days", pairs_ending))))
 
 
 def patient_burst_levels(
