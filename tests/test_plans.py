@@ -34,3 +34,9 @@ def test_burst_report_shuffles_patient_days_once(spark, data_dir):
 def test_top_k_is_limited_before_the_shuffle(spark, data_dir):
     plan = _plan(jobs.top_consulters_per_practice(spark, f"{data_dir}/sf0.001"))
     assert "WindowGroupLimit" in plan and "Partial" in plan
+
+
+def test_episodes_and_pairs_work_inside_day_sets(spark, data_dir):
+    for name in ["consultation_episodes", "preceding_day_pairs"]:
+        plan = getattr(jobs, name)(spark, f"{data_dir}/sf0.001")._jdf.queryExecution().sparkPlan().toString()
+        assert "Window" not in plan and "Join" not in plan, name
