@@ -21,7 +21,7 @@ LOWER[65:91] += 32
 
 _BASE = 0x9E3779B97F4A7C15 | 1
 _BASE_INVERSE = pow(_BASE, -1, 1 << 64)
-_STEP = np.uint64(0xD6E8FEB86659FD93)
+_STEP = 0xD6E8FEB86659FD93
 _powers: list[np.ndarray] = []
 
 
@@ -87,7 +87,7 @@ def running_hash(data: np.ndarray) -> np.ndarray:
 
 def span_hash(sums: np.ndarray, start: np.ndarray, end: np.ndarray) -> np.ndarray:
     """64-bit hash of each span; equal spans hash alike wherever they stand."""
-    return mixed((sums[end] - sums[start]) * powers(len(sums))[1][start] + (end - start).astype(np.uint64) * _STEP)
+    return mixed((sums[end] - sums[start]) * powers(len(sums))[1][start] + (end - start).astype(np.uint64) * np.uint64(_STEP))
 
 
 def words_of(block: Block) -> Words:
@@ -108,11 +108,9 @@ def shingles_of(words: Words, size: int = 5) -> tuple[np.ndarray, np.ndarray]:
     n = len(words.text)
     total = np.zeros(n, np.uint64)
     full = np.zeros(n, bool)
-    factor = np.uint64(1)
     for j in range(min(size, n)):
         same = words.text[j:] == words.text[: n - j]
-        total[: n - j] += np.where(same, words.hash[j:] * factor, np.uint64(0))
-        factor = factor * _STEP
+        total[: n - j] += np.where(same, words.hash[j:] * np.uint64(pow(_STEP, j, 1 << 64)), np.uint64(0))
         if j == size - 1:
             full[: n - j] = same
     first = np.ones(n, bool)
