@@ -80,7 +80,7 @@ def document_statistics(docs: DataFrame) -> DataFrame:
 def fit_quality(features: DataFrame, labels: DataFrame) -> FlatTrees:
     """Trees learned from the documents that ``labels`` (doc_id, quality) covers; null labels are left out."""
     known = labels.where(F.col("quality").isNotNull()).groupBy("doc_id").agg(F.max("quality").alias("label"))
-    return fit_trees(stored(features.join(known, "doc_id"), "quality-training"))
+    return fit_trees(stored(features.join(stored(known, "quality-labels"), "doc_id"), "quality-training"))
 
 
 def score_quality(features: DataFrame, trees: FlatTrees) -> DataFrame:
@@ -93,6 +93,16 @@ def score_quality(features: DataFrame, trees: FlatTrees) -> DataFrame:
     return features.withColumn("score", score("features"))
 
 
+def quality_of(text, trees: FlatTrees):
+    """Column with the quality score of each ``text``."""
+
+    @F.pandas_udf("double")
+    def score(texts: pd.Series) -> pd.Series:
+        return pd.Series(tree_scores(trees, statistics(pa.array(texts, pa.string()))), dtype=float)
+
+    return score(text)
+
+
 def held_out(buckets: int, bucket: int):
     """Whether a document belongs to the part kept from training: by the CRC-32 of its id."""
     return F.crc32(F.col("doc_id").cast("string").cast("binary")) % buckets == bucket
