@@ -80,21 +80,23 @@ def report_cells(report: DataFrame, rule: str) -> DataFrame:
     return report.select(F.lit(rule).alias("rule"), "gpcode", F.inline(cells))
 
 
-def read_back_cells(spark: SparkSession, path: str, max_columns: int = 16) -> DataFrame:
+def read_back_cells(spark: SparkSession, path: str) -> DataFrame:
     """Cells of written extracts, parsed with CSV quoting: (rule, gpcode, column, value).
 
     Each file is read whole; its header line names the columns and each later line is parsed
-    with ``from_csv`` into at most ``max_columns`` cells; empty cells read back as empty strings.
+    with ``from_csv`` into as many cells as the widest header has; empty cells read back as empty
+    strings.
     The generators are the outer forms, so Spark does not copy the parse into inferred filters.
     """
     files = read_extract_folder(spark, path)
     rule = F.regexp_extract("path", r"/rule=([^/]*)/", 1)
     lines = F.split(F.regexp_replace("content", "\r", ""), "\n")
-    schema = ", ".join(f"c{i} string" for i in range(max_columns))
+    width = files.agg(F.max(F.size(F.split(F.get(lines, 1), ",")))).first()[0] or 1
+    schema = ", ".join(f"c{i} string" for i in range(width))
     csv = {"escape": '"'}
 
     def as_array(struct_col: str) -> F.Column:
-        return F.array(*[F.col(f"{struct_col}.c{i}") for i in range(max_columns)])
+        return F.array(*[F.col(f"{struct_col}.c{i}") for i in range(width)])
 
     parsed = files.select(
         rule.alias("rule"),

@@ -143,8 +143,9 @@ def extract_archive_latest(files: DataFrame) -> DataFrame:
 
 
 def _whole_number(s: F.Column) -> F.Column:
+    """A cell as a whole number; null if it is none or lies outside 64 bits."""
     t = F.trim(s)
-    return F.when(t.rlike(r"^[+-]?[0-9]{1,18}$"), t.cast("bigint"))
+    return F.when(t.rlike(r"^[+-]?[0-9]+$"), t.try_cast("bigint"))
 
 
 def extract_compare_runs(files: DataFrame, scratch: str | None = None) -> DataFrame:
