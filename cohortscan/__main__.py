@@ -5,8 +5,8 @@
 reads the input tables from ``DIR`` (one Parquet file or folder per table), evaluates the three
 rules for the report date (default: today in UTC) and writes, under ``--out``:
 
-- ``suite/``     the long table of all reports, partitioned by rule and report date;
-- ``history/``   the history table, with this date's rows replaced;
+- ``history/``   the long table of all reports, with this date's rows replaced (read it with
+  ``cohortscan.plans.history.read_history``);
 - ``extracts/``  one text extract per rule and date.
 
 Rerunning a date replaces that date's outputs.
@@ -25,6 +25,7 @@ from cohortscan.plans import extracts_out as X
 from cohortscan.plans import history as H
 from cohortscan.plans import rules as R
 from cohortscan.plans import suite as S
+from cohortscan.storage import new_output_dir
 
 
 def main(argv: list[str] | None = None) -> None:
@@ -39,18 +40,13 @@ def main(argv: list[str] | None = None) -> None:
     spark = SparkSession.builder.appName("cohortscan").getOrCreate()
     period = Period.ending(args.report_date)
     inputs = jobs.inputs(spark, args.tables)
-    run = S.rule_suite(inputs, period)
-    H.write_suite(run, f"{args.out}/suite")
-    H.merge_run(run, f"{args.out}/history")
-    reports = [
-        (R.REPEAT_CONSULTATIONS, R.consultation_burst_report(inputs, period)),
-        (R.NEW_DRUG_ALLERGY, R.new_allergy_report(inputs, period)),
-        (R.LOW_HAEMOGLOBIN, R.low_haemoglobin_report(inputs, period)),
-    ]
-    lines = None
-    for rule, report in reports:
-        part = X.extract_lines(report, rule, period.report_date)
+    rules, lines = [], None
+    for rule in R.DEFAULT_RULES:
+        report = X.store_report(rule.report(inputs, period), f"{new_output_dir(spark, 'reports')}/{rule.name}")
+        rules.append(R.Rule(rule.name, lambda *_, report=report: report, rule.ladder))
+        part = X.extract_lines(report, rule.name, period.report_date)
         lines = part if lines is None else lines.unionByName(part)
+    H.merge_suite(S.rule_suite(inputs, period, rules), f"{args.out}/history", [period.report_date])
     X.write_extracts(lines, f"{args.out}/extracts")
     print(f"report date {period.report_date.isoformat()} written to {args.out} at {dt.datetime.now(dt.timezone.utc):%H:%M} UTC")
 

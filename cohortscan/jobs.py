@@ -59,19 +59,27 @@ def inputs(spark: SparkSession, folder: str) -> R.Inputs:
 # --- rule reports -----------------------------------------------------------------------
 
 
+def _published(report: DataFrame, rule: str) -> DataFrame:
+    """The report as stored, in its order, after writing it as a text extract as well."""
+    path = new_output_dir(report.sparkSession, f"report_{rule}")
+    stored = X.store_report(report, f"{path}/table")
+    X.write_extracts(X.extract_lines(stored, rule, AUDIT_REPORT_DATE), f"{path}/extract")
+    return stored
+
+
 def low_haemoglobin_report(spark: SparkSession, folder: str) -> DataFrame:
     """Low haemoglobin report: per practice, results in an alert band or flagged very low."""
-    return R.low_haemoglobin_report(inputs(spark, folder), audit_period())
+    return _published(R.low_haemoglobin_report(inputs(spark, folder), audit_period()), R.LOW_HAEMOGLOBIN)
 
 
 def new_allergy_report(spark: SparkSession, folder: str) -> DataFrame:
     """New drug allergy report: per practice, allergy codes recorded for the first time ever."""
-    return R.new_allergy_report(inputs(spark, folder), audit_period())
+    return _published(R.new_allergy_report(inputs(spark, folder), audit_period()), R.NEW_DRUG_ALLERGY)
 
 
 def consultation_burst_report(spark: SparkSession, folder: str) -> DataFrame:
     """Repeat consultation report: per practice, burst days at levels 3 to 7 out of 7."""
-    return R.consultation_burst_report(inputs(spark, folder), audit_period())
+    return _published(R.consultation_burst_report(inputs(spark, folder), audit_period()), R.REPEAT_CONSULTATIONS)
 
 
 def blocked_nose_first_report(spark: SparkSession, folder: str) -> DataFrame:
@@ -81,7 +89,7 @@ def blocked_nose_first_report(spark: SparkSession, folder: str) -> DataFrame:
 
 def ladder_report_long(spark: SparkSession, folder: str) -> DataFrame:
     """The repeat consultation report as one row per practice and burst level."""
-    return R.ladder_long(consultation_burst_report(spark, folder))
+    return R.ladder_long(R.consultation_burst_report(inputs(spark, folder), audit_period()))
 
 
 def rule_inputs_as_of(spark: SparkSession, folder: str, day: dt.date) -> R.Inputs:
@@ -403,10 +411,10 @@ def patients_flagged_by_several_rules(spark: SparkSession, folder: str) -> DataF
 
 
 def rule_suite_run(spark: SparkSession, folder: str) -> DataFrame:
-    """All three rule reports for the audit date, written by rule and date and read back."""
+    """All three rule reports for the audit date, written as that date's run and read back."""
     path = new_output_dir(spark, "rule_suite")
-    H.write_suite(S.rule_suite(inputs(spark, folder), audit_period()), path)
-    return spark.read.parquet(path).select(*S.SUITE_COLUMNS)
+    H.merge_suite(S.rule_suite(inputs(spark, folder), audit_period()), path, [AUDIT_REPORT_DATE])
+    return H.read_history(spark, path)
 
 
 def ehr_system_totals(spark: SparkSession, folder: str) -> DataFrame:
@@ -434,7 +442,7 @@ def report_history_upsert(spark: SparkSession, folder: str) -> DataFrame:
     path = new_output_dir(spark, "report_history")
     i = inputs(spark, folder)
     for day in HISTORY_RUN_DATES:
-        H.merge_run(S.rule_suite(i, Period.ending(day)), path)
+        H.merge_suite(S.rule_suite(i, Period.ending(day)), path, [day])
     return H.read_history(spark, path)
 
 
@@ -443,8 +451,8 @@ def report_history_upsert(spark: SparkSession, folder: str) -> DataFrame:
 
 def _backfill(spark: SparkSession, report: DataFrame, name: str) -> DataFrame:
     path = new_output_dir(spark, name)
-    BF.write_by_report_date(report, path)
-    return spark.read.parquet(path).select(*report.columns)
+    H.merge_run(report, path, [r["report_date"] for r in _report_dates(spark).collect()])
+    return H.read_runs(spark, path, report.schema)
 
 
 def _report_dates(spark: SparkSession) -> DataFrame:
@@ -459,7 +467,8 @@ def burst_report_monthly_backfill(spark: SparkSession, folder: str) -> DataFrame
 
 def practice_burst_trend(spark: SparkSession, folder: str) -> DataFrame:
     """Each practice's monthly level-3 burst events over the history and the monthly change."""
-    return BF.burst_trend(BF.burst_report_backfill(inputs(spark, folder), _report_dates(spark)))
+    dates = _report_dates(spark)
+    return BF.burst_trend(BF.burst_report_backfill(inputs(spark, folder), dates), dates)
 
 
 def allergy_report_monthly_backfill(spark: SparkSession, folder: str) -> DataFrame:
@@ -497,9 +506,9 @@ def _all_extract_lines(spark: SparkSession, folder: str) -> DataFrame:
 
 def report_extract_write(spark: SparkSession, folder: str) -> DataFrame:
     """Write each rule's extract for the audit date as a text file; return its lines."""
-    lines = _all_extract_lines(spark, folder)
-    X.write_extracts(lines, new_output_dir(spark, "extracts"))
-    return lines.select("rule", "line_no", "line")
+    path = new_output_dir(spark, "extracts")
+    X.write_extracts(_all_extract_lines(spark, folder), path)
+    return X.read_back_lines(spark, path)
 
 
 def report_round_trip(spark: SparkSession, folder: str) -> DataFrame:

@@ -136,7 +136,16 @@ def patient_burst_levels(
     Computed from each patient's day set in the task that holds it, so the levels need no
     shuffle beyond :func:`day_sets`. Levels are cumulative.
     """
-    sets = day_sets(days, by)
+    return burst_levels_of_sets(day_sets(days, by), levels, by, window)
+
+
+def burst_levels_of_sets(
+    sets: DataFrame,
+    levels: Sequence[int] = BURST_LEVELS,
+    by: Sequence[str] = ("patid",),
+    window: int = BURST_WINDOW_DAYS,
+) -> DataFrame:
+    """:func:`patient_burst_levels` of day sets that are at hand, one row per group."""
     ns = F.transform(_trailing_counts(F.col("days"), window), lambda t: t["n"])
     out = sets.select(*by, ns.alias("_n")).select(
         *by, *[F.size(F.filter("_n", lambda n: n >= k)).cast("bigint").alias(f"h_{k}") for k in levels]

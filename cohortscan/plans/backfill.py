@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from cohortscan.functions.dates import period_start
 from cohortscan.functions.predicates import HAEMOGLOBIN_BANDS
-from cohortscan.model import BURST_LEVELS, GROUP_REPORT_COLUMNS, LADDER_REPORT_COLUMNS
+from cohortscan.model import BURST_LEVELS, GROUP_REPORT_COLUMNS, LADDER_REPORT_COLUMNS, Period
 from cohortscan.operators import bursts as B
 from cohortscan.operators.first_occurrence import first_code_dates
 from cohortscan.operators.practice import (
@@ -68,10 +68,25 @@ def _group_report(counts: DataFrame, inputs: R.Inputs) -> DataFrame:
 
 
 def burst_report_backfill(inputs: R.Inputs, report_dates: DataFrame) -> DataFrame:
-    """The repeat consultation report for every report date; each period filters before its window."""
-    rows = B.consultation_rows(inputs.records, None)
-    dated = assign_report_dates(rows, "entry_date", report_dates)
-    levels = B.patient_burst_levels(dated, BURST_LEVELS, by=("report_date", "patid"))
+    """The repeat consultation report for every report date; each period filters before its window.
+
+    Each patient's consultation days are gathered once, from records within the overall range of
+    the periods, and cut into periods inside the row.
+    """
+    periods = report_dates.select("report_date", period_start("report_date").alias("start")).distinct().collect()
+    if not periods:
+        raise ValueError("a back-fill needs at least one report date")
+    within = Period(min(p["start"] for p in periods), max(p["report_date"] for p in periods))
+    held = F.array(*[F.struct(F.lit(p["report_date"]).alias("report_date"), F.lit(p["start"]).alias("start")) for p in periods])
+    cut = F.transform(
+        held,
+        lambda p: F.struct(
+            p["report_date"].alias("report_date"),
+            F.filter("days", lambda d: (d > p["start"]) & (d <= p["report_date"])).alias("days"),
+        ),
+    )
+    sets = B.day_sets(B.consultation_rows(inputs.records, within)).select("patid", F.inline(cut)).where(F.size("days") >= min(BURST_LEVELS))
+    levels = B.burst_levels_of_sets(sets, BURST_LEVELS, by=("report_date", "patid"))
     counts = ladder_counts(levels, inputs.patients, by=("report_date",))
     report = attach_details_and_sizes(
         counts.where(F.col("events_3") > 0), inputs.practice_details, inputs.practice_list_sizes
@@ -99,32 +114,22 @@ def low_haemoglobin_backfill(
     return _group_report(single_counts(dated, inputs.patients, by=("report_date",)), inputs)
 
 
-def burst_trend(backfill: DataFrame) -> DataFrame:
+def burst_trend(backfill: DataFrame, report_dates: DataFrame) -> DataFrame:
     """Per practice and report date: level-3 burst events, patients, and the change from the
-    practice's previous report date in the back-fill.
+    report date before.
 
-    Each practice's window holds one row per report date, so it is bounded by the number of
-    report dates.
+    Every report date from a practice's first report on has a row, with zeros where the practice
+    had no bursts, so a fall to zero shows. A practice's window holds one row per report date.
     """
+    counts = backfill.groupBy("gpcode", "report_date").agg(
+        F.max("events_3").alias("events_3"), F.max("patients_3").alias("patients_3")
+    )
+    dates = report_dates.agg(F.collect_set("report_date").alias("dates"))
+    firsts = counts.groupBy("gpcode").agg(F.min("report_date").alias("first")).crossJoin(F.broadcast(dates))
+    each = firsts.select("gpcode", F.explode(F.filter("dates", lambda d: d >= F.col("first"))).alias("report_date"))
     w = Window.partitionBy("gpcode").orderBy("report_date")
-    base = backfill.select("gpcode", "report_date", "events_3", "patients_3")
-    return base.select(
+    return each.join(counts, ["gpcode", "report_date"], "left").na.fill(0, ["events_3", "patients_3"]).select(
         "gpcode", "report_date", "events_3", "patients_3",
         F.lag("report_date").over(w).alias("prev_report_date"),
         (F.col("events_3") - F.lag("events_3").over(w)).alias("events_3_change"),
     )
-
-
-def write_by_report_date(report: DataFrame, path: str) -> None:
-    """Write one partition per report date; rewriting some dates replaces only those dates.
-
-    A report holds one row per practice and date, so each date's rows are gathered into one
-    task and written as one file.
-    """
-    (
-        report.repartition("report_date")
-        .write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy("report_date")
-        .parquet(path)
-    )

@@ -71,6 +71,20 @@ def write_report_csv(report: DataFrame, path: str) -> None:
     report.coalesce(1).write.mode("overwrite").option("header", True).option("escape", '"').csv(path)
 
 
+def store_report(report: DataFrame, path: str) -> DataFrame:
+    """Write a report, which has one row per practice, as one file and read it back in its order."""
+    report.coalesce(1).write.parquet(path)
+    return report.sparkSession.read.schema(report.schema).parquet(path)
+
+
+def read_back_lines(spark: SparkSession, path: str) -> DataFrame:
+    """(rule, line_no, line) of written extracts."""
+    lines = F.split(F.rtrim(F.col("content"), F.lit("\n")), "\n")
+    rule = F.regexp_extract("path", r"/rule=([^/]*)/", 1).alias("rule")
+    numbered = read_extract_folder(spark, path).select(rule, F.posexplode(lines).alias("at", "line"))
+    return numbered.select("rule", (F.col("at") + 1).alias("line_no"), "line")
+
+
 def report_cells(report: DataFrame, rule: str) -> DataFrame:
     """(rule, gpcode, column, value) of every report cell, as text the extract would hold."""
     cells = F.array(

@@ -1,41 +1,66 @@
-"""Report history: suite runs merged into one table keyed by rule, date, practice and level.
+"""Tables written in runs: a run replaces whole report dates, all or nothing.
 
-The table is partitioned by report date and a run owns its date: merging a run overwrites
-exactly the partitions of its report dates (rows matching on the key are updated, new ones
-inserted and the rest of that date deleted) and leaves every other date untouched, so a rerun
-of a date is idempotent.
+A run writes its rows to a folder of its own and then commits by adding one small file that names
+the report dates it covers. Readers take each date's rows from the latest run committed for it.
+So a date whose rerun has fewer rows, or none, loses its old ones; a run stopped before its commit
+changes nothing; and other dates stay as they are.
 """
 
 from __future__ import annotations
 
+import datetime as dt
+import time
+import uuid
+from collections.abc import Iterable
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
+from cohortscan.operators.sizing import broadcast_if_bounded
 from cohortscan.plans.suite import SUITE_COLUMNS
 
+COMMITS = "report_date date, run string, at long"
+
+SUITE_TYPES = {
+    "report_date": T.DateType(), "practice_list_size": T.LongType(), "level": T.IntegerType(),
+    "events": T.LongType(), "patients": T.LongType(),
+}
+SUITE_SCHEMA = T.StructType([T.StructField(c, SUITE_TYPES.get(c, T.StringType())) for c in SUITE_COLUMNS])
+
+
+def write_rows(rows: DataFrame, path: str) -> str:
+    """Write a run's rows, one folder per report date, without committing them; returns the run's name."""
+    run = uuid.uuid4().hex
+    rows.repartition("report_date").write.partitionBy("report_date").parquet(f"{path}/rows/run={run}")
+    return run
+
+
+def commit(spark: SparkSession, path: str, run: str, dates: Iterable[dt.date]) -> None:
+    """Make a run the current one of its report dates, by one file that appears as a whole."""
+    marks = [(day, run, time.time_ns()) for day in sorted(set(dates))]
+    spark.createDataFrame(marks, COMMITS).coalesce(1).write.mode("append").parquet(f"{path}/commits")
+
+
+def merge_run(rows: DataFrame, path: str, dates: Iterable[dt.date]) -> None:
+    """Replace what ``path`` holds for ``dates`` with ``rows``, which may lack some or all of them."""
+    commit(rows.sparkSession, path, write_rows(rows, path), dates)
+
+
+def read_runs(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
+    """The current rows of every report date, columns as in ``schema``."""
+    commits = spark.read.schema(COMMITS).parquet(f"{path}/commits")
+    current = commits.groupBy("report_date").agg(F.max_by("run", F.struct("at", "run")).alias("run"))
+    stored = T.StructType([*schema.fields, T.StructField("run", T.StringType())])
+    rows = spark.read.schema(stored).parquet(f"{path}/rows")
+    return rows.join(broadcast_if_bounded(current), ["run", "report_date"], "left_semi").select(*schema.fieldNames())
+
 
-def merge_run(run: DataFrame, path: str) -> None:
-    """Replace the history rows of the run's report dates with the run's rows."""
-    (
-        run.select(*SUITE_COLUMNS)
-        .repartition("report_date")
-        .write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy("report_date")
-        .parquet(path)
-    )
+def merge_suite(run: DataFrame, path: str, dates: Iterable[dt.date]) -> None:
+    """Merge a suite run into the history of reports."""
+    merge_run(run.select(*SUITE_COLUMNS), path, dates)
 
 
 def read_history(spark: SparkSession, path: str) -> DataFrame:
-    """The history table, columns in suite order."""
-    return spark.read.parquet(path).select(*SUITE_COLUMNS)
-
-
-def write_suite(run: DataFrame, path: str) -> None:
-    """Write a suite run partitioned by rule and report date; a rerun replaces its date."""
-    (
-        run.select(*SUITE_COLUMNS)
-        .write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy("rule", "report_date")
-        .parquet(path)
-    )
+    """The history of reports, columns in suite order."""
+    return read_runs(spark, path, SUITE_SCHEMA)

@@ -1,7 +1,7 @@
 """Physical layout of the records: a copy partitioned by entry month.
 
-Period filters on ``entry_date`` then prune whole month folders, because the month column is
-derived from it and Spark turns the date range into a partition filter.
+:func:`records_in_period` adds the months that a period touches to its filter, so it reads only
+those months' folders.
 """
 
 from __future__ import annotations
@@ -20,12 +20,13 @@ MAX_RECORDS_PER_FILE = 2_000_000
 def write_by_entry_month(records: DataFrame, path: str) -> None:
     """Rewrite the records partitioned by entry month; null dates get their own partition.
 
-    No shuffle: every task writes its own rows, sorted by month within the task so it keeps
-    one file open at a time. A rerun replaces the whole table.
+    Rows are gathered by month first, so a month has few files however many tasks read the
+    records; adaptive execution splits busy months and merges quiet ones. A rerun replaces the
+    whole table.
     """
     (
         records.withColumn("entry_month", month_start("entry_date"))
-        .sortWithinPartitions("entry_month")
+        .hint("rebalance", "entry_month")
         .write.mode("overwrite")
         .option("maxRecordsPerFile", MAX_RECORDS_PER_FILE)
         .partitionBy("entry_month")

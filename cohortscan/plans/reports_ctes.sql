@@ -29,36 +29,28 @@ allergy_hits AS (
       AND NOT EXISTS (SELECT 1 FROM records e
                       WHERE e.patid = r.patid AND e.read_code = r.read_code AND e.entry_date < r.entry_date)
 ),
-allergy_ev AS (
-    SELECT p.gpcode, count(*) AS n FROM allergy_hits h JOIN patients p ON p.patid = h.patid GROUP BY p.gpcode
-),
-allergy_pa AS (
-    SELECT p.gpcode, count(*) AS n FROM patients p
-    WHERE p.patid IN (SELECT patid FROM allergy_hits) GROUP BY p.gpcode
-),
-allergy_report AS (
-    SELECT d.ehr, e.gpcode, d.practice_name, s.practice_list_size,
-           CAST(e.n AS BIGINT) AS events, CAST(coalesce(b.n, 0) AS BIGINT) AS patients, d.practice_id AS details_id
-    FROM practice_details d
-    JOIN allergy_ev e ON rtrim(strip_accents(lower(d.practice_id))) = rtrim(strip_accents(lower(e.gpcode)))
-    LEFT JOIN allergy_pa b ON b.gpcode = e.gpcode
-    LEFT JOIN practice_list_sizes s ON s.practice_id = d.practice_id
+patient_hits AS (
+    SELECT 'allergy' AS kind, patid, count(*) AS hits FROM allergy_hits GROUP BY patid
+    UNION ALL
+    SELECT 'haemoglobin', patid, count(*) FROM low_hb_hits GROUP BY patid
 ),
-low_hb_ev AS (
-    SELECT p.gpcode, count(*) AS n FROM low_hb_hits h JOIN patients p ON p.patid = h.patid GROUP BY p.gpcode
+practice_totals AS (
+    SELECT kind, gpcode, rtrim(strip_accents(lower(gpcode))) AS folded,
+           CAST(sum(hits) AS BIGINT) AS events, count(*) AS patients
+    FROM patient_hits JOIN patients USING (patid)
+    GROUP BY kind, gpcode
 ),
-low_hb_pa AS (
-    SELECT p.gpcode, count(*) AS n FROM patients p
-    WHERE p.patid IN (SELECT patid FROM low_hb_hits) GROUP BY p.gpcode
+practices AS (
+    SELECT practice_id AS details_id, ehr, practice_name, practice_list_size,
+           rtrim(strip_accents(lower(practice_id))) AS folded
+    FROM practice_details LEFT JOIN practice_list_sizes USING (practice_id)
 ),
-low_hb_report AS (
-    SELECT d.ehr, e.gpcode, d.practice_name, s.practice_list_size,
-           CAST(e.n AS BIGINT) AS events, CAST(coalesce(b.n, 0) AS BIGINT) AS patients, d.practice_id AS details_id
-    FROM practice_details d
-    JOIN low_hb_ev e ON rtrim(strip_accents(lower(d.practice_id))) = rtrim(strip_accents(lower(e.gpcode)))
-    LEFT JOIN low_hb_pa b ON b.gpcode = e.gpcode
-    LEFT JOIN practice_list_sizes s ON s.practice_id = d.practice_id
+single_reports AS (
+    SELECT kind, ehr, gpcode, practice_name, practice_list_size, events, patients, details_id
+    FROM practice_totals JOIN practices USING (folded)
 ),
+allergy_report AS (SELECT * EXCLUDE (kind) FROM single_reports WHERE kind = 'allergy'),
+low_hb_report AS (SELECT * EXCLUDE (kind) FROM single_reports WHERE kind = 'haemoglobin'),
 suite AS (
     SELECT 'repeat_consultations' AS rule, DATE '2020-05-01' AS report_date, ehr, gpcode, practice_name,
            practice_list_size, CAST(l.level AS INTEGER) AS level,

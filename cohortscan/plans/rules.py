@@ -109,6 +109,7 @@ def low_haemoglobin_hits(
 
 
 # --- reports ----------------------------------------------------------------------------
+# Without a period, a report covers the three months that end today (UTC).
 
 
 def group_report(counts: DataFrame, inputs: Inputs) -> DataFrame:
@@ -127,9 +128,9 @@ def ladder_report(counts: DataFrame, inputs: Inputs) -> DataFrame:
     return report.orderBy("gpcode").select(*LADDER_REPORT_COLUMNS)
 
 
-def consultation_burst_report(inputs: Inputs, period: Period) -> DataFrame:
+def consultation_burst_report(inputs: Inputs, period: Period | None = None) -> DataFrame:
     """Per practice, burst days and patients at each level from 3 to 7 days out of 7."""
-    return ladder_report(ladder_counts(burst_levels(inputs, period), inputs.patients), inputs)
+    return ladder_report(ladder_counts(burst_levels(inputs, period or Period.ending()), inputs.patients), inputs)
 
 
 def first_occurrence_report(inputs: Inputs, period: Period, codeset: str) -> DataFrame:
@@ -137,16 +138,16 @@ def first_occurrence_report(inputs: Inputs, period: Period, codeset: str) -> Dat
     return group_report(single_counts(new_code_hits(inputs, period, codeset), inputs.patients), inputs)
 
 
-def new_allergy_report(inputs: Inputs, period: Period) -> DataFrame:
+def new_allergy_report(inputs: Inputs, period: Period | None = None) -> DataFrame:
     """Per practice, drug-allergy codes first recorded within the period, and their patients."""
-    return first_occurrence_report(inputs, period, DRUG_ALLERGY)
+    return first_occurrence_report(inputs, period or Period.ending(), DRUG_ALLERGY)
 
 
 def low_haemoglobin_report(
-    inputs: Inputs, period: Period, bands: Sequence[tuple[float, float]] = HAEMOGLOBIN_BANDS
+    inputs: Inputs, period: Period | None = None, bands: Sequence[tuple[float, float]] = HAEMOGLOBIN_BANDS
 ) -> DataFrame:
     """Per practice, low haemoglobin results in the period and the patients who had them."""
-    hits = low_haemoglobin_hits(inputs, period, bands)
+    hits = low_haemoglobin_hits(inputs, period or Period.ending(), bands)
     return group_report(single_counts(hits, inputs.patients), inputs)
 
 

@@ -53,13 +53,15 @@ def patients_flagged_by_several_rules(hits: DataFrame, min_rules: int = 2) -> Da
 
 
 def rule_suite(
-    inputs: R.Inputs, period: Period, rules: Sequence[R.Rule] = R.DEFAULT_RULES
+    inputs: R.Inputs, period: Period | None = None, rules: Sequence[R.Rule] = R.DEFAULT_RULES
 ) -> DataFrame:
     """Every rule's report for one date in one long table, one row per practice and level.
 
     A burst ladder gives a row per level 3 to 7; the others a row with null level. Each report
-    is computed from the unfiltered inputs, so one rule's period never narrows another's.
+    is computed from the unfiltered inputs, so one rule's period never narrows another's. Without
+    a period, it is the three months that end today (UTC).
     """
+    period = period or Period.ending()
     d = F.lit(period.report_date)
     parts = []
     for rule in rules:
@@ -85,20 +87,9 @@ def ehr_system_totals(suite: DataFrame) -> DataFrame:
     Only level 3 of the burst rule is counted, as its higher levels are subsets of it.
     """
     base = suite.where(F.col("level").isNull() | (F.col("level") == 3))
-    per = base.groupBy("rule", "ehr").agg(
-        F.count(F.lit(1)).alias("practices"), F.sum("events").alias("events"), F.sum("patients").alias("patients")
-    )
-    total = base.groupBy("rule").agg(
-        F.count(F.lit(1)).alias("practices"), F.sum("events").alias("events"), F.sum("patients").alias("patients")
-    )
-    return per.select(
-        "rule", "ehr", F.lit(False).alias("is_total"), "practices", "events", "patients"
-    ).unionByName(
-        total.select(
-            "rule", F.lit(None).cast("string").alias("ehr"), F.lit(True).alias("is_total"),
-            "practices", "events", "patients",
-        )
-    )
+    counts = [F.count(F.lit(1)).alias("practices"), F.sum("events").alias("events"), F.sum("patients").alias("patients")]
+    sums = base.groupingSets([["rule", "ehr"], ["rule"]], "rule", "ehr").agg(F.grouping("ehr").alias("_total"), *counts)
+    return sums.select("rule", "ehr", (F.col("_total") == 1).alias("is_total"), "practices", "events", "patients")
 
 
 def practice_report_all_rules(inputs: R.Inputs, period: Period) -> DataFrame:

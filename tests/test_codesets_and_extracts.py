@@ -6,6 +6,8 @@ import datetime as dt
 
 import pytest
 
+from pyspark.sql import functions as F
+
 from cohortscan.model import EXTRACT_FILES_SCHEMA, FILES_SCHEMA
 from cohortscan.plans import extracts_out as X
 from cohortscan.sources import codesets as C
@@ -126,3 +128,19 @@ def test_codeset_folder_reader_matches_table(spark, tmp_path):
     from_rows = C.codeset_table(spark.createDataFrame(list(contents.items()), FILES_SCHEMA))
     assert sorted(map(tuple, from_folder.collect())) == sorted(map(tuple, from_rows.collect()))
     assert ("BlockedNose", "AB12.", None) in {tuple(r) for r in from_folder.collect()}
+
+
+def test_whole_numbers_of_any_length(spark):
+    from cohortscan.sources.extracts import _whole_number
+
+    cells = ["1234567890123456789", "0" * 30 + "7", " 12 ", "1.5", "x", "9" * 19, None]
+    rows = spark.createDataFrame([(c,) for c in cells], "c string").select(_whole_number(F.col("c"))).collect()
+    assert [r[0] for r in rows] == [1234567890123456789, 7, 12, None, None, None, None]
+
+
+def test_practice_keys_fold_accents_of_every_script(spark):
+    from cohortscan.functions.text import fold_key
+
+    pairs = [("が1", "か1"), ("\u1112\u1161\u11ab", "한"), ("\U0001d15e", "\U0001d157"), ("ொ", "\u0bc6\u0bbe"), ("É ", "e")]
+    rows = spark.createDataFrame(pairs, "a string, b string").select(fold_key("a"), fold_key("b")).collect()
+    assert all(r[0] == r[1] for r in rows)

@@ -24,12 +24,75 @@ def test_history_merge_replaces_only_its_date(spark, data_dir, tmp_path):
     for d in dates:
         run = S.rule_suite(i, Period.ending(d))
         runs[d] = run.collect()
-        H.merge_run(run, path)
+        H.merge_suite(run, path, [d])
     got = H.read_history(spark, path).collect()
     expected = runs[dt.date(2020, 2, 1)] + runs[dt.date(2020, 3, 1)]
     assert same_multiset(got, expected)
 
 
+SUITE_ROW = "rule string, report_date date, ehr string, gpcode string, practice_name string, practice_list_size long, level int, events long, patients long"
+
+
+def test_rerun_without_rows_clears_its_date_and_stopped_run_changes_nothing(spark, tmp_path):
+    path, one, two = str(tmp_path / "history"), dt.date(2020, 1, 1), dt.date(2020, 2, 1)
+    rows = lambda *r: spark.createDataFrame([(rule, day, "e", "p", "n", 9, None, n, n) for rule, day, n in r], SUITE_ROW)
+    held = lambda: sorted((r.rule, r.report_date, r.events) for r in H.read_history(spark, path).collect())
+    H.merge_suite(rows(), path, [one])
+    assert held() == []
+    H.merge_suite(rows(("a", one, 1), ("b", one, 2)), path, [one])
+    H.merge_suite(rows(("a", two, 3)), path, [two])
+    H.merge_suite(rows(("a", one, 4)), path, [one])
+    assert held() == [("a", one, 4), ("a", two, 3)]
+    H.write_rows(rows(("a", one, 5)), path)
+    assert held() == [("a", one, 4), ("a", two, 3)]
+    H.merge_suite(rows(), path, [two])
+    assert held() == [("a", one, 4)]
+
+
+def test_reports_write_an_extract_that_reads_back(spark, data_dir, monkeypatch, tmp_path):
+    from cohortscan.plans import extracts_out as X
+
+    monkeypatch.setattr(jobs, "new_output_dir", lambda _, name: str(tmp_path / name))
+    report = jobs.new_allergy_report(spark, f"{data_dir}/sf0.01")
+    cells = X.read_back_cells(spark, str(tmp_path / "report_new_drug_allergy" / "extract"))
+    assert report.count() > 0
+    assert same_multiset(cells.collect(), X.report_cells(report, R.NEW_DRUG_ALLERGY).collect())
+
+
+def test_extract_of_a_wide_report_keeps_every_column(spark, tmp_path):
+    from cohortscan.plans import extracts_out as X
+
+    report = spark.createDataFrame([("p, 1", *range(17))], "gpcode string, " + ", ".join(f"n{i} int" for i in range(17)))
+    X.write_extracts(X.extract_lines(report, "wide", dt.date(2020, 1, 1)), str(tmp_path))
+    cells = X.read_back_cells(spark, str(tmp_path)).collect()
+    assert {r.column: r.value for r in cells} == {"gpcode": "p, 1", **{f"n{i}": str(i) for i in range(17)}}
+
+
+def test_report_date_defaults_to_today(spark, data_dir, monkeypatch):
+    from cohortscan import model
+
+    monkeypatch.setattr(model, "today_utc", lambda: dt.date(2020, 5, 1))
+    i = jobs.inputs(spark, f"{data_dir}/sf0.01")
+    assert R.low_haemoglobin_report(i).collect() == R.low_haemoglobin_report(i, Period.ending("2020-05-01")).collect()
+    assert S.rule_suite(i).agg(F.max("report_date")).first()[0] == dt.date(2020, 5, 1)
+
+
+def test_burst_trend_shows_a_fall_to_zero(spark):
+    days = [dt.date(2020, m, 1) for m in (1, 2, 3, 4)]
+    report = spark.createDataFrame([("p", days[1], 5, 2), ("q", days[3], 1, 1)], "gpcode string, report_date date, events_3 long, patients_3 long")
+    trend = BF.burst_trend(report, spark.createDataFrame([(d,) for d in days], "report_date date"))
+    assert sorted((r.gpcode, r.report_date, r.events_3, r.prev_report_date, r.events_3_change) for r in trend.collect()) == [
+        ("p", days[1], 5, None, None), ("p", days[2], 0, days[1], -5), ("p", days[3], 0, days[2], 0), ("q", days[3], 1, None, None),
+    ]
+
+
+def test_partitioned_copy_has_few_files_whatever_the_number_of_tasks(spark, data_dir, tmp_path):
+    records = jobs.Tables(spark, f"{data_dir}/sf0.001").records().repartition(40)
+    L.write_by_entry_month(records, str(tmp_path))
+    folders = [f for f in tmp_path.iterdir() if f.is_dir()]
+    assert folders and all(len(list(f.glob("*.parquet"))) <= 2 for f in folders)
+
+
 def test_partitioned_copy_round_trip(spark, data_dir, tmp_path):
     records = jobs.Tables(spark, f"{data_dir}/odd").records()
     path = str(tmp_path / "by_month")
