@@ -61,7 +61,7 @@ def day_sets(rows: DataFrame, by: Sequence[str] = ("patid",)) -> DataFrame:
     return rows.groupBy(*by).agg(F.array_sort(F.collect_set("entry_date")).alias("days"))
 
 
-def _trailing_counts(days: F.Column, window: int) -> F.Column:
+def trailing_counts(days: F.Column, window: int) -> F.Column:
     """For each day of a sorted day array, (entry_date, n) with n the days in its window."""
     return F.transform(
         days,
@@ -80,7 +80,7 @@ def trailing_active_days(
     ``days`` may hold repeated (group, day) rows; they count once.
     """
     sets = day_sets(days, by)
-    return sets.select(*by, F.inline(_trailing_counts(F.col("days"), window)))
+    return sets.select(*by, F.inline(trailing_counts(F.col("days"), window)))
 
 
 def trailing_active_days_windowed(
@@ -146,7 +146,7 @@ def burst_levels_of_sets(
     window: int = BURST_WINDOW_DAYS,
 ) -> DataFrame:
     """:func:`patient_burst_levels` of day sets that are at hand, one row per group."""
-    ns = F.transform(_trailing_counts(F.col("days"), window), lambda t: t["n"])
+    ns = F.transform(trailing_counts(F.col("days"), window), lambda t: t["n"])
     out = sets.select(*by, ns.alias("_n")).select(
         *by, *[F.size(F.filter("_n", lambda n: n >= k)).cast("bigint").alias(f"h_{k}") for k in levels]
     )
@@ -212,7 +212,7 @@ def burst_window_sweep(
     sets = day_sets(days)
     per_window = sets.select(
         "patid",
-        *[F.transform(_trailing_counts(F.col("days"), w), lambda t: t["n"]).alias(f"n_{w}") for w in windows],
+        *[F.transform(trailing_counts(F.col("days"), w), lambda t: t["n"]).alias(f"n_{w}") for w in windows],
     )
     per_patient = per_window.select(
         "patid",
