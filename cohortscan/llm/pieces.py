@@ -9,6 +9,7 @@ and the document's n best segmentations follow from its words' smallest losses.
 
 from __future__ import annotations
 
+import hashlib
 import heapq
 import math
 import os
@@ -26,7 +27,7 @@ from pyspark.sql import functions as F
 
 #: Segmentations kept for each document.
 BEST = 3
-#: Words whose segmentations a task remembers.
+#: Words that a worker remembers, about.
 REMEMBERED = 500_000
 #: Documents for which a task builds results at once.
 ROWS = 256
@@ -35,78 +36,89 @@ NBEST = "array<struct<score:double,ids:array<int>>>"
 
 
 class Vocabulary(NamedTuple):
-    """Pieces with a plain blank as word mark: (log probability, ids) of each, None for mere beginnings of pieces."""
+    """``name`` identifies the model. Pieces have a plain blank as word mark.
 
-    pieces: dict[str, tuple[float, tuple[int, ...]] | None]
+    ``scores`` holds every piece's log probability, and 0 for what is only the beginning of pieces.
+    """
+
+    name: str
+    scores: dict[str, float]
+    ids: dict[str, int]
     byte_ids: tuple[int, ...]
     byte_score: float
     longest: int
     words: re.Pattern
 
 
-def read_vocabulary(path: str) -> Vocabulary:
+def read_vocabulary(path: str | None = None) -> Vocabulary:
     """The vocabulary of a SentencePiece model file, read once on the driver.
 
+    Without a path it is the model in the folder that ``TOKENIZER_DIR`` names.
     Files of merge rules hold ranks, not probabilities; a piece of rank r then gets the
     probability that Zipf's law gives it, in proportion to 1 / (r + 2).
     """
+    path = path or os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
     model = sentencepiece.SentencePieceProcessor(model_file=path)
     size = model.get_piece_size()
     plain = [i for i in range(size) if not (model.is_byte(i) or model.is_control(i) or model.is_unknown(i) or model.is_unused(i))]
     ranked = all(model.get_score(i) == int(model.get_score(i)) for i in plain)
     total = math.log(sum(1 / (r + 2) for r in range(size)))
     score = lambda i: -math.log(2 - model.get_score(i)) - total if ranked else model.get_score(i)
-    pieces = {model.id_to_piece(i).replace("▁", " "): (score(i), (i,)) for i in plain}
-    if any(re.search("[^ ] ", p) for p in pieces):
+    ids = {model.id_to_piece(i).replace("▁", " "): i for i in plain}
+    if any(re.search("[^ ] ", p) for p in ids):
         raise ValueError("a piece of this model runs across the beginning of a word")
     byte_ids = tuple(i for i in range(size) if model.is_byte(i))
     if len(byte_ids) != 256:
         raise ValueError("the model needs a piece for every byte")
-    beginnings = {piece[:k]: None for piece in pieces for k in range(1, len(piece))}
-    joined = {c for piece in pieces if len(piece) > 1 for c in piece}
+    scores = {piece[:k]: 0.0 for piece in ids for k in range(1, len(piece))}
+    scores |= {piece: score(i) for piece, i in ids.items()}
+    joined = {c for piece in ids if len(piece) > 1 for c in piece}
     alone = "".join(re.escape(c) for c in "\n\r\t" if c not in joined)
     words = re.compile(f" +[^ {alone}]*|[^ {alone}]+" + (f"|[{alone}]" if alone else ""))
-    return Vocabulary(beginnings | pieces, byte_ids, min(s for s, _ in pieces.values()), max(map(len, pieces)), words)
+    name = hashlib.sha256(model.serialized_model_proto()).hexdigest()
+    return Vocabulary(name, scores, ids, byte_ids, min(scores.values()), max(map(len, ids)), words)
+
+
+def piece_ids(piece: str, vocabulary: Vocabulary) -> tuple[int, ...]:
+    """The id of a piece; a character without one becomes its bytes."""
+    found = vocabulary.ids.get(piece)
+    return (found,) if found is not None else tuple(vocabulary.byte_ids[b] for b in piece.encode("utf-8", "surrogatepass"))
 
 
-def fallback(character: str, vocabulary: Vocabulary) -> tuple[float, tuple[int, ...]]:
-    """A character without a piece as its bytes."""
-    raw = character.encode("utf-8", "surrogatepass")
-    return vocabulary.byte_score * len(raw), tuple(vocabulary.byte_ids[b] for b in raw)
+def character_score(character: str, vocabulary: Vocabulary) -> float:
+    return vocabulary.scores.get(character) or vocabulary.byte_score * len(character.encode("utf-8", "surrogatepass"))
 
 
 def forward(word: str, vocabulary: Vocabulary) -> tuple[list[float], float, tuple[int, ...]]:
     """Best score from the start to each position; the second-best score of the whole word; the best ids."""
-    get, size = vocabulary.pieces.get, len(word)
+    get, size = vocabulary.scores.get, len(word)
     best = [0.0] + [-math.inf] * size
     second = [-math.inf] * (size + 1)
     back = [0] * (size + 1)
     for i in range(size):
-        first, other, end = best[i], second[i], i + 1
-        found = get(word[i], 0)
-        weight = found[0] if found else fallback(word[i], vocabulary)[0]
-        while True:
+        first, other = best[i], second[i]
+        weight = get(word[i])
+        for end in range(i + 1, size + 1):
+            if end > i + 1:
+                weight = get(word[i:end])
+                if weight is None:
+                    break
+                if not weight:
+                    continue
+            elif not weight:
+                weight = character_score(word[i], vocabulary)
             score = first + weight
             if score > best[end]:
-                runner_up = other + weight
-                second[end] = best[end] if best[end] > runner_up else runner_up
+                other_score = other + weight
+                second[end] = best[end] if best[end] > other_score else other_score
                 best[end] = score
                 back[end] = i
             elif score > second[end]:
                 second[end] = score
-            if found == 0:
-                break
-            end += 1
-            while end <= size and (found := get(word[i:end], 0)) is None:
-                end += 1
-            if end > size or found == 0:
-                break
-            weight = found[0]
     end, ids = size, []
     while end:
-        start = back[end]
-        ids.append((get(word[start:end]) or fallback(word[start], vocabulary))[1])
-        end = start
+        ids.append(piece_ids(word[back[end] : end], vocabulary))
+        end = back[end]
     return best, second[size], tuple(chain.from_iterable(reversed(ids)))
 
 
@@ -130,33 +142,49 @@ def segmentations(word: str, vocabulary: Vocabulary, n: int) -> list[tuple[float
             del queue[n - len(out) :]
             continue
         for i in range(max(0, at - vocabulary.longest), at):
-            piece = vocabulary.pieces.get(word[i:at]) or (fallback(word[i], vocabulary) if i == at - 1 else None)
-            if piece:
+            weight = character_score(word[i], vocabulary) if i == at - 1 else vocabulary.scores.get(word[i:at])
+            if weight:
                 order += 1
-                insort(queue, (-(best[i] + piece[0] + behind), order, piece[0] + behind, i, (piece[1], path)))
+                own = piece_ids(word[i:at], vocabulary)
+                insort(queue, (-(best[i] + weight + behind), order, weight + behind, i, (own, path)))
         del queue[n - len(out) :]
     return out
 
 
 class Remembered(dict):
-    """By word: its best score, what its second choice loses, and the best ids; found when first asked for."""
+    """By word: its best score, what its second choice loses, and the best ids; found when first asked for.
+
+    When too many have gathered, those not asked for since the last time are forgotten.
+    """
 
     def __init__(self, vocabulary: Vocabulary, n: int):
         super().__init__()
         self.vocabulary, self.n = vocabulary, n
+        self.older: dict = {}
 
     def __missing__(self, word: str) -> tuple[float, float, tuple[int, ...]]:
-        best, second, ids = forward(word, self.vocabulary)
-        found = self[word] = (best[-1], best[-1] - second, ids)
+        found = self.older.get(word)
+        if found is None:
+            best, second, ids = forward(word, self.vocabulary)
+            found = (best[-1], best[-1] - second, ids)
+        self[word] = found
         return found
 
+    def tidy(self) -> None:
+        if len(self) > REMEMBERED // 2:
+            self.older = dict(self)
+            self.clear()
+
+
+#: By model and number of segmentations: what this worker remembers from one task to the next.
+_remembered: dict[tuple[str, int], Remembered] = {}
+
 
 def best_of_text(text: str, known: Remembered) -> list[tuple[float, np.ndarray]]:
     """The n best (score, ids) of a text. Only the n - 1 words that lose least by their second choice can differ."""
     if not text:
         return [(0.0, np.zeros(0, np.int32))]
-    if len(known) > REMEMBERED:
-        known.clear()
+    known.tidy()
     words = known.vocabulary.words.findall(" " + text)
     found = list(map(known.__getitem__, words))
     scores, losses, first = map(list, zip(*found, strict=True))
@@ -167,30 +195,49 @@ def best_of_text(text: str, known: Remembered) -> list[tuple[float, np.ndarray]]
         first[k] = own[0][1]
         more = [(loss + own[0][0] - score, (*picks, (k, ids))) for loss, picks in ways for score, ids in own[1:]]
         ways = heapq.nsmallest(known.n, ways + more, key=lambda way: way[0])
-    out = []
-    for loss, picks in ways:
-        chosen = first.copy()
-        for k, ids in picks:
-            chosen[k] = ids
-        out.append((total - loss, np.fromiter(chain.from_iterable(chosen), np.int32)))
+    ids = np.fromiter(chain.from_iterable(first), np.int32)
+    out = [(total, ids)]
+    for loss, picks in ways[1:]:
+        parts, end = [], 0
+        for k, other in sorted(picks):
+            start = sum(map(len, first[:k]))
+            parts += [ids[end:start], np.array(other, np.int32)]
+            end = start + len(first[k])
+        out.append((total - loss, np.concatenate([*parts, ids[end:]])))
     return out
 
 
+def piece_bytes(vocabulary: Vocabulary) -> dict[int, bytes]:
+    """What each piece id stands for."""
+    table = {i: piece.encode() for piece, i in vocabulary.ids.items()}
+    return table | {i: bytes([value]) for value, i in enumerate(vocabulary.byte_ids)}
+
+
+def text_of(ids: np.ndarray, table: dict[int, bytes]) -> str:
+    """The text that piece ids stand for, without the blank put before its first word."""
+    return b"".join(map(table.__getitem__, ids.tolist())).decode("utf-8", "replace")[1:]
+
+
 def encode(docs: DataFrame, vocabulary: Vocabulary, n: int = BEST) -> DataFrame:
     """``docs`` with ``nbest``: up to ``n`` segmentations of ``text``, best first, each with score and piece ids.
 
-    A null text has a null; an empty one has a single empty segmentation.
+    ``restored`` tells whether the best one decodes to the same text, which fails only for texts
+    that are no valid Unicode. A null text has nulls; an empty one has a single empty
+    segmentation. Columns of these two names are replaced.
     """
     shared = docs.sparkSession.sparkContext.broadcast(vocabulary)
-    fields = [f for f in docs.schema.fields if f.name != "nbest"]
+    fields = [f for f in docs.schema.fields if f.name not in ("nbest", "restored")]
     names = [f.name for f in fields]
 
     def batches(parts):
-        known = Remembered(shared.value, n)
+        known = _remembered.setdefault((shared.value.name, n), Remembered(shared.value, n))
+        table = piece_bytes(shared.value)
         for whole in parts:
             for first in range(0, whole.num_rows, ROWS):
                 part = whole.slice(first, ROWS)
-                found = [None if t is None else best_of_text(t, known) for t in part.column("text").to_pylist()]
+                texts = part.column("text").to_pylist()
+                found = [None if t is None else best_of_text(t, known) for t in texts]
+                same = [None if f is None else text_of(f[0][1], table) == t for f, t in zip(found, texts, strict=True)]
                 every = [x for f in found if f is not None for x in f]
                 ids = pa.ListArray.from_arrays(
                     np.concatenate([[0], np.cumsum([len(x) for _, x in every])]).astype(np.int32),
@@ -199,39 +246,27 @@ def encode(docs: DataFrame, vocabulary: Vocabulary, n: int = BEST) -> DataFrame:
                 ways = pa.StructArray.from_arrays([pa.array([s for s, _ in every], pa.float64()), ids], ["score", "ids"])
                 ends = np.concatenate([[0], np.cumsum([len(f or ()) for f in found])]).astype(np.int32)
                 nbest = pa.ListArray.from_arrays(pa.array(ends), ways, mask=pa.array([f is None for f in found]))
-                yield pa.RecordBatch.from_arrays([*(part.column(c) for c in names), nbest], [*names, "nbest"])
+                yield pa.RecordBatch.from_arrays(
+                    [*(part.column(c) for c in names), nbest, pa.array(same, pa.bool_())], [*names, "nbest", "restored"]
+                )
 
     schema = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in fields)
-    return docs.select(*names).mapInArrow(batches, f"{schema}, nbest {NBEST}")
+    return docs.select(*names).mapInArrow(batches, f"{schema}, nbest {NBEST}, restored boolean")
 
 
 def decode(ids, vocabulary: Vocabulary, spark: SparkSession):
     """Column of the texts that piece ids (array of int) stand for."""
-    table = {found[1][0]: piece.encode() for piece, found in vocabulary.pieces.items() if found}
-    table |= {i: bytes([value]) for value, i in enumerate(vocabulary.byte_ids)}
-    shared = spark.sparkContext.broadcast(table)
+    shared = spark.sparkContext.broadcast(piece_bytes(vocabulary))
 
     @F.pandas_udf("string")
     def back(rows: pd.Series) -> pd.Series:
-        piece = shared.value.__getitem__
-        join = lambda row: b"".join(map(piece, row.tolist())).decode("utf-8", "replace")[1:]
-        return pd.Series([None if row is None else join(row) for row in rows], dtype=object)
+        return pd.Series([None if row is None else text_of(row, shared.value) for row in rows], dtype=object)
 
     return back(ids)
 
 
-def document_pieces(spark: SparkSession, folder: str, model: str | None = None) -> DataFrame:
-    """The best segmentations of every document, and whether the best one decodes to the same text.
-
-    ``model`` is a SentencePiece file; by default the one in the folder that ``TOKENIZER_DIR`` names.
-    """
-    vocabulary = read_vocabulary(model or os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model"))
+def document_pieces(spark: SparkSession, folder: str) -> DataFrame:
+    """The best segmentations of every document, and whether the best one decodes to the same text."""
     docs = spark.read.parquet(f"{folder}/documents.parquet").select("doc_id", "text")
-    found = encode(docs, vocabulary)
-    first = F.col("nbest")[0]["ids"]
-    return found.select(
-        "doc_id",
-        F.size(first).cast("long").alias("n_pieces"),
-        "nbest",
-        (decode(first, vocabulary, spark) == F.col("text")).alias("restored"),
-    )
+    found = encode(docs, read_vocabulary())
+    return found.select("doc_id", F.size(F.col("nbest")[0]["ids"]).cast("long").alias("n_pieces"), "nbest", "restored")
