@@ -48,14 +48,15 @@ def flag_table(table: DataFrame, measured: str, flagged: str) -> DataFrame:
 def code_case_variants(records: DataFrame, table: DataFrame) -> DataFrame:
     """Record codes equal to a set code only when case is ignored, which never match it.
 
-    Record codes are first reduced to one row per code with its row count and distinct
-    patients, so the join with the small code table works on distinct codes, not rows.
+    Records are first matched to the lower-cased set codes in their scan tasks and reduced to one
+    row per code with its row count and distinct patients.
     """
-    per_code = records.where(F.col("read_code").isNotNull()).groupBy("read_code").agg(
-        F.count(F.lit(1)).alias("rows"), F.count_distinct("patid").alias("patients")
-    )
     set_codes = table.select("codeset", F.col("code").alias("set_code")).distinct()
     keyed = broadcast_if_bounded(set_codes.withColumn("_k", F.lower("set_code")))
+    alike = records.join(keyed, F.lower("read_code") == keyed["_k"], "left_semi")
+    per_code = alike.groupBy("read_code").agg(
+        F.count(F.lit(1)).alias("rows"), F.count_distinct("patid").alias("patients")
+    )
     cand = per_code.withColumn("_k", F.lower("read_code")).join(keyed, "_k")
     cand = cand.where(F.col("read_code") != F.col("set_code"))
     listed = set_codes.select("codeset", F.col("set_code").alias("read_code"))
@@ -68,19 +69,16 @@ def codeset_coverage(records: DataFrame, table: DataFrame, known_rows: int | Non
     """Per code set: codes listed, codes ever recorded, codes never recorded, records, patients.
 
     Stale code lists show up as many codes never recorded. Records are matched to the broadcast
-    code table in their scan tasks, then reduced to one row per (set, code) and per
-    (set, patient) before counting.
+    code table in their scan tasks and reduced once, to a row per set, code and patient, from
+    which all counts follow.
     """
     members = codeset_membership(records, table, known_rows)
-    per_code = members.groupBy("codeset", "read_code").agg(F.count(F.lit(1)).alias("n"))
-    seen = per_code.groupBy("codeset").agg(
-        F.count(F.lit(1)).alias("codes_seen"), F.sum("n").alias("records")
-    )
-    patients = members.select("codeset", "patid").distinct().groupBy("codeset").agg(
-        F.count(F.lit(1)).alias("patients")
+    uses = members.groupBy("codeset", "read_code", "patid").agg(F.count(F.lit(1)).alias("n"))
+    seen = uses.groupBy("codeset").agg(
+        F.count_distinct("read_code").alias("codes_seen"), F.sum("n").alias("records"), F.count_distinct("patid").alias("patients")
     )
     listed = table.groupBy("codeset").agg(F.count_distinct("code").alias("codes"))
-    out = listed.join(seen, "codeset", "left").join(patients, "codeset", "left")
+    out = listed.join(seen, "codeset", "left")
     zero = F.lit(0).cast("bigint")
     return out.select(
         "codeset",

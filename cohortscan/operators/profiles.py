@@ -105,10 +105,17 @@ def quarantine(flagged: DataFrame) -> DataFrame:
 
 
 def duplicate_record_groups(records: DataFrame) -> DataFrame:
-    """Groups of rows equal in clinical content with more than one row; copies and load times."""
+    """Groups of rows equal in clinical content with more than one row; copies and load times.
+
+    Hashes that occur once are counted out first, on eight bytes a row, so only rows that may
+    have a copy are grouped at full width.
+    """
     keys = ["patid", "entry_date", "read_code", "rubric", "code_value"]
+    marked = records.withColumn("_hash", F.xxhash64(*keys))
+    repeated = marked.groupBy("_hash").agg(F.count(F.lit(1)).alias("_n")).where("_n > 1").select("_hash")
     return (
-        records.groupBy(*keys)
+        marked.join(repeated, "_hash", "left_semi")
+        .groupBy(*keys)
         .agg(F.count(F.lit(1)).alias("copies"), F.count_distinct("loaded_at").alias("loads"))
         .where(F.col("copies") > 1)
     )
