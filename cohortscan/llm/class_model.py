@@ -96,13 +96,13 @@ def count_pairs(docs: DataFrame, word: np.ndarray) -> DataFrame:
 def neighbours(pairs: DataFrame, group: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """How often each word follows each class, and is followed by it; two rows up front for end and other words."""
     size, classes = len(group) + 2, CLASSES + 2
-    rows = [(-2, 0), (-1, 1), *((i, int(g)) for i, g in enumerate(group))]
-    groups = F.broadcast(pairs.sparkSession.createDataFrame(rows, "id long, class long"))
+    rows = pa.table({"id": np.arange(-2, len(group)), "class": np.concatenate([[0, 1], group])})
+    groups = F.broadcast(pairs.sparkSession.createDataFrame(rows))
     out = []
     for own, other in (("b", "a"), ("a", "b")):
-        counts = pairs.join(groups, F.col(other) == F.col("id")).groupBy(own, "class").agg(F.sum("n").alias("n")).toPandas()
+        counts = pairs.join(groups, F.col(other) == F.col("id")).groupBy(own, "class").agg(F.sum("n").alias("n")).toArrow()
         table = np.zeros((size, classes))
-        table[counts[own].to_numpy(int) + 2, counts["class"].to_numpy(int)] = counts["n"]
+        table[counts[own].to_numpy() + 2, counts["class"].to_numpy()] = counts["n"].to_numpy()
         out.append(table)
     return out[0], out[1]
 
@@ -141,10 +141,10 @@ def fit_classes(docs: DataFrame, counts: DataFrame) -> ClassModel:
     """The class model of ``docs`` (text), whose words ``counts`` (word, n) counts."""
     ends = docs.count()
     tokens, kinds = counts.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count("*")).first()
-    top = counts.orderBy(F.desc("n"), "word").limit(CLUSTERED).toPandas()
-    word = top["word"].to_numpy(np.int64).view(np.uint64)
+    top = counts.orderBy(F.desc("n"), "word").limit(CLUSTERED).toArrow()
+    word = top["word"].to_numpy().view(np.uint64)
     order = np.argsort(word)
-    word, count = word[order], top["n"].to_numpy(np.int64)[order]
+    word, count = word[order], top["n"].to_numpy()[order]
     group, transition = exchange(stored(count_pairs(docs, word), "word-pairs"), count)
     return ClassModel(
         word, count, group, transition, np.bincount(group, count, CLASSES + 2),
