@@ -92,18 +92,6 @@ def ladder_report_long(spark: SparkSession, folder: str) -> DataFrame:
     return R.ladder_long(R.consultation_burst_report(inputs(spark, folder), audit_period()))
 
 
-def rule_inputs_as_of(spark: SparkSession, folder: str, day: dt.date) -> R.Inputs:
-    """Rule inputs with only the records loaded before ``day`` began."""
-    full = inputs(spark, folder)
-    return R.Inputs(
-        records=S.loaded_before(full.records, day),
-        patients=full.patients,
-        practice_details=full.practice_details,
-        practice_list_sizes=full.practice_list_sizes,
-        codesets=full.codesets,
-    )
-
-
 # --- code sets --------------------------------------------------------------------------
 
 
@@ -218,12 +206,7 @@ def practice_rates_per_thousand(spark: SparkSession, folder: str) -> DataFrame:
 
 def report_restatement(spark: SparkSession, folder: str) -> DataFrame:
     """The low haemoglobin report as known on its date versus with every row loaded since."""
-    period = audit_period()
-    as_of = R.low_haemoglobin_report(
-        rule_inputs_as_of(spark, folder, AUDIT_REPORT_DATE + dt.timedelta(days=1)), period
-    )
-    now = R.low_haemoglobin_report(inputs(spark, folder), period)
-    return S.restatement(as_of, now)
+    return S.low_haemoglobin_restatement(inputs(spark, folder), audit_period())
 
 
 # --- consultations ----------------------------------------------------------------------

@@ -14,7 +14,8 @@ from cohortscan.model import Period
 from cohortscan.operators import bursts as B
 from cohortscan.operators.codematch import codeset_membership
 from cohortscan.operators.first_occurrence import first_occurrence_hits
-from cohortscan.operators.practice import attach_registrations, practice_counts
+from cohortscan.operators.practice import attach_details, attach_registrations, practice_counts
+from cohortscan.operators.threshold import threshold_rows
 from cohortscan.plans import rules as R
 
 SUITE_COLUMNS = [
@@ -144,21 +145,26 @@ def rates_per_thousand(report: DataFrame) -> DataFrame:
     )
 
 
-def restatement(as_of: DataFrame, now: DataFrame) -> DataFrame:
-    """Counts per gpcode as known on the report date versus with all rows; missing counts are 0."""
-    a = as_of.groupBy("gpcode").agg(F.sum("events").alias("events_as_of"), F.sum("patients").alias("patients_as_of"))
-    n = now.groupBy("gpcode").agg(F.sum("events").alias("events_now"), F.sum("patients").alias("patients_now"))
-    j = a.join(n, "gpcode", "full")
-    cols = ["events_as_of", "events_now", "patients_as_of", "patients_now"]
-    filled = j.select("gpcode", *[F.coalesce(F.col(c), F.lit(0)).cast("bigint").alias(c) for c in cols])
-    changed = (F.col("events_as_of") != F.col("events_now")) | (F.col("patients_as_of") != F.col("patients_now"))
-    return filled.withColumn("changed", changed)
-
+def low_haemoglobin_restatement(inputs: R.Inputs, period: Period) -> DataFrame:
+    """Low haemoglobin counts per gpcode as known on the report date versus with all rows.
 
-def loaded_before(records: DataFrame, day: dt.date) -> DataFrame:
-    """Records as known at the start of ``day``: rows loaded before its midnight."""
-    midnight = F.lit(f"{day.isoformat()} 00:00:00").cast("timestamp_ntz")
-    return records.where(F.col("loaded_at") < midnight)
+    One pass over the records: a patient's hits are counted twice, all of them and those loaded
+    before the day after the report date began.
+    """
+    flags = R.low_haemoglobin_flags(inputs)
+    bound = inputs.size(R.HAEMOGLOBIN_LEVEL, R.HAEMOGLOBIN_VERY_LOW)
+    hits = threshold_rows(inputs.records.where(in_period("entry_date", period)), flags, known_rows=bound)
+    midnight = F.lit(f"{period.report_date + dt.timedelta(days=1)} 00:00:00").cast("timestamp_ntz")
+    per_patient = hits.groupBy("patid").agg(
+        F.count_if(F.col("loaded_at") < midnight).alias("as_of"), F.count(F.lit(1)).alias("now")
+    )
+    measures = {"as_of": ("events_as_of", "patients_as_of"), "now": ("events_now", "patients_now")}
+    counts = practice_counts(per_patient, inputs.patients, measures)
+    report = attach_details(counts, inputs.practice_details, inputs.practice_list_sizes)
+    columns = ["events_as_of", "events_now", "patients_as_of", "patients_now"]
+    out = report.groupBy("gpcode").agg(*[F.sum(c).alias(c) for c in columns])
+    changed = (F.col("events_as_of") != F.col("events_now")) | (F.col("patients_as_of") != F.col("patients_now"))
+    return out.withColumn("changed", changed)
 
 
 def first_occurrence_all_sets(inputs: R.Inputs, period: Period) -> DataFrame:

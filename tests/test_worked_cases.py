@@ -4,9 +4,10 @@ from __future__ import annotations
 
 import datetime as dt
 
-from cohortscan.model import RECORDS_SCHEMA
+from cohortscan.model import RECORDS_SCHEMA, Period
 from cohortscan.operators import codematch as M
 from cohortscan.operators import profiles as P
+from cohortscan.plans import rules as R
 from cohortscan.plans import suite as S
 
 DAY, LOADED = dt.date(2020, 3, 1), dt.datetime(2020, 3, 2)
@@ -49,8 +50,17 @@ def test_system_totals_tell_a_missing_system_from_the_total(spark):
     }
 
 
-def test_restatement_fills_practices_known_on_one_date_only(spark):
-    schema = "gpcode string, events long, patients long"
-    before, now = spark.createDataFrame([("p", 2, 1), ("q", 1, 1)], schema), spark.createDataFrame([("p", 2, 1), ("r", 4, 3)], schema)
-    found = S.restatement(before, now).collect()
-    assert {tuple(r) for r in found} == {("p", 2, 2, 1, 1, False), ("q", 1, 0, 1, 0, True), ("r", 0, 4, 0, 3, True)}
+def test_restatement_counts_late_rows_apart(spark):
+    """Patient 1 has a hit in time and a late one, patient 2 only a late one; practice r has no details."""
+    end = dt.date(2020, 5, 1)
+    in_time, late = dt.datetime(2020, 5, 1, 23, 59), dt.datetime(2020, 5, 2)
+    sets = codes(spark, (R.HAEMOGLOBIN_LEVEL, "M"), (R.HAEMOGLOBIN_VERY_LOW, "F"))
+    inputs = R.Inputs(
+        records=records(spark, (1, "F", in_time), (1, "F", late), (2, "F", late), (3, "F", in_time), (1, "M", in_time)),
+        patients=spark.createDataFrame([(1, "p"), (2, "q"), (3, "r")], "patid long, gpcode string"),
+        practice_details=spark.createDataFrame([("p", "P", "E"), ("Q ", "Q", "E")], "practice_id string, practice_name string, ehr string"),
+        practice_list_sizes=spark.createDataFrame([("p", 9)], "practice_id string, practice_list_size long"),
+        codesets=sets,
+    )
+    found = S.low_haemoglobin_restatement(inputs, Period.ending(end)).collect()
+    assert {tuple(r) for r in found} == {("p", 1, 2, 1, 1, True), ("q", 0, 1, 0, 1, True)}
