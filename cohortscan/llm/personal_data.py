@@ -10,7 +10,6 @@ labels of a batch of documents at once, as array operations over their edges.
 
 from __future__ import annotations
 
-import hashlib
 import re
 from typing import NamedTuple
 
