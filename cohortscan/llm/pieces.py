@@ -9,7 +9,6 @@ and the document's n best segmentations follow from its words' smallest losses.
 
 from __future__ import annotations
 
-import hashlib
 import heapq
 import math
 import os
@@ -27,8 +26,8 @@ from pyspark.sql import functions as F
 
 #: Segmentations kept for each document.
 BEST = 3
-#: Words that a worker remembers, about.
-REMEMBERED = 500_000
+#: Words that a task remembers, about.
+REMEMBERED = 200_000
 #: Documents for which a task builds results at once.
 ROWS = 256
 
@@ -36,12 +35,11 @@ NBEST = "array<struct<score:double,ids:array<int>>>"
 
 
 class Vocabulary(NamedTuple):
-    """``name`` identifies the model. Pieces have a plain blank as word mark.
+    """Pieces have a plain blank as word mark.
 
     ``scores`` holds every piece's log probability, and 0 for what is only the beginning of pieces.
     """
 
-    name: str
     scores: dict[str, float]
     ids: dict[str, int]
     byte_ids: tuple[int, ...]
@@ -75,8 +73,7 @@ def read_vocabulary(path: str | None = None) -> Vocabulary:
     joined = {c for piece in ids if len(piece) > 1 for c in piece}
     alone = "".join(re.escape(c) for c in "\n\r\t" if c not in joined)
     words = re.compile(f" +[^ {alone}]*|[^ {alone}]+" + (f"|[{alone}]" if alone else ""))
-    name = hashlib.sha256(model.serialized_model_proto()).hexdigest()
-    return Vocabulary(name, scores, ids, byte_ids, min(scores.values()), max(map(len, ids)), words)
+    return Vocabulary(scores, ids, byte_ids, min(scores.values()), max(map(len, ids)), words)
 
 
 def piece_ids(piece: str, vocabulary: Vocabulary) -> tuple[int, ...]:
@@ -176,10 +173,6 @@ class Remembered(dict):
             self.clear()
 
 
-#: By model and number of segmentations: what this worker remembers from one task to the next.
-_remembered: dict[tuple[str, int], Remembered] = {}
-
-
 def best_of_text(text: str, known: Remembered) -> list[tuple[float, np.ndarray]]:
     """The n best (score, ids) of a text. Only the n - 1 words that lose least by their second choice can differ."""
     if not text:
@@ -230,7 +223,7 @@ def encode(docs: DataFrame, vocabulary: Vocabulary, n: int = BEST) -> DataFrame:
     names = [f.name for f in fields]
 
     def batches(parts):
-        known = _remembered.setdefault((shared.value.name, n), Remembered(shared.value, n))
+        known = Remembered(shared.value, n)
         table = piece_bytes(shared.value)
         for whole in parts:
             for first in range(0, whole.num_rows, ROWS):
