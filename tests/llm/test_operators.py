@@ -8,11 +8,13 @@ import random
 import re
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from cohortscan.llm import class_model, decontamination, language_id, licenses, near_copies, personal_data, quality, top_products, toxicity
+from cohortscan.llm.words import text_blocks, words_of
 
 DOCS = "doc_id long, text string"
 WORDS = [a + b for a in "ba ce di fo gu ha je ki lo mu".split() for b in "ra ne si to lu".split()]
@@ -190,7 +192,7 @@ def test_language_model_base_scores_and_gain(spark):
     training = docs.where("doc_id < 60")
     counts = class_model.count_words(training)
     model = class_model.fit_classes(training, counts)
-    found = class_model.score_texts(docs, model, counts).collect()
+    found = class_model.score_texts(docs, model).collect()
     count: dict[str | None, int] = {None: 60}
     for i, text in rows[:60]:
         for w in words(text):
@@ -207,7 +209,37 @@ def test_language_model_base_scores_and_gain(spark):
     assert sum(r.score for r in later) > sum(r.base_score for r in later) + 100
     none = docs.limit(0)
     empty = class_model.count_words(none)
-    assert class_model.score_texts(docs, class_model.fit_classes(none, empty), empty).count() == len(rows)
+    assert class_model.score_texts(docs, class_model.fit_classes(none, empty)).count() == len(rows)
+
+
+def test_language_model_gives_every_word_a_class(spark, monkeypatch):
+    """Two made-up languages that never mix, most of whose words are not exchanged."""
+    monkeypatch.setattr(class_model, "CLUSTERED", 40)
+    rows = [(i, " ".join(w if i % 2 else w[::-1] for w in prose(i, 60))) for i in range(120)]
+    docs = spark.createDataFrame([*rows, (120, "never seen before"), (121, "")], DOCS)
+    training = docs.where("doc_id < 100")
+    model = class_model.fit_classes(training, class_model.count_words(training))
+    hashed = {}
+    for w in {w for _, text in rows for w in words(text)} | {"never", "seen", "before"}:
+        (block,) = text_blocks(pa.array([w]))
+        hashed[w] = int(words_of(block).hash.view(np.int64)[0])
+    known = dict(zip(model.word.view(np.int64).tolist(), zip(model.group.tolist(), model.count.tolist(), strict=True), strict=True))
+    known |= {r.word: (r.group, r.n) for r in model.others.collect()}
+    assert len(known) == model.kinds - 1 == 100 and min(g for g, _ in known.values()) > 1
+    found = {r.doc_id: r for r in class_model.score_texts(docs, model).collect()}
+    for i, text in [*rows, (120, "never seen before"), (121, "")]:
+        before, score = 0, 0.0
+        for w in [*words(text), None]:
+            group, n = (0, 100) if w is None else known.get(hashed[w], (1, 0))
+            usual = (n + 1) / (model.total + model.kinds + 1)
+            score += math.log10(class_model.MIX * model.link[before, group] * max(n, 1) + (1 - class_model.MIX) * usual)
+            before = group
+        assert found[i].score == pytest.approx(score)
+    later = [found[i] for i in range(100, 120)]
+    assert sum(r.score for r in later) > sum(r.base_score for r in later) + 200
+    sizes = np.bincount([g for g, _ in known.values()], [n for _, n in known.values()], class_model.CLASSES + 2)
+    sizes[0], sizes[1] = 100, 1
+    assert (model.link * sizes).sum(1) == pytest.approx(1)
 
 
 def test_language_identification_of_held_out_texts(spark):
