@@ -4,7 +4,8 @@ Patterns find well-formed emails, IP addresses, card and phone numbers. The rand
 looks at everything in the document that resembles one (a phone number without its country code,
 ``jane (at) example.org``) and labels all of it together. Three kinds of potentials meet there:
 how often things of that shape are personal data in the corpus, which label follows which, and
-agreement between distant tokens that repeat each other. Loopy belief propagation settles the
+agreement between distant tokens that repeat each other, each linked to a finding of the patterns
+if there is one. Loopy belief propagation settles the
 labels of a batch of documents at once, as array operations over their edges.
 """
 
@@ -148,12 +149,14 @@ def settle(tokens: pd.DataFrame, field: Field) -> np.ndarray:
     kind = tokens["kind"].to_numpy()
     own = field.shape[tokens["shape"].to_numpy()].copy()
     fixed = np.flatnonzero(kind != _OTHER)
-    own[fixed] = -50.0
+    # Low enough that no number of repetitions can overrule a finding.
+    own[fixed] = -1e9
     own[fixed, kind[fixed]] = 0.0
     at = np.arange(len(tokens))
     chain = at[1:][(tokens["row"].to_numpy()[1:] == tokens["row"].to_numpy()[:-1])]
-    before = tokens.assign(at=at).groupby(["row", "key"])["at"].shift().to_numpy(float)
-    again = np.flatnonzero(~np.isnan(before))
+    alike = tokens.assign(at=at, found=np.where(kind != _OTHER, at, np.nan)).groupby(["row", "key"])
+    before = alike["found"].transform("min").fillna(alike["at"].shift()).to_numpy(float)
+    again = np.flatnonzero((kind == _OTHER) & ~np.isnan(before))
     a = np.concatenate([chain - 1, before[again].astype(int)])
     b = np.concatenate([chain, again])
     agree = AGREEMENT * np.eye(_OTHER + 1)

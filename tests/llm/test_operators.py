@@ -135,6 +135,18 @@ def test_personal_data_spreads_to_repetitions(spark):
     assert clean[0].text == "é write <email> or <email>, not 4111 1111 1111 1112" and clean[1].text is None
 
 
+def test_personal_data_spreads_to_every_repetition(spark):
+    """Made-up phone numbers, in a corpus where bare numbers of ten digits are rarely personal."""
+    others = [(i, f"order {2000000000 + 7919 * i} and {3000000000 + 6007 * i}") for i in range(100, 400)]
+    full, bare = "+1 (017) 555-7713", "0175557713"
+    texts = {n: " or ".join([full] + [bare] * n) for n in (1, 2, 3, 40)} | {50: f"{bare} or {bare} or {full} or {bare}"}
+    docs = spark.createDataFrame([*others, *texts.items()], DOCS)
+    field = personal_data.fit_field(spark.createDataFrame(others, DOCS))
+    found = {r.doc_id: [s.kind for s in r.spans] for r in personal_data.find_personal_data(docs, field).collect()}
+    assert {n: found[n] for n in texts} == {n: ["phone"] * (n + 1 if n < 50 else 4) for n in texts}
+    assert not any(found[i] for i, _ in others)
+
+
 def test_licenses_ignore_case_punctuation_spelling_and_copyright_lines(spark):
     known = licenses.known_licenses(spark)
     mit = next(r.text for r in known.collect() if r.license_id == "MIT" and len(r.text) > 99)
