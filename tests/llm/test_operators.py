@@ -13,6 +13,7 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
+import corpus_pipeline
 from cohortscan.llm import class_model, decontamination, language_id, licenses, near_copies, personal_data, quality, top_products, toxicity
 from cohortscan.llm.words import text_blocks, words_of
 
@@ -89,6 +90,12 @@ def test_near_copies_of_odd_rows(spark):
     assert near_copies.near_copies(spark.createDataFrame([], DOCS)).count() == 0
 
 
+def test_corpus_keeps_one_row_of_repeated_documents(spark):
+    rows = [(1, "a b c"), (1, "a b c"), (2, "a b c"), (3, "other words"), (None, "no id"), (None, "no id")]
+    kept = corpus_pipeline.one_of_each(spark, spark.createDataFrame(rows, DOCS), "").collect()
+    assert sorted(map(tuple, kept), key=str) == sorted([rows[0], *rows[3:]], key=str)
+
+
 PATTERNS = {
     "email": r"[A-Za-z0-9._%+-]+@[A-Za-z0-9-]+(\.[A-Za-z0-9-]+)+",
     "ip": r"[0-9]+(\.[0-9]+)(\.[0-9]+)(\.[0-9]+)",
