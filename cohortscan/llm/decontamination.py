@@ -7,6 +7,9 @@ the indexes bring up is verified by the exact similarity of the weighted shingle
 
 A window can only resemble an item if it shares a shingle with it, so windows are laid only
 around shingles that some item has. This loses nothing and spares nearly all documents.
+
+A text too short for a shingle counts as one of its own length, so a short item is found where it
+is the whole document, not wherever its few words occur.
 """
 
 from __future__ import annotations
@@ -54,21 +57,21 @@ def fingerprint(votes: np.ndarray) -> np.ndarray:
     return np.packbits(votes > 0, axis=1)
 
 
-def full_shingles(texts: pa.Array):
-    """(index, shingles in text order) of every text with at least :data:`SHINGLE` words."""
+def text_shingles(texts: pa.Array):
+    """By block: index of the first text, words of each text, where its shingles begin, and all shingles in text order."""
     for block in text_blocks(texts):
         words = words_of(block)
         count = np.bincount(words.text, minlength=len(block.offsets) - 1)
         text, shingle = shingles_of(words, SHINGLE)
         ends = np.searchsorted(text, np.arange(len(count) + 1))
-        yield block.first, count >= SHINGLE, ends, shingle
+        yield block.first, count, ends, shingle
 
 
 def read_items(ids: list, texts: list) -> Items:
-    """Items with a text of at least :data:`SHINGLE` words; shorter ones would match anywhere and are left out."""
+    """Items with a text of at least one word."""
     names, own = [], []
-    for first, long, ends, shingle in full_shingles(pa.array(texts, pa.string())):
-        for i in np.flatnonzero(long):
+    for first, count, ends, shingle in text_shingles(pa.array(texts, pa.string())):
+        for i in np.flatnonzero(count):
             names.append(ids[first + i])
             own.append(shingle[ends[i] : ends[i + 1]])
     size = np.array([len(s) for s in own], np.int64)
@@ -117,8 +120,8 @@ def items_in(shingles: np.ndarray, hits: np.ndarray, items: Items) -> list[tuple
 def find_benchmark_items(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     """Every benchmark item (item_id, text) found in a document: doc_id, item_id, first_word, end_word, similarity.
 
-    One row per document and item, for the best window, words counted from 0. Case does not matter. Null and short
-    texts hold no item. Documents without a row are clean. Repeated rows give repeated results.
+    One row per document and item, for the best window, words counted from 0. Case does not matter. Null and empty
+    texts hold no item, and one of less than :data:`SHINGLE` words only an item equal to it. Documents without a row are clean. Repeated rows give repeated results.
     """
     item_type = benchmark.schema["item_id"].dataType.simpleString()
     plain = F.lower(F.col("text").cast("string")).alias("text")
@@ -137,13 +140,14 @@ def find_benchmark_items(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
             seen[items.shingle >> np.uint64(48)] = True
             for part in parts:
                 rows = []
-                for first, long, ends, shingle in full_shingles(part.column("text")):
+                for first, count, ends, shingle in text_shingles(part.column("text")):
                     maybe = np.flatnonzero(seen[shingle >> np.uint64(48)])
                     hit = maybe[np.isin(shingle[maybe], items.shingle)]
                     text = np.searchsorted(ends, hit, "right") - 1
-                    for i in np.unique(text[long[text]]):
+                    for i in np.unique(text):
                         own = shingle[ends[i] : ends[i + 1]]
-                        rows += [(first + i, *x) for x in items_in(own, hit[text == i] - ends[i], items)]
+                        near = items_in(own, hit[text == i] - ends[i], items)
+                        rows += [(first + i, item, start, min(end, count[i]), alike) for item, start, end, alike in near]
                 at, item, start, end, similarity = zip(*rows, strict=True) if rows else ((),) * 5
                 yield pa.RecordBatch.from_arrays([
                     part.column("doc_id").take(pa.array(at, pa.int64())),

@@ -184,6 +184,13 @@ def test_benchmark_items_are_found_and_clean_texts_left_alone(spark):
     assert decontamination.find_benchmark_items(odd_documents(spark), spark.createDataFrame(items, "item_id long, text string")).count() == 0
 
 
+def test_short_benchmark_items_are_found_as_whole_texts(spark):
+    docs = [(1, "Too  short"), (2, "this is too short a text"), (3, "too"), (4, "too short now"), (5, "one two three four")]
+    items = spark.createDataFrame([(8, "too short"), (9, "one two three four"), (10, "")], "item_id long, text string")
+    found = decontamination.find_benchmark_items(spark.createDataFrame(docs, DOCS), items).collect()
+    assert sorted(map(tuple, found)) == [(1, 8, 0, 2, 1.0), (5, 9, 0, 4, 1.0)]
+
+
 def test_top_products_equal_brute_force(spark):
     dice = np.random.default_rng(3)
     rows = [(i, dice.integers(-9, 9, 6).tolist()) for i in range(500)] + [(500, [1, 2]), (501, [0] * 6), (3, [1] * 6)]
