@@ -11,6 +11,7 @@ from __future__ import annotations
 
 import hashlib
 import os
+from collections.abc import Iterator
 from typing import NamedTuple
 
 import numpy as np
@@ -23,6 +24,9 @@ from cohortscan.llm.byte_pairs import BytePairs, read_byte_pairs
 from cohortscan.llm.words import text_blocks
 from cohortscan.storage import new_output_dir
 
+#: Tokens for which a task counts and writes out groups at once, about.
+TOKENS = 1 << 18
+
 ALIGNED = "doc_id long, a_ids array<int>, b_ids array<int>, a_sizes array<int>, b_sizes array<int>"
 _SIDES = ("a_ids", "b_ids", "a_sizes", "b_sizes")
 
@@ -124,6 +128,14 @@ def align(docs: DataFrame, tokenizers: Tokenizers) -> DataFrame:
     return docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string")).mapInArrow(batches, ALIGNED)
 
 
+def slices(parts: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The rows in batches of about :data:`TOKENS` tokens, however many the texts before had; a row is never cut."""
+    for part in parts:
+        ends = np.cumsum(part.column("a_ids").value_lengths().to_numpy())
+        cuts = [0, *(np.flatnonzero(np.diff(ends // TOKENS)) + 1).tolist(), len(ends)]
+        yield from (part.slice(first, end - first) for first, end in zip(cuts[:-1], cuts[1:], strict=True))
+
+
 def flat(part: pa.RecordBatch) -> list[np.ndarray]:
     return [part.column(c).flatten().to_numpy() for c in _SIDES]
 
@@ -138,7 +150,7 @@ def count_links(aligned: DataFrame) -> DataFrame:
     """(link, n): how often the texts link each pair of ids."""
 
     def batches(parts):
-        for part in parts:
+        for part in slices(parts):
             link, n = np.unique(links(part), return_counts=True)
             yield pa.RecordBatch.from_arrays([pa.array(link), pa.array(n)], ["link", "n"])
 
@@ -186,7 +198,7 @@ def document_alignment(spark: SparkSession, folder: str) -> DataFrame:
 
     def batches(parts):
         link, n, best, numbers = shared.value
-        for part in parts:
+        for part in slices(parts):
             at = np.searchsorted(link, links(part))
             groups = part.column("a_sizes").value_lengths().to_numpy()
             ends = np.concatenate([[0], np.cumsum(groups)])

@@ -95,7 +95,9 @@ def plain_groups(text: str | None, tokenizer, pieces) -> list[tuple[tuple[int, .
     return [(cut(sides[0], low, high), cut(sides[1], low, high)) for low, high in zip([0, *both], both)]
 
 
-def test_alignment_equals_comparing_all_ends(spark, tokenizer, tmp_path):
+@pytest.mark.parametrize("at_once", [1, 700, alignment.TOKENS])
+def test_alignment_equals_comparing_all_ends(spark, tokenizer, tmp_path, monkeypatch, at_once):
+    monkeypatch.setattr(alignment, "TOKENS", at_once)
     pieces = sentencepiece.SentencePieceProcessor(model_file=os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model"))
     dice = random.Random(7)
     texts = [t for t in TEXTS if len(t or "") < 10_000] + ["".join(dice.choices("abcdehinorst  é1", k=400)) for _ in range(20)]
