@@ -11,7 +11,7 @@ from __future__ import annotations
 
 import hashlib
 import os
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from typing import NamedTuple
 
 import numpy as np
@@ -24,11 +24,12 @@ from cohortscan.llm.byte_pairs import BytePairs, read_byte_pairs
 from cohortscan.llm.words import text_blocks
 from cohortscan.storage import new_output_dir
 
-#: Tokens for which a task counts and writes out groups at once, about.
-TOKENS = 1 << 18
+#: Links that a task counts or looks up at once, about.
+LINKS = 1 << 18
 
 ALIGNED = "doc_id long, a_ids array<int>, b_ids array<int>, a_sizes array<int>, b_sizes array<int>"
 _SIDES = ("a_ids", "b_ids", "a_sizes", "b_sizes")
+_SUMMARY = ("doc_id", "n_a", "n_b", "n_groups", "groups_sha256")
 
 
 class Tokenizers(NamedTuple):
@@ -64,7 +65,8 @@ def shared_cuts(a: np.ndarray, b: np.ndarray, bounds: np.ndarray) -> np.ndarray:
         near = b[np.searchsorted(b, a[at])]
         found = near == a[at]
         cut[at[found]] = True
-        after = np.searchsorted(a, near)
+        after = at.copy()
+        after[~found] = np.searchsorted(a, near[~found])
         on = ~found & (after < high)
         new_low = np.concatenate([low[~on], at[found] + 1])
         new_high = np.concatenate([middle[~on], high[found]])
@@ -96,6 +98,27 @@ def lists(rows: list[np.ndarray] | np.ndarray, count: np.ndarray) -> pa.ListArra
     return pa.ListArray.from_arrays(pa.array(np.concatenate([[0], np.cumsum(count)]), pa.int32()), pa.array(values, pa.int32()))
 
 
+def aligned_batches(parts: Iterable[pa.RecordBatch], tokenizers: Tokenizers) -> Iterator[pa.RecordBatch]:
+    """What :func:`align` returns, for batches of doc_id and text, in batches of about a megabyte of text."""
+    for part in parts:
+        for block in text_blocks(part.column("text")):
+            own = part.slice(block.first, len(block.offsets) - 1)
+            ids = encoded(own.column("text").to_pylist(), tokenizers)
+            sides, ends, count = [], [], []
+            for k, table in enumerate(tokenizers[2:]):
+                rows = [pair[k] for pair in ids]
+                count.append(np.array([len(x) for x in rows]))
+                sides.append(lists(rows, count[k]))
+                size = np.diff(np.frombuffer(table.buffers()[1], np.int64)[: len(table) + 1])
+                ends.append(np.cumsum(size[sides[k].values.to_numpy()]))
+            filled = np.concatenate([[0], np.cumsum(count[0][count[0] > 0])])
+            cut = np.flatnonzero(shared_cuts(ends[0], ends[1], filled)) if len(filled) > 1 else np.zeros(0, np.int64)
+            also = np.searchsorted(ends[1], ends[0][cut])
+            groups = np.diff(np.searchsorted(cut, np.concatenate([[0], np.cumsum(count[0])])))
+            sizes = [lists(np.diff(x, prepend=-1), groups) for x in (cut, also)]
+            yield pa.RecordBatch.from_arrays([own.column("doc_id"), *sides, *sizes], ["doc_id", *_SIDES])
+
+
 def align(docs: DataFrame, tokenizers: Tokenizers) -> DataFrame:
     """Both tokenizations of ``docs`` (doc_id, text) in groups that cover the same bytes.
 
@@ -104,36 +127,11 @@ def align(docs: DataFrame, tokenizers: Tokenizers) -> DataFrame:
     byte. Special tokens' names are plain text. Repeated rows are kept, other columns left out.
     """
     shared = docs.sparkSession.sparkContext.broadcast(tokenizers)
+    return texts_of(docs).mapInArrow(lambda parts: aligned_batches(parts, shared.value), ALIGNED)
 
-    def batches(parts):
-        for part in parts:
-            for block in text_blocks(part.column("text")):
-                own = part.slice(block.first, len(block.offsets) - 1)
-                ids = encoded(own.column("text").to_pylist(), shared.value)
-                sides, ends, count = [], [], []
-                for k in range(2):
-                    rows = [pair[k] for pair in ids]
-                    count.append(np.array([len(x) for x in rows]))
-                    sides.append(lists(rows, count[k]))
-                    table = shared.value[2 + k]
-                    size = np.diff(np.frombuffer(table.buffers()[1], np.int64)[: len(table) + 1])
-                    ends.append(np.cumsum(size[sides[k].values.to_numpy()]))
-                filled = np.concatenate([[0], np.cumsum(count[0][count[0] > 0])])
-                cut = np.flatnonzero(shared_cuts(ends[0], ends[1], filled)) if len(filled) > 1 else np.zeros(0, np.int64)
-                also = np.searchsorted(ends[1], ends[0][cut])
-                groups = np.diff(np.searchsorted(cut, np.concatenate([[0], np.cumsum(count[0])])))
-                sizes = [lists(np.diff(x, prepend=-1), groups) for x in (cut, also)]
-                yield pa.RecordBatch.from_arrays([own.column("doc_id"), *sides, *sizes], ["doc_id", *_SIDES])
-
-    return docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string")).mapInArrow(batches, ALIGNED)
-
-
-def slices(parts: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """The rows in batches of about :data:`TOKENS` tokens, however many the texts before had; a row is never cut."""
-    for part in parts:
-        ends = np.cumsum(part.column("a_ids").value_lengths().to_numpy())
-        cuts = [0, *(np.flatnonzero(np.diff(ends // TOKENS)) + 1).tolist(), len(ends)]
-        yield from (part.slice(first, end - first) for first, end in zip(cuts[:-1], cuts[1:], strict=True))
+
+def texts_of(docs: DataFrame) -> DataFrame:
+    return docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string"))
 
 
 def flat(part: pa.RecordBatch) -> list[np.ndarray]:
@@ -146,17 +144,6 @@ def links(part: pa.RecordBatch) -> np.ndarray:
     return (a[np.cumsum(a_sizes) - 1].astype(np.int64) << 32) + b[np.cumsum(b_sizes) - 1]
 
 
-def count_links(aligned: DataFrame) -> DataFrame:
-    """(link, n): how often the texts link each pair of ids."""
-
-    def batches(parts):
-        for part in slices(parts):
-            link, n = np.unique(links(part), return_counts=True)
-            yield pa.RecordBatch.from_arrays([pa.array(link), pa.array(n)], ["link", "n"])
-
-    return aligned.select(*_SIDES).mapInArrow(batches, "link long, n long").groupBy("link").agg(F.sum("n").alias("n"))
-
-
 def group_digests(part: pa.RecordBatch, numbers: pa.LargeStringArray) -> list[str]:
     """SHA-256 of each row's groups, written as ``a1,a2|b1;a3|b2,b3``; '' for a row without tokens.
 
@@ -175,6 +162,51 @@ def group_digests(part: pa.RecordBatch, numbers: pa.LargeStringArray) -> list[st
     return [hashlib.sha256(data[x : y - 1]).hexdigest() if x < y else "" for x, y in zip(ends[:-1].tolist(), ends[1:].tolist(), strict=True)]
 
 
+def summarize(docs: DataFrame, tokenizers: Tokenizers) -> DataFrame:
+    """Counts and digest of each text's groups, and its ``links`` as 64-bit numbers in one binary value."""
+    size = max(len(tokenizers.a_bytes), len(tokenizers.b_bytes))
+    numbers = pa.array([f"{i}{mark}" for mark in ",|;" for i in range(size)], pa.large_string())
+    shared = docs.sparkSession.sparkContext.broadcast((tokenizers, numbers))
+
+    def batches(parts):
+        tokenizers, numbers = shared.value
+        for part in aligned_batches(parts, tokenizers):
+            n_a, n_b, groups = (part.column(c).value_lengths().to_numpy() for c in _SIDES[:3])
+            ends = np.concatenate([[0], np.cumsum(groups * 8)]).astype(np.int32)
+            joined = pa.BinaryArray.from_buffers(pa.binary(), len(groups), [None, pa.py_buffer(ends), pa.py_buffer(links(part))])
+            yield pa.RecordBatch.from_arrays(
+                [part.column("doc_id"), *(pa.array(x, pa.int64()) for x in (n_a, n_b, groups)), pa.array(group_digests(part, numbers)), joined],
+                [*_SUMMARY, "links"],
+            )
+
+    return texts_of(docs).mapInArrow(
+        batches, "doc_id long, n_a long, n_b long, n_groups long, groups_sha256 string, links binary"
+    )
+
+
+def stored_links(parts: Iterable[pa.RecordBatch]) -> Iterator[tuple[pa.RecordBatch, np.ndarray, np.ndarray]]:
+    """(rows, where each row's links begin, all their links), about :data:`LINKS` at a time; a row is never cut."""
+    for part in parts:
+        column = part.column("links")
+        _, where, data = column.buffers()
+        ends = np.frombuffer(where, np.int32)[column.offset : column.offset + len(column) + 1] // 8
+        every = np.frombuffer(data, np.int64) if data else np.zeros(0, np.int64)
+        cuts = [0, *(np.flatnonzero(np.diff(ends[1:] // LINKS)) + 1).tolist(), len(column)]
+        for first, end in zip(cuts[:-1], cuts[1:], strict=True):
+            yield part.slice(first, end - first), ends[first : end + 1] - ends[first], every[ends[first] : ends[end]]
+
+
+def count_links(summary: DataFrame) -> DataFrame:
+    """(link, n): how often the texts link each pair of ids."""
+
+    def batches(parts):
+        for _, _, own in stored_links(parts):
+            link, n = np.unique(own, return_counts=True)
+            yield pa.RecordBatch.from_arrays([pa.array(link), pa.array(n)], ["link", "n"])
+
+    return summary.select("links").mapInArrow(batches, "link long, n long").groupBy("link").agg(F.sum("n").alias("n"))
+
+
 def document_alignment(spark: SparkSession, folder: str) -> DataFrame:
     """How the tokens of both tokenizers fall into groups in every document, and how usual its links are.
 
@@ -182,33 +214,28 @@ def document_alignment(spark: SparkSession, folder: str) -> DataFrame:
     hence at most twice as many different links as all tokens of both vocabularies have bytes,
     however large the corpus; that bounds the table of counts which tasks look them up in.
     """
-    tokenizers = read_tokenizers()
-    path = new_output_dir(spark, "aligned-tokens")
-    docs = spark.read.parquet(f"{folder}/documents.parquet")
-    align(docs, tokenizers).write.option("compression", "zstd").parquet(path)
-    aligned = spark.read.schema(ALIGNED).parquet(path)
+    path = new_output_dir(spark, "token-links")
+    summary = summarize(spark.read.parquet(f"{folder}/documents.parquet"), read_tokenizers())
+    summary.write.option("compression", "zstd").parquet(path)
+    summary = spark.read.schema(summary.schema).parquet(path)
 
-    seen = count_links(aligned).toPandas().sort_values("link")
+    seen = count_links(summary).toPandas().sort_values("link")
     link, n = seen["link"].to_numpy(np.int64), seen["n"].to_numpy(np.int64)
-    most = np.zeros(len(tokenizers.b_bytes), np.int64)
-    np.maximum.at(most, link & 0xFFFFFFFF, n)
-    size = max(len(tokenizers.a_bytes), len(tokenizers.b_bytes))
-    numbers = pa.array([f"{i}{mark}" for mark in ",|;" for i in range(size)], pa.large_string())
-    shared = spark.sparkContext.broadcast((link, n, n == most[link & 0xFFFFFFFF], numbers))
+    b, which = np.unique(link & 0xFFFFFFFF, return_inverse=True)
+    most = np.zeros(len(b), np.int64)
+    np.maximum.at(most, which, n)
+    shared = spark.sparkContext.broadcast((link, n, n == most[which]))
 
     def batches(parts):
-        link, n, best, numbers = shared.value
-        for part in slices(parts):
-            at = np.searchsorted(link, links(part))
-            groups = part.column("a_sizes").value_lengths().to_numpy()
-            ends = np.concatenate([[0], np.cumsum(groups)])
-            total = lambda x: pa.array(np.diff(np.concatenate([[0], np.cumsum(x, dtype=np.int64)])[ends]))
-            yield pa.RecordBatch.from_arrays([
-                part.column("doc_id"), *(part.column(c).value_lengths().cast(pa.int64()) for c in _SIDES[:2]),
-                pa.array(groups, pa.int64()), pa.array(groups, pa.int64()), total(best[at]), total(n[at]),
-                pa.array(group_digests(part, numbers)),
-            ], ["doc_id", "n_a", "n_b", "n_groups", "n_links", "n_best", "count_sum", "groups_sha256"])
-
-    return aligned.mapInArrow(
-        batches, "doc_id long, n_a long, n_b long, n_groups long, n_links long, n_best long, count_sum long, groups_sha256 string"
+        link, n, best = shared.value
+        for part, bounds, own in stored_links(parts):
+            at = np.searchsorted(link, own)
+            total = lambda x: pa.array(np.diff(np.concatenate([[0], np.cumsum(x, dtype=np.int64)])[bounds]))
+            yield pa.RecordBatch.from_arrays(
+                [*(part.column(c) for c in _SUMMARY), total(best[at]), total(n[at])], [*_SUMMARY, "n_best", "count_sum"]
+            )
+
+    counted = summary.mapInArrow(
+        batches, "doc_id long, n_a long, n_b long, n_groups long, groups_sha256 string, n_best long, count_sum long"
     )
+    return counted.select("doc_id", "n_a", "n_b", "n_groups", F.col("n_groups").alias("n_links"), "n_best", "count_sum", "groups_sha256")

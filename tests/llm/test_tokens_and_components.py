@@ -95,9 +95,9 @@ def plain_groups(text: str | None, tokenizer, pieces) -> list[tuple[tuple[int, .
     return [(cut(sides[0], low, high), cut(sides[1], low, high)) for low, high in zip([0, *both], both)]
 
 
-@pytest.mark.parametrize("at_once", [1, 700, alignment.TOKENS])
+@pytest.mark.parametrize("at_once", [1, 700, alignment.LINKS])
 def test_alignment_equals_comparing_all_ends(spark, tokenizer, tmp_path, monkeypatch, at_once):
-    monkeypatch.setattr(alignment, "TOKENS", at_once)
+    monkeypatch.setattr(alignment, "LINKS", at_once)
     pieces = sentencepiece.SentencePieceProcessor(model_file=os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model"))
     dice = random.Random(7)
     texts = [t for t in TEXTS if len(t or "") < 10_000] + ["".join(dice.choices("abcdehinorst  é1", k=400)) for _ in range(20)]
@@ -126,7 +126,7 @@ def test_alignment_of_odd_rows(spark):
     assert len(rows) == len(TEXTS) + 2
     assert all(sum(r.a_sizes) == len(r.a_ids) and sum(r.b_sizes) == len(r.b_ids) and len(r.a_sizes) == len(r.b_sizes) for r in rows)
     assert alignment.align(docs.limit(0), tokenizers).count() == 0
-    assert alignment.count_links(alignment.align(docs.limit(2), tokenizers)).count() == 0
+    assert alignment.count_links(alignment.summarize(docs.limit(1), tokenizers)).count() == 0
 
 
 @settings(max_examples=200, deadline=None)
