@@ -20,16 +20,23 @@ from cohortscan.functions.dates import in_period, period_start
 from cohortscan.model import Period, Tables
 from cohortscan.operators import approx as A
 from cohortscan.operators import bursts as B
+from cohortscan.operators import burst_codes as BC
 from cohortscan.operators import codematch as M
+from cohortscan.operators import feeds as FD
 from cohortscan.operators import first_occurrence as FO
+from cohortscan.operators import follow_up as FU
+from cohortscan.operators import missing_codes as MC
 from cohortscan.operators import practice as PR
 from cohortscan.operators import profiles as P
 from cohortscan.operators import threshold as TH
 from cohortscan.operators.codematch import match_codes
+from cohortscan.plans import archive as AR
 from cohortscan.plans import backfill as BF
 from cohortscan.plans import extracts_out as X
 from cohortscan.plans import history as H
 from cohortscan.plans import layout as L
+from cohortscan.plans import outliers as OU
+from cohortscan.plans import review as RV
 from cohortscan.plans import rules as R
 from cohortscan.plans import suite as S
 from cohortscan.sources import codesets as C
@@ -140,6 +147,13 @@ def code_case_variants(spark: SparkSession, folder: str) -> DataFrame:
     return M.code_case_variants(i.records, i.codesets)
 
 
+def codeset_missing_codes(spark: SparkSession, folder: str) -> DataFrame:
+    """Codes that each set lacks although its own search terms find their records."""
+    i = inputs(spark, folder)
+    terms = C.search_terms(Tables(spark, folder).codeset_files())
+    return MC.missing_codes(i.records, terms, i.codesets, sum(i.codeset_sizes.values()))
+
+
 # --- low haemoglobin --------------------------------------------------------------------
 
 
@@ -204,6 +218,12 @@ def practice_rates_per_thousand(spark: SparkSession, folder: str) -> DataFrame:
     return S.rates_per_thousand(low_haemoglobin_report(spark, folder))
 
 
+def low_haemoglobin_follow_up(spark: SparkSession, folder: str) -> DataFrame:
+    """Every low haemoglobin day of all history with the patient's next test and next consultation."""
+    i = inputs(spark, folder)
+    return FU.alert_follow_up(i.records, R.low_haemoglobin_flags(i), known_rows=i.size(R.HAEMOGLOBIN_LEVEL, R.HAEMOGLOBIN_VERY_LOW))
+
+
 def report_restatement(spark: SparkSession, folder: str) -> DataFrame:
     """The low haemoglobin report as known on its date versus with every row loaded since."""
     return S.low_haemoglobin_restatement(inputs(spark, folder), audit_period())
@@ -274,6 +294,11 @@ def consultation_episodes(spark: SparkSession, folder: str) -> DataFrame:
     return B.consultation_episodes(B.consultation_days(Tables(spark, folder).records(), None))
 
 
+def burst_day_codes(spark: SparkSession, folder: str) -> DataFrame:
+    """Codes on consultation days inside bursts against those on other consultation days."""
+    return BC.burst_day_codes(Tables(spark, folder).records(), audit_period())
+
+
 def burst_window_sweep(spark: SparkSession, folder: str) -> DataFrame:
     """Burst hits and patients for window lengths 3, 7, 14 and 28 days and levels 2 to 7."""
     return B.burst_window_sweep(_consultation_rows(spark, folder))
@@ -339,6 +364,12 @@ def practices_without_list_size(spark: SparkSession, folder: str) -> DataFrame:
     return PR.practices_without_list_size(t.practice_details(), t.practice_list_sizes())
 
 
+def practice_feed_gaps(spark: SparkSession, folder: str) -> DataFrame:
+    """How long each practice's records stopped arriving."""
+    t = Tables(spark, folder)
+    return FD.feed_gaps(t.records(), t.patients(), t.practice_details())
+
+
 def records_validation(spark: SparkSession, folder: str) -> DataFrame:
     """Rows and patients failing each validity rule; failing rows go to a quarantine table."""
     t = Tables(spark, folder)
@@ -410,6 +441,19 @@ def practice_report_all_rules(spark: SparkSession, folder: str) -> DataFrame:
     return S.practice_report_all_rules(inputs(spark, folder), audit_period())
 
 
+def practice_outliers(spark: SparkSession, folder: str) -> DataFrame:
+    """Per rule, practices whose share of flagged patients stands out for their list size."""
+    i = inputs(spark, folder)
+    return OU.practice_outliers(S.all_rule_hits(i, audit_period()), i.patients, i.practice_list_sizes)
+
+
+def practice_review_lists(spark: SparkSession, folder: str) -> DataFrame:
+    """Each practice's flagged patients with their records of the period, written one folder per practice."""
+    path = new_output_dir(spark, "review_lists")
+    RV.write_review_lists(RV.review_lists(inputs(spark, folder), audit_period()), path)
+    return RV.read_review_lists(spark, path)
+
+
 # Report dates of the history merge: three months, then the last one rerun.
 HISTORY_RUN_DATES = (
     dt.date(2020, 2, 1),
@@ -531,6 +575,11 @@ def extract_compare_runs(spark: SparkSession, folder: str) -> DataFrame:
     return E.extract_compare_runs(Tables(spark, folder).extract_files(), scratch)
 
 
+def archive_reconciliation(spark: SparkSession, folder: str) -> DataFrame:
+    """Archived reports beside the same reports recomputed from all records of today."""
+    return AR.reconcile_archive(Tables(spark, folder).extract_files(), inputs(spark, folder))
+
+
 # --- layout -----------------------------------------------------------------------------
 
 

@@ -127,10 +127,13 @@ def code_mismatches(patients: DataFrame, details: DataFrame, sizes: DataFrame) -
 
 
 def practices_without_list_size(details: DataFrame, sizes: DataFrame) -> DataFrame:
-    """Details rows with no exactly equal sizes id, and the size a folded match would give."""
+    """Details rows with no exactly equal sizes id, and the size a folded match would give.
+
+    If several sizes match, that of the smallest id is given.
+    """
     missing = details.join(sizes.select("practice_id"), "practice_id", "left_anti")
-    folded = sizes.select(
-        fold_key("practice_id").alias("_k"), F.col("practice_list_size").alias("folded_size")
+    folded = sizes.groupBy(fold_key("practice_id").alias("_k")).agg(
+        F.min_by("practice_list_size", "practice_id").alias("folded_size")
     )
     return missing.withColumn("_k", fold_key("practice_id")).join(folded, "_k", "left").select(
         "practice_id", "practice_name", "folded_size"

@@ -1,5 +1,5 @@
-SELECT d.practice_id, d.practice_name, s.practice_list_size AS folded_size
+SELECT d.practice_id, d.practice_name,
+       (SELECT arg_min(s.practice_list_size, s.practice_id) FROM practice_list_sizes s
+        WHERE rtrim(strip_accents(lower(s.practice_id))) = rtrim(strip_accents(lower(d.practice_id)))) AS folded_size
 FROM practice_details d
-LEFT JOIN practice_list_sizes s
-  ON rtrim(strip_accents(lower(s.practice_id))) = rtrim(strip_accents(lower(d.practice_id)))
 WHERE NOT EXISTS (SELECT 1 FROM practice_list_sizes x WHERE x.practice_id = d.practice_id)

@@ -13,6 +13,22 @@ from cohortscan.model import Period
 from cohortscan.operators.sizing import broadcast_side
 
 
+def marked_rows(
+    records: DataFrame,
+    flags: DataFrame,
+    bands: Sequence[tuple[float, float]] = HAEMOGLOBIN_BANDS,
+    known_rows: int | None = None,
+) -> DataFrame:
+    """All records with ``is_measured`` (null for codes outside ``flags``) and ``low``.
+
+    ``low`` tells whether :func:`threshold_rows` would keep the record.
+    """
+    small = broadcast_side(flags.withColumnRenamed("code", "_code"), known_rows)
+    joined = records.join(small, records["read_code"] == small["_code"], "left")
+    low = (F.col("is_measured") & in_bands("code_value", bands)) | F.col("is_flagged")
+    return joined.withColumn("low", F.coalesce(low, F.lit(False))).drop("_code", "is_flagged")
+
+
 def threshold_rows(
     records: DataFrame,
     flags: DataFrame,

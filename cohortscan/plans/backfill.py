@@ -14,7 +14,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from cohortscan.functions.dates import period_start
+from cohortscan.functions.dates import in_period, period_start
 from cohortscan.functions.predicates import HAEMOGLOBIN_BANDS
 from cohortscan.model import BURST_LEVELS, GROUP_REPORT_COLUMNS, LADDER_REPORT_COLUMNS, Period
 from cohortscan.operators import bursts as B
@@ -23,6 +23,7 @@ from cohortscan.operators.practice import (
     attach_details,
     attach_details_and_sizes,
     ladder_counts,
+    practice_counts,
     single_counts,
 )
 from cohortscan.operators.sizing import broadcast_if_bounded
@@ -60,6 +61,14 @@ def assign_report_dates(df: DataFrame, date_col: str, report_dates: DataFrame, m
     return joined.where((d > F.col("_start")) & (d <= F.col("report_date"))).drop("_month", "_start")
 
 
+def overall_period(report_dates: DataFrame) -> Period:
+    """From the start of the first report date's period to the last report date."""
+    ends = report_dates.agg(F.min(period_start("report_date")), F.max("report_date")).first()
+    if ends[0] is None:
+        raise ValueError("a back-fill needs at least one report date")
+    return Period(*ends)
+
+
 def _group_report(counts: DataFrame, inputs: R.Inputs) -> DataFrame:
     report = attach_details(
         counts.where(F.col("events") > 0), inputs.practice_details, inputs.practice_list_sizes
@@ -106,12 +115,19 @@ def low_haemoglobin_backfill(
     report_dates: DataFrame,
     bands: Sequence[tuple[float, float]] = HAEMOGLOBIN_BANDS,
 ) -> DataFrame:
-    """The low haemoglobin report for every report date; a hit counts in each period holding it."""
+    """The low haemoglobin report for every report date; a hit counts in each period holding it.
+
+    Only records within the overall range of the periods are read. Hits are counted per patient and
+    day before report dates are assigned, so overlapping periods repeat counts instead of records.
+    """
     flags = R.low_haemoglobin_flags(inputs)
     bound = inputs.size(R.HAEMOGLOBIN_LEVEL, R.HAEMOGLOBIN_VERY_LOW)
-    rows = threshold_rows(inputs.records.where(F.col("entry_date").isNotNull()), flags, bands, bound)
-    dated = assign_report_dates(rows.select("patid", "entry_date"), "entry_date", report_dates)
-    return _group_report(single_counts(dated, inputs.patients, by=("report_date",)), inputs)
+    rows = threshold_rows(inputs.records.where(in_period("entry_date", overall_period(report_dates))), flags, bands, bound)
+    days = rows.groupBy("patid", "entry_date").agg(F.count(F.lit(1)).alias("n"))
+    dated = assign_report_dates(days, "entry_date", report_dates)
+    per_patient = dated.groupBy("report_date", "patid").agg(F.sum("n").alias("hits"))
+    counts = practice_counts(per_patient, inputs.patients, {"hits": ("events", "patients")}, ("report_date",))
+    return _group_report(counts, inputs)
 
 
 def burst_trend(backfill: DataFrame, report_dates: DataFrame) -> DataFrame:

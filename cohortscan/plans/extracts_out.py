@@ -63,17 +63,23 @@ def write_extracts(lines: DataFrame, path: str) -> None:
     )
 
 
+def in_order(report: DataFrame) -> DataFrame:
+    """A sorted report in one partition, sorted there by the place each row had."""
+    placed = report.withColumn("_place", F.monotonically_increasing_id())
+    return placed.coalesce(1).sortWithinPartitions("_place").drop("_place")
+
+
 def write_report_csv(report: DataFrame, path: str) -> None:
     """Write a report as one CSV file with a header, quoting as needed, replacing an earlier one.
 
     A report has one row per practice, so it is written by a single task in report order.
     """
-    report.coalesce(1).write.mode("overwrite").option("header", True).option("escape", '"').csv(path)
+    in_order(report).write.mode("overwrite").option("header", True).option("escape", '"').csv(path)
 
 
 def store_report(report: DataFrame, path: str) -> DataFrame:
     """Write a report, which has one row per practice, as one file and read it back in its order."""
-    report.coalesce(1).write.parquet(path)
+    in_order(report).write.parquet(path)
     return report.sparkSession.read.schema(report.schema).parquet(path)
 
 

@@ -11,7 +11,7 @@ from __future__ import annotations
 import datetime as dt
 import time
 import uuid
-from collections.abc import Iterable
+from collections.abc import Iterable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -20,6 +20,8 @@ from pyspark.sql import types as T
 from cohortscan.operators.sizing import broadcast_if_bounded
 from cohortscan.plans.suite import SUITE_COLUMNS
 
+# A history of suite runs has a folder per rule and report date.
+SUITE_FOLDERS = ("rule", "report_date")
 COMMITS = "report_date date, run string, at long"
 
 SUITE_TYPES = {
@@ -29,10 +31,10 @@ SUITE_TYPES = {
 SUITE_SCHEMA = T.StructType([T.StructField(c, SUITE_TYPES.get(c, T.StringType())) for c in SUITE_COLUMNS])
 
 
-def write_rows(rows: DataFrame, path: str) -> str:
-    """Write a run's rows, one folder per report date, without committing them; returns the run's name."""
+def write_rows(rows: DataFrame, path: str, by: Sequence[str] = ("report_date",)) -> str:
+    """Write a run's rows, one folder per value of ``by``, without committing them; returns the run's name."""
     run = uuid.uuid4().hex
-    rows.repartition("report_date").write.partitionBy("report_date").parquet(f"{path}/rows/run={run}")
+    rows.repartition(*by).write.partitionBy(*by).parquet(f"{path}/rows/run={run}")
     return run
 
 
@@ -42,9 +44,9 @@ def commit(spark: SparkSession, path: str, run: str, dates: Iterable[dt.date]) -
     spark.createDataFrame(marks, COMMITS).coalesce(1).write.mode("append").parquet(f"{path}/commits")
 
 
-def merge_run(rows: DataFrame, path: str, dates: Iterable[dt.date]) -> None:
+def merge_run(rows: DataFrame, path: str, dates: Iterable[dt.date], by: Sequence[str] = ("report_date",)) -> None:
     """Replace what ``path`` holds for ``dates`` with ``rows``, which may lack some or all of them."""
-    commit(rows.sparkSession, path, write_rows(rows, path), dates)
+    commit(rows.sparkSession, path, write_rows(rows, path, by), dates)
 
 
 def read_runs(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
@@ -57,8 +59,8 @@ def read_runs(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame
 
 
 def merge_suite(run: DataFrame, path: str, dates: Iterable[dt.date]) -> None:
-    """Merge a suite run into the history of reports."""
-    merge_run(run.select(*SUITE_COLUMNS), path, dates)
+    """Merge a suite run into the history of reports, one folder per rule and report date."""
+    merge_run(run.select(*SUITE_COLUMNS), path, dates, SUITE_FOLDERS)
 
 
 def read_history(spark: SparkSession, path: str) -> DataFrame:

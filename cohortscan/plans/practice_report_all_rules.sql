@@ -8,10 +8,10 @@ SELECT gpcode,
        arg_min({'e': ehr, 'n': practice_name, 's': practice_list_size}, o).e AS ehr,
        arg_min({'e': ehr, 'n': practice_name, 's': practice_list_size}, o).n AS practice_name,
        arg_min({'e': ehr, 'n': practice_name, 's': practice_list_size}, o).s AS practice_list_size,
-       CAST(coalesce(sum(events) FILTER (WHERE r = 'b'), 0) AS BIGINT) AS burst_events,
-       CAST(coalesce(sum(patients) FILTER (WHERE r = 'b'), 0) AS BIGINT) AS burst_patients,
-       CAST(coalesce(sum(events) FILTER (WHERE r = 'a'), 0) AS BIGINT) AS allergy_events,
-       CAST(coalesce(sum(patients) FILTER (WHERE r = 'a'), 0) AS BIGINT) AS allergy_patients,
-       CAST(coalesce(sum(events) FILTER (WHERE r = 'h'), 0) AS BIGINT) AS haemoglobin_events,
-       CAST(coalesce(sum(patients) FILTER (WHERE r = 'h'), 0) AS BIGINT) AS haemoglobin_patients
+       CAST(coalesce(max(events) FILTER (WHERE r = 'b'), 0) AS BIGINT) AS burst_events,
+       CAST(coalesce(max(patients) FILTER (WHERE r = 'b'), 0) AS BIGINT) AS burst_patients,
+       CAST(coalesce(max(events) FILTER (WHERE r = 'a'), 0) AS BIGINT) AS allergy_events,
+       CAST(coalesce(max(patients) FILTER (WHERE r = 'a'), 0) AS BIGINT) AS allergy_patients,
+       CAST(coalesce(max(events) FILTER (WHERE r = 'h'), 0) AS BIGINT) AS haemoglobin_events,
+       CAST(coalesce(max(patients) FILTER (WHERE r = 'h'), 0) AS BIGINT) AS haemoglobin_patients
 FROM rows GROUP BY gpcode

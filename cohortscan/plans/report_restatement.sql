@@ -28,8 +28,8 @@ report_as_of AS (
       ON b.gpcode = e.gpcode
     JOIN practice_details d ON rtrim(strip_accents(lower(d.practice_id))) = rtrim(strip_accents(lower(e.gpcode)))
 ),
-a AS (SELECT gpcode, sum(events) AS events, sum(patients) AS patients FROM report_as_of GROUP BY gpcode),
-n AS (SELECT gpcode, sum(events) AS events, sum(patients) AS patients FROM report_now GROUP BY gpcode)
+a AS (SELECT gpcode, max(events) AS events, max(patients) AS patients FROM report_as_of GROUP BY gpcode),
+n AS (SELECT gpcode, max(events) AS events, max(patients) AS patients FROM report_now GROUP BY gpcode)
 SELECT coalesce(a.gpcode, n.gpcode) AS gpcode,
        CAST(coalesce(a.events, 0) AS BIGINT) AS events_as_of, CAST(coalesce(n.events, 0) AS BIGINT) AS events_now,
        CAST(coalesce(a.patients, 0) AS BIGINT) AS patients_as_of, CAST(coalesce(n.patients, 0) AS BIGINT) AS patients_now,

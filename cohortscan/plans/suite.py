@@ -97,7 +97,8 @@ def practice_report_all_rules(inputs: R.Inputs, period: Period) -> DataFrame:
     """One wide row per practice code listed by any report, with each rule's counts.
 
     Descriptive columns come from the first report listing the code, in the order allergy,
-    haemoglobin, burst; counts absent from a report are 0.
+    haemoglobin, burst; counts absent from a report are 0. A code that a report lists twice, as
+    two practices' details match it, counts once.
     """
     burst = R.consultation_burst_report(inputs, period).select(
         "gpcode", "ehr", "practice_name", "practice_list_size",
@@ -115,9 +116,10 @@ def practice_report_all_rules(inputs: R.Inputs, period: Period) -> DataFrame:
     rows = burst.unionByName(allergy).unionByName(low)
 
     def total(rule: str, col: str) -> F.Column:
-        return F.coalesce(F.sum(F.when(F.col("_rule") == rule, F.col(col))), F.lit(0)).cast("bigint")
+        return F.coalesce(F.max(F.when(F.col("_rule") == rule, F.col(col))), F.lit(0)).cast("bigint")
 
-    first = F.min_by(F.struct("ehr", "practice_name", "practice_list_size"), "_order")
+    described = F.struct("ehr", "practice_name", "practice_list_size")
+    first = F.min_by(described, F.struct("_order", described))
     out = rows.groupBy("gpcode").agg(
         first.alias("_d"),
         total("burst", "events").alias("burst_events"),
@@ -162,7 +164,8 @@ def low_haemoglobin_restatement(inputs: R.Inputs, period: Period) -> DataFrame:
     counts = practice_counts(per_patient, inputs.patients, measures)
     report = attach_details(counts, inputs.practice_details, inputs.practice_list_sizes)
     columns = ["events_as_of", "events_now", "patients_as_of", "patients_now"]
-    out = report.groupBy("gpcode").agg(*[F.sum(c).alias(c) for c in columns])
+    # A code that matches two practices' details has two equal rows.
+    out = report.groupBy("gpcode").agg(*[F.max(c).alias(c) for c in columns])
     changed = (F.col("events_as_of") != F.col("events_now")) | (F.col("patients_as_of") != F.col("patients_now"))
     return out.withColumn("changed", changed)
 

@@ -99,6 +99,21 @@ def codeset_table(files: DataFrame) -> DataFrame:
     )
 
 
+def search_terms(files: DataFrame) -> DataFrame:
+    """(file_name, codeset, include, exclude): the terms by which each set's codes were once searched.
+
+    They stand in the metadata documents, whose file names hold '.json' and may end in '-meta'
+    before it. A document that is no JSON, or lists no terms, has empty arrays; so do null and
+    empty terms, which find nothing.
+    """
+    found = F.from_json("content", "includeTerms array<string>, excludeTerms array<string>")
+    stem = F.regexp_replace(F.substring_index("file_name", ".", 1), "-meta$", "")
+    terms = lambda name: F.filter(F.coalesce(F.col("_found")[name], F.array().cast("array<string>")), lambda t: t != "")
+    return files.where(F.col("file_name").contains(".json")).withColumn("_found", found).select(
+        "file_name", codeset_name(stem).alias("codeset"), terms("includeTerms").alias("include"), terms("excludeTerms").alias("exclude")
+    )
+
+
 def require_codesets(table: DataFrame, names: Iterable[str]) -> None:
     """Raise if any named set has no file.
 

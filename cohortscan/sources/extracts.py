@@ -148,6 +148,26 @@ def _whole_number(s: F.Column) -> F.Column:
     return F.when(t.rlike(r"^[+-]?[0-9]+$"), t.try_cast("bigint"))
 
 
+def report_number(path: F.Column | str) -> F.Column:
+    """The digits after 'trigger-' in an extract's file name; empty if there are none."""
+    return F.regexp_extract(path, r"trigger-([0-9]+)[^/]*$", 1)
+
+
+def archived_counts(files: DataFrame) -> DataFrame:
+    """Every data row's practice code and counts: its 2nd, 5th and 6th cells.
+
+    A row whose width differs from the header is not ``well_formed`` and has null counts, as
+    have cells that are no whole numbers.
+    """
+    rows = extract_lines(files).where(_is_data_row(F.col("cells")))
+    fine = F.size("cells") == F.size("headers")
+    count = lambda i: F.when(fine, _whole_number(F.get("cells", i)))
+    return rows.select(
+        "path", F.col("line_no").alias("row_no"), "report_date", F.get("cells", 1).alias("practice_code"),
+        count(4).alias("archived_events"), count(5).alias("archived_patients"), fine.alias("well_formed"),
+    )
+
+
 def extract_compare_runs(files: DataFrame, scratch: str | None = None) -> DataFrame:
     """Each practice row's first count compared with the previous archived report of its rule.
 

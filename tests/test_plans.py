@@ -2,7 +2,12 @@
 
 from __future__ import annotations
 
+import datetime as dt
+
 from cohortscan import jobs
+from cohortscan.plans import backfill as BF
+from cohortscan.plans import rules as R
+from cohortscan.plans.review import review_lists
 
 
 def _plan(df) -> str:
@@ -10,12 +15,17 @@ def _plan(df) -> str:
 
 
 def test_reports_have_no_python_or_cartesian_joins(spark, data_dir):
-    folder = f"{data_dir}/sf0.001"
-    for name in ["consultation_burst_report", "new_allergy_report", "low_haemoglobin_report",
-                 "burst_report_monthly_backfill", "preceding_day_pairs", "top_consulters_per_practice"]:
-        plan = _plan(getattr(jobs, name)(spark, folder))
+    inputs, period = jobs.inputs(spark, f"{data_dir}/sf0.001"), jobs.audit_period()
+    dates = BF.monthly_report_dates(spark, dt.date(2020, 1, 1), dt.date(2020, 5, 1))
+    for report in [
+        R.consultation_burst_report(inputs, period), R.new_allergy_report(inputs, period), R.low_haemoglobin_report(inputs, period),
+        BF.burst_report_backfill(inputs, dates), BF.low_haemoglobin_backfill(inputs, dates), review_lists(inputs, period),
+        jobs.preceding_day_pairs(spark, f"{data_dir}/sf0.001"), jobs.top_consulters_per_practice(spark, f"{data_dir}/sf0.001"),
+    ]:
+        plan = _plan(report)
+        assert "records.parquet" in plan
         for bad in ("BatchEvalPython", "ArrowEvalPython", "CartesianProduct", "BroadcastNestedLoopJoin"):
-            assert bad not in plan, (name, bad)
+            assert bad not in plan, bad
 
 
 def test_period_filters_reach_the_scan(spark, data_dir):
@@ -25,7 +35,7 @@ def test_period_filters_reach_the_scan(spark, data_dir):
 
 
 def test_burst_report_shuffles_patient_days_once(spark, data_dir):
-    df = jobs.consultation_burst_report(spark, f"{data_dir}/sf0.001")
+    df = R.consultation_burst_report(jobs.inputs(spark, f"{data_dir}/sf0.001"), jobs.audit_period())
     plan = df._jdf.queryExecution().sparkPlan().toString()
     assert "Window" not in plan and "Expand" not in plan
     assert plan.count("ObjectHashAggregate") + plan.count("SortAggregate") >= 1

@@ -7,8 +7,10 @@ import datetime as dt
 from cohortscan.model import RECORDS_SCHEMA, Period
 from cohortscan.operators import codematch as M
 from cohortscan.operators import profiles as P
+from cohortscan.operators.practice import practices_without_list_size
 from cohortscan.plans import rules as R
 from cohortscan.plans import suite as S
+from fixtures import edge_inputs
 
 DAY, LOADED = dt.date(2020, 3, 1), dt.datetime(2020, 3, 2)
 
@@ -64,3 +66,17 @@ def test_restatement_counts_late_rows_apart(spark):
     )
     found = S.low_haemoglobin_restatement(inputs, Period.ending(end)).collect()
     assert {tuple(r) for r in found} == {("p", 1, 2, 1, 1, True), ("q", 0, 1, 0, 1, True)}
+
+
+def test_practices_that_fold_alike_count_once(spark):
+    """Two details rows and two list sizes differ from the patients' code only in case."""
+    details = [("P1", "One", "E"), ("p1", "Two", "E")]
+    inputs = edge_inputs(spark, patients=[(1, "P1"), (2, "P1")], details=details, sizes=[("p1", 7), ("P1 ", 8)])
+    report = R.low_haemoglobin_report(inputs, Period.ending("2020-05-01")).collect()
+    assert len(report) == 2
+    wide = S.practice_report_all_rules(inputs, Period.ending("2020-05-01")).collect()
+    assert [(r.gpcode, r.haemoglobin_events, r.haemoglobin_patients) for r in wide] == [("P1", report[0].events, report[0].patients)]
+    restated = S.low_haemoglobin_restatement(inputs, Period.ending("2020-05-01")).collect()
+    assert [(r.events_now, r.patients_now) for r in restated] == [(report[0].events, report[0].patients)]
+    missing = practices_without_list_size(inputs.practice_details, inputs.practice_list_sizes).collect()
+    assert [tuple(r) for r in missing] == [("P1", "One", 8)]

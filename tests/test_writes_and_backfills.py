@@ -43,10 +43,11 @@ def test_rerun_without_rows_clears_its_date_and_stopped_run_changes_nothing(spar
     H.merge_suite(rows(("a", two, 3)), path, [two])
     H.merge_suite(rows(("a", one, 4)), path, [one])
     assert held() == [("a", one, 4), ("a", two, 3)]
-    H.write_rows(rows(("a", one, 5)), path)
+    H.write_rows(rows(("a", one, 5)), path, H.SUITE_FOLDERS)
     assert held() == [("a", one, 4), ("a", two, 3)]
     H.merge_suite(rows(), path, [two])
     assert held() == [("a", one, 4)]
+    assert {p.parent.name for p in (tmp_path / "history").glob("rows/run=*/rule=*/report_date=*")} == {"rule=a", "rule=b"}
 
 
 def test_reports_write_an_extract_that_reads_back(spark, data_dir, monkeypatch, tmp_path):
