@@ -246,7 +246,7 @@ def fit_classes(docs: DataFrame, counts: DataFrame) -> ClassModel:
     placed = stored(join_classes(other_words(docs, word, group), joint), "other-words")
     others = placed.where("n > 0").select("word", "n", "group")
     link = links(joint_of_all(joint, placed, others))
-    return ClassModel(word, count, group, others, link, int(tokens) + ends, int(kinds) + 1, ends)
+    return ClassModel(word, count, group, others, link, int(tokens) + ends, int(kinds) + int(ends > 0), ends)
 
 
 def score_texts(docs: DataFrame, model: ClassModel) -> DataFrame:

@@ -103,7 +103,8 @@ def identify_language(docs: DataFrame, model: LanguageModel) -> DataFrame:
     """``docs`` with ``lang_pred`` and ``score`` from its ``text``.
 
     The score is the winner's share of the languages' soft-max. A text that is null or has no
-    letter is ``und`` with score 0, as is every text when the model knows no language.
+    letter is ``und`` with score 0, as is every text when the model knows no language. Columns of
+    these two names are replaced.
     """
     languages = np.array([*model.languages, "und"])
 
@@ -117,8 +118,9 @@ def identify_language(docs: DataFrame, model: LanguageModel) -> DataFrame:
 
     lettered = F.coalesce(F.col("text").rlike(r"\p{L}"), F.lit(False))
     nothing = F.struct(F.lit("und").alias("lang_pred"), F.lit(0.0).alias("score"))
-    out = docs.withColumn("found", F.when(lettered, predict("text")).otherwise(nothing))
-    return out.select(*docs.columns, "found.lang_pred", "found.score")
+    kept = [c for c in docs.columns if c not in ("lang_pred", "score")]
+    out = docs.select(*kept, F.when(lettered, predict("text")).otherwise(nothing).alias("_found"))
+    return out.select(*kept, "_found.lang_pred", "_found.score")
 
 
 def document_languages(spark: SparkSession, folder: str) -> DataFrame:

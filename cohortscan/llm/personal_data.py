@@ -12,6 +12,8 @@ labels of a batch of documents at once, as array operations over their edges.
 from __future__ import annotations
 
 import re
+from bisect import bisect_left
+from itertools import accumulate
 from typing import NamedTuple
 
 import numpy as np
@@ -19,6 +21,9 @@ import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
+
+from cohortscan.llm.words import rows_by_block
 
 KINDS = ("email", "ip", "card", "phone")
 #: How much likelier (in log odds) repeated tokens are to share a label than to differ.
@@ -86,15 +91,16 @@ def patterns(text: str) -> list[tuple[int, int, int]]:
 
 def lookalikes(text: str, found: list[tuple[int, int, int]]) -> list[tuple[int, int, int]]:
     """(start, kind, end) of what resembles personal data outside the patterns' findings; kind is still open."""
-    taken = np.array([(s, e) for s, _, e in found], int).reshape(-1, 2)
+    starts = [s for s, _, _ in found]
+    reach = list(accumulate((e for _, _, e in found), max))
     out = []
     for m in _AT.finditer(text):
         start, host = local_start(text, m.start(), 0), _HOST.match(text, m.end())
         if start < m.start() and host:
             out.append((start, _OTHER, host.end()))
     out += [(m.start(), _OTHER, m.end()) for m in _NUMBER.finditer(text) if m.end() - m.start() >= 7]
-    free = lambda s, e: not ((taken[:, 0] < e) & (taken[:, 1] > s)).any()
-    return [x for x in out if free(x[0], x[2])]
+    before = lambda e: bisect_left(starts, e)
+    return [x for x in out if not before(x[2]) or reach[before(x[2]) - 1] <= x[0]]
 
 
 def shape_and_key(text: str, kind: int) -> tuple[int, str]:
@@ -124,7 +130,7 @@ def fit_field(docs: DataFrame) -> Field:
     """Potentials from counts over all of ``docs``: labels by shape, and labels of neighbours."""
 
     def count(parts):
-        for part in parts:
+        for part, _ in rows_by_block(parts):
             t = tokens_of(part.column("text").to_pylist())
             follows = (t["row"] == t["row"].shift()).to_numpy(bool)
             before = t["kind"].shift(fill_value=0).to_numpy()
@@ -177,53 +183,64 @@ def settle(tokens: pd.DataFrame, field: Field) -> np.ndarray:
     return odds / odds.sum(1, keepdims=True)
 
 
+def findings(texts: list[str | None], field: Field) -> tuple[list[list[tuple]], list[list[tuple]]]:
+    """(start, kind, end) of the patterns' findings in each text, and of these with the field's additions."""
+    base, every = [[] for _ in texts], [[] for _ in texts]
+    tokens = tokens_of(texts)
+    if len(tokens):
+        odds = settle(tokens, field)
+        best = odds[:, :_OTHER].argmax(1)
+        sure = odds[np.arange(len(odds)), best] >= SURE
+        columns = (tokens[c].tolist() for c in ("row", "start", "kind", "end"))
+        for row, start, kind, end, label, added in zip(*columns, best.tolist(), sure.tolist(), strict=True):
+            if kind != _OTHER:
+                base[row].append((start, kind, end))
+            if kind != _OTHER or added:
+                every[row].append((start, kind if kind != _OTHER else label, end))
+    return [sorted(x) for x in base], [sorted(x) for x in every]
+
+
 def find_personal_data(docs: DataFrame, field: Field) -> DataFrame:
     """``docs`` with ``base_spans`` (the patterns' findings) and ``spans`` (these and the field's additions).
 
     Spans count code points from 0, the end exclusive, ordered by start and then by kind. A null
-    or empty text has none.
+    or empty text has none. Columns of these two names are replaced.
     """
+    kept = docs.drop("base_spans", "spans")
+    names = [*kept.columns, "base_spans", "spans"]
+    spans = pa.list_(pa.struct([("kind", pa.string()), ("start", pa.int32()), ("end", pa.int32())]))
+
+    def batches(parts):
+        for part, _ in rows_by_block(parts):
+            both = findings(part.column("text").to_pylist(), field)
+            named = [pa.array([[{"kind": KINDS[k], "start": s, "end": e} for s, k, e in x] for x in rows], spans) for rows in both]
+            yield pa.RecordBatch.from_arrays([*part.columns, *named], names)
+
+    return kept.mapInArrow(batches, T.StructType([*kept.schema.fields, *T.StructType.fromDDL(f"base_spans {SPANS}, spans {SPANS}").fields]))
+
+
+def redacted(text: str | None, found: list[tuple[int, int, int]]) -> str | None:
+    """The text with the kind of each (start, kind, end) in angle brackets in its place; overlapping ones become one."""
+    if not text or not found:
+        return text
+    parts, at = [], 0
+    for start, kind, end in found:
+        if start >= at:
+            parts += [text[at:start], f"<{KINDS[kind]}>"]
+        at = max(at, end)
+    return "".join([*parts, text[at:]])
+
+
+def redact(docs: DataFrame, field: Field) -> DataFrame:
+    """``docs`` with all personal data in ``text`` replaced by its kind in angle brackets."""
+
+    def batches(parts):
+        for part, _ in rows_by_block(parts):
+            texts = part.column("text").to_pylist()
+            clean = pa.array(map(redacted, texts, findings(texts, field)[1]), part.schema.field("text").type)
+            yield part.set_column(part.schema.get_field_index("text"), "text", clean)
 
-    @F.pandas_udf(f"base_spans {SPANS}, spans {SPANS}")
-    def find(texts: pd.Series) -> pd.DataFrame:
-        base, every = [[] for _ in texts], [[] for _ in texts]
-        tokens = tokens_of(texts.tolist())
-        if len(tokens):
-            odds = settle(tokens, field)
-            best = odds[:, :_OTHER].argmax(1)
-            sure = odds[np.arange(len(odds)), best] >= SURE
-            for row, start, kind, end, label, added in zip(
-                tokens["row"], tokens["start"], tokens["kind"], tokens["end"], best, sure, strict=True
-            ):
-                if kind != _OTHER:
-                    base[row].append((start, kind, end))
-                if kind != _OTHER or added:
-                    every[row].append((start, kind if kind != _OTHER else label, end))
-        named = lambda rows: [[{"kind": KINDS[k], "start": s, "end": e} for s, k, e in sorted(x)] for x in rows]
-        return pd.DataFrame({"base_spans": named(base), "spans": named(every)})
-
-    found = docs.withColumn("_found", find(F.coalesce(F.col("text"), F.lit(""))))
-    return found.select(*docs.columns, "_found.base_spans", "_found.spans")
-
-
-def redacted(text, spans):
-    """Column of ``text`` with every span replaced by its kind in angle brackets; overlapping spans become one."""
-
-    @F.pandas_udf("string")
-    def redact(texts: pd.Series, found: pd.Series) -> pd.Series:
-        out = []
-        for value, items in zip(texts, found, strict=True):
-            if value is not None and items is not None and len(items):
-                parts, at = [], 0
-                for item in items:
-                    if item["start"] >= at:
-                        parts += [value[at : item["start"]], f"<{item['kind']}>"]
-                    at = max(at, item["end"])
-                value = "".join([*parts, value[at:]])
-            out.append(value)
-        return pd.Series(out, dtype=object)
-
-    return redact(text, spans)
+    return docs.mapInArrow(batches, docs.schema)
 
 
 def joined(spans):

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from cohortscan.llm.stored import stored
 from cohortscan.llm.trees import FlatTrees, fit_trees, tree_scores
-from cohortscan.llm.words import per_text, text_blocks, words_of
+from cohortscan.llm.words import per_text, rows_by_block, text_blocks, words_of
 
 #: A document scoring at least this much counts as good.
 GOOD = 0.3
@@ -93,14 +93,14 @@ def score_quality(features: DataFrame, trees: FlatTrees) -> DataFrame:
     return features.withColumn("score", score("features"))
 
 
-def quality_of(text, trees: FlatTrees):
-    """Column with the quality score of each ``text``."""
+def good_rows(docs: DataFrame, trees: FlatTrees) -> DataFrame:
+    """The rows of ``docs`` whose ``text`` scores at least :data:`GOOD`, read and judged in one pass."""
 
-    @F.pandas_udf("double")
-    def score(texts: pd.Series) -> pd.Series:
-        return pd.Series(tree_scores(trees, statistics(pa.array(texts, pa.string()))), dtype=float)
+    def batches(parts):
+        for part, _ in rows_by_block(parts):
+            yield part.filter(pa.array(tree_scores(trees, statistics(part.column("text"))) >= GOOD))
 
-    return score(text)
+    return docs.mapInArrow(batches, docs.schema)
 
 
 def held_out(buckets: int, bucket: int):

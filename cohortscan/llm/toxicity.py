@@ -26,8 +26,6 @@ from cohortscan.llm.words import LOWER, SPACE, Block, per_text, running_hash, sp
 TOXIC = 0.3
 #: Labelled documents from which the lexicon is learned, at most.
 LEXICON_DOCUMENTS = 20_000
-#: Terms of the lexicon, at most: those with the most evidence.
-LEXICON_TERMS = 2_000
 #: Lengths in bytes of the word beginnings that can be terms, beside whole words.
 BEGINNINGS = (4, 5, 6, 7, 8)
 
@@ -60,6 +58,9 @@ def unmasked(block: Block) -> tuple[Block, np.ndarray]:
     letter = _LETTER[data]
     inner = np.zeros(len(data), bool)
     inner[1:-1] = letter[:-2] & letter[2:] & ~letter[1:-1] & ~SPACE[data[1:-1]]
+    # The neighbours of a text's first and last byte belong to other texts.
+    filled = np.diff(block.offsets) > 0
+    inner[block.offsets[:-1][filled]] = inner[block.offsets[1:][filled] - 1] = False
     swap = inner & _STANDS_IN[data]
     keep = letter | SPACE[data] | swap
     moved = np.concatenate([[0], np.cumsum(keep)])
@@ -77,6 +78,7 @@ def terms_of(data: np.ndarray, start: np.ndarray, length: np.ndarray) -> list[np
 def learn_lexicon(docs: DataFrame, labels: DataFrame) -> Lexicon:
     """Terms that toxic documents use far more often than others.
 
+    A term has to occur in 2 % of the toxic documents, which bounds how many there are.
     Learned from at most :data:`LEXICON_DOCUMENTS` rows of ``labels`` (doc_id, toxic), chosen by
     a hash of their id; repeated texts count once. Each term counts once per document.
     """
@@ -111,8 +113,6 @@ def learn_lexicon(docs: DataFrame, labels: DataFrame) -> Lexicon:
         .where(F.col("toxic") >= max(3, 0.02 * bad))
         .withColumn("weight", weight)
         .where("weight >= 2")
-        .orderBy(F.desc(F.col("toxic") * F.col("weight")), "term")
-        .limit(LEXICON_TERMS)
         .toPandas()
     )
     term = terms["term"].to_numpy(np.int64).view(np.uint64)

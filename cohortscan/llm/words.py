@@ -58,6 +58,13 @@ def text_blocks(texts: pa.Array | pa.ChunkedArray, block_bytes: int = BLOCK_BYTE
             at = end
 
 
+def rows_by_block(parts: Iterator[pa.RecordBatch]) -> Iterator[tuple[pa.RecordBatch, Block]]:
+    """The rows in batches of about a megabyte of ``text``, each with its texts as a block."""
+    for part in parts:
+        for block in text_blocks(part.column("text")):
+            yield part.slice(block.first, len(block.offsets) - 1), block
+
+
 def mixed(x: np.ndarray) -> np.ndarray:
     """Hashes with every input bit spread over every output bit."""
     x = x ^ (x >> np.uint64(30))
@@ -78,10 +85,10 @@ def powers(n: int) -> tuple[np.ndarray, np.ndarray]:
     return _powers[0], _powers[1]
 
 
-def running_hash(data: np.ndarray) -> np.ndarray:
-    """Sums from which :func:`span_hash` gets the hash of any span of lower-cased bytes."""
+def running_hash(data: np.ndarray, as_if: np.ndarray = LOWER) -> np.ndarray:
+    """Sums from which :func:`span_hash` gets the hash of any span of bytes, by default lower-cased."""
     out = np.zeros(len(data) + 1, np.uint64)
-    np.cumsum((LOWER[data].astype(np.uint64) + np.uint64(1)) * powers(len(data))[0][: len(data)], out=out[1:])
+    np.cumsum((as_if[data].astype(np.uint64) + np.uint64(1)) * powers(len(data))[0][: len(data)], out=out[1:])
     return out
 
 
@@ -105,6 +112,12 @@ def words_of(block: Block) -> Words:
 
 def shingles_of(words: Words, size: int = 5) -> tuple[np.ndarray, np.ndarray]:
     """(text, hash) of every run of ``size`` words; a shorter text gives its whole sequence as one."""
+    at, hashes = shingles_at(words, size)
+    return words.text[at], hashes
+
+
+def shingles_at(words: Words, size: int) -> tuple[np.ndarray, np.ndarray]:
+    """Where in ``words`` each shingle of :func:`shingles_of` begins, and its hash."""
     n = len(words.text)
     total = np.zeros(n, np.uint64)
     full = np.zeros(n, bool)
@@ -117,7 +130,7 @@ def shingles_of(words: Words, size: int = 5) -> tuple[np.ndarray, np.ndarray]:
     first[1:] = words.text[1:] != words.text[:-1]
     short = first & ~full
     keep = full | short
-    return words.text[keep], mixed(total[keep])
+    return np.flatnonzero(keep), mixed(total[keep])
 
 
 def per_text(words: Words, n: int) -> np.ndarray:

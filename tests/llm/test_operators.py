@@ -6,6 +6,8 @@ import hashlib
 import math
 import random
 import re
+import time
+from collections import Counter
 
 import numpy as np
 import pyarrow as pa
@@ -137,8 +139,7 @@ def test_personal_data_spreads_to_repetitions(spark):
     assert rows[2].spans == rows[3].spans == []
     odd = odd_documents(spark)
     assert personal_data.find_personal_data(odd, field).count() == 8
-    clean = personal_data.find_personal_data(docs, field)
-    clean = clean.select("doc_id", personal_data.redacted(clean.text, clean.spans).alias("text")).collect()
+    clean = personal_data.redact(docs, field).collect()
     assert clean[0].text == "é write <email> or <email>, not 4111 1111 1111 1112" and clean[1].text is None
 
 
@@ -167,6 +168,33 @@ def test_licenses_ignore_case_punctuation_spelling_and_copyright_lines(spark):
     assert licenses.match_licenses(odd_documents(spark), known).count() == 8
 
 
+def test_benchmark_items_equal_comparing_every_window(spark):
+    """Items of several lengths, edited more and more, at the beginning, middle and end of texts."""
+    items = {k: prose(60 + k, 8 + 9 * k) for k in range(5)}
+    docs = {}
+    for seed in range(60):
+        dice = random.Random(seed)
+        middle = list(items[seed % 5])
+        for _ in range(dice.randrange(4)):
+            middle[dice.randrange(len(middle))] = dice.choice(WORDS)
+        docs[seed] = prose(seed + 200, dice.choice([0, 30])) + middle[dice.randrange(3) :] + prose(seed + 300, dice.choice([0, 30]))
+    runs = lambda w: [tuple(w[i : i + 5]) for i in range(len(w) - 4)]
+    expected = set()
+    for d, text in docs.items():
+        for k, item in items.items():
+            own, all_runs = Counter(runs(item)), runs(text)
+            size = sum(own.values())
+            for i in range(max(1, len(all_runs) - size + 1)):
+                window = Counter(all_runs[i : i + size])
+                if (window & own).total() >= 0.75 * (window | own).total():
+                    expected.add((d, k))
+    found = decontamination.find_benchmark_items(
+        spark.createDataFrame([(d, " ".join(w)) for d, w in docs.items()], DOCS),
+        spark.createDataFrame([(k, " ".join(w)) for k, w in items.items()], "item_id long, text string"),
+    ).collect()
+    assert {(r.doc_id, r.item_id) for r in found} == expected and 10 < len(expected) < 60
+
+
 def test_benchmark_items_are_found_and_clean_texts_left_alone(spark):
     item, edited = prose(20, 40), prose(20, 40)
     edited[3] = "other"
@@ -184,11 +212,11 @@ def test_benchmark_items_are_found_and_clean_texts_left_alone(spark):
     assert decontamination.find_benchmark_items(odd_documents(spark), spark.createDataFrame(items, "item_id long, text string")).count() == 0
 
 
-def test_short_benchmark_items_are_found_as_whole_texts(spark):
-    docs = [(1, "Too  short"), (2, "this is too short a text"), (3, "too"), (4, "too short now"), (5, "one two three four")]
+def test_short_benchmark_items_are_found_by_their_exact_words(spark):
+    docs = [(1, "Too  short"), (2, "this is too short a text, too short"), (3, "too"), (4, "too\nshort now"), (5, "one two three four"), (6, "tooshort"), (7, "short too")]
     items = spark.createDataFrame([(8, "too short"), (9, "one two three four"), (10, "")], "item_id long, text string")
     found = decontamination.find_benchmark_items(spark.createDataFrame(docs, DOCS), items).collect()
-    assert sorted(map(tuple, found)) == [(1, 8, 0, 2, 1.0), (5, 9, 0, 4, 1.0)]
+    assert sorted(map(tuple, found)) == [(1, 8, 0, 2, 1.0), (2, 8, 2, 4, 1.0), (4, 8, 0, 2, 1.0), (5, 9, 0, 4, 1.0)]
 
 
 def test_top_products_equal_brute_force(spark):
@@ -235,7 +263,8 @@ def test_language_model_base_scores_and_gain(spark):
     assert sum(r.score for r in later) > sum(r.base_score for r in later) + 100
     none = docs.limit(0)
     empty = class_model.count_words(none)
-    assert class_model.score_texts(docs, class_model.fit_classes(none, empty)).count() == len(rows)
+    untrained = class_model.score_texts(docs, class_model.fit_classes(none, empty)).collect()
+    assert len(untrained) == len(rows) and {(r.base_score, r.n_known) for r in untrained} == {(0.0, 0)}
 
 
 def test_language_model_gives_every_word_a_class(spark, monkeypatch):
@@ -275,7 +304,7 @@ def test_language_identification_of_held_out_texts(spark):
     found = {r.doc_id: r for r in language_id.identify_language(docs.drop("lang"), model).collect()}
     assert all(found[i].lang_pred == lang and 0 <= found[i].score <= 1 for i, _, lang in rows[80:])
     assert found[200].lang_pred == found[201].lang_pred == "und"
-    assert language_id.identify_language(odd_documents(spark).drop("score"), language_id.fit_languages(docs.limit(0))).count() == 8
+    assert language_id.identify_language(odd_documents(spark), language_id.fit_languages(docs.limit(0))).count() == 8
 
 
 def test_quality_and_toxicity_of_held_out_texts(spark):
@@ -301,3 +330,20 @@ def test_quality_and_toxicity_of_held_out_texts(spark):
     assert toxicity.score_toxicity(odd_documents(spark), nothing).count() == 8
     untrained = quality.fit_quality(features, nothing)
     assert quality.score_quality(quality.document_statistics(odd_documents(spark)), untrained).count() == 8
+
+
+def test_toxicity_features_do_not_depend_on_neighbouring_texts():
+    """Made-up texts that end in marks or begin with letters, which must not join across texts."""
+    texts = ["Stop it!", "you there.", "", "a.b c", "$", "x", None, "grum.blix!", "end 5"]
+    lexicon = toxicity.Lexicon(np.zeros(0, np.uint64), np.zeros(0))
+    together = toxicity.toxicity_features(pa.array(texts, pa.string()), lexicon)
+    apart = np.concatenate([toxicity.toxicity_features(pa.array([t], pa.string()), lexicon) for t in texts])
+    assert np.array_equal(together, apart)
+
+
+def test_many_findings_in_one_text_take_time_in_proportion():
+    text = "call +1 (017) 555-7713 or 0175557713, " * 40_000
+    found = personal_data.patterns(text)
+    start = time.process_time()
+    assert len(personal_data.lookalikes(text, found)) == 40_000
+    assert time.process_time() - start < 5

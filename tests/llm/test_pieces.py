@@ -2,12 +2,15 @@
 
 from __future__ import annotations
 
+import numpy as np
+import pyarrow as pa
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
-from cohortscan.llm.pieces import Remembered, best_of_text, decode, encode, read_vocabulary
+from cohortscan.llm.pieces import LONG, Remembered, best_of_block, decode, encode, forward, read_vocabulary, solve_words
+from cohortscan.llm.words import text_blocks
 
 VOCABULARY = read_vocabulary()
 
@@ -32,7 +35,9 @@ def all_segmentations(text: str):
 @given(st.text(alphabet="the in\n▁é☃", min_size=1, max_size=9))
 def test_best_segmentations_equal_the_best_of_all(text):
     every = {ids: score for score, ids in all_segmentations(" " + text)}
-    found = best_of_text(text, Remembered(VOCABULARY, 4))
+    (block,) = text_blocks(pa.array([text]))
+    ((found,), (same,)) = best_of_block(block, Remembered(VOCABULARY, 4))
+    assert same
     assert [score for score, _ in found] == pytest.approx(sorted(every.values(), reverse=True)[:4])
     assert len({tuple(ids.tolist()) for _, ids in found}) == len(found)
     assert all(every[tuple(ids.tolist())] == pytest.approx(score) for score, ids in found)
@@ -48,3 +53,26 @@ def test_every_segmentation_decodes_to_its_text(spark):
     assert each.where(decode(F.col("one"), VOCABULARY, spark) != F.col("text")).count() == 0
     assert found.where("nbest is null").count() == 1
     assert encode(docs.limit(0), VOCABULARY).count() == 0
+
+
+def test_words_solved_together_equal_words_solved_alone():
+    words = [" the", " naïveté", "\n", " ☃☃☃x", "     ", "x" * (LONG + 9), " internationalisation", " 日本語テキスト", "a", " <s>", "\x00", " é" * LONG]
+    data = np.frombuffer("".join(words).encode(), np.uint8)
+    found = solve_words(data, np.cumsum([0, *(len(w.encode()) for w in words)]), VOCABULARY)
+    for k, word in enumerate(words):
+        best, second, ids = forward(word, VOCABULARY)
+        assert found.score[k] == pytest.approx(best[-1]) and found.loss[k] == pytest.approx(best[-1] - second)
+        own = found.ids[found.bounds[k] : found.bounds[k + 1]].tolist()
+        assert own == list(ids)
+
+
+def test_remembered_words_give_the_same_results():
+    texts = ["the quick brown fox", "the  quick fox jumps", "", "over the lazy dog\n", "the quick brown fox"]
+    known, out = Remembered(VOCABULARY, 3), []
+    for text in texts:
+        for block in text_blocks(pa.array([text])):
+            out += best_of_block(block, known)[0]
+    (block,) = text_blocks(pa.array(texts))
+    together, same = best_of_block(block, Remembered(VOCABULARY, 3))
+    assert same.all() and len(np.unique(known.key)) == len(known.key)
+    assert [[(s, ids.tolist()) for s, ids in x] for x in out] == [[(s, ids.tolist()) for s, ids in x] for x in together]
