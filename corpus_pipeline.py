@@ -13,16 +13,16 @@ from pyspark.sql import functions as F
 
 from cohortscan.llm.decontamination import find_benchmark_items
 from cohortscan.llm.near_copies import near_copies
-from cohortscan.llm.personal_data import find_personal_data, fit_field, redacted
+from cohortscan.llm.personal_data import fit_field, redact
 from cohortscan.llm.pieces import encode, read_vocabulary
-from cohortscan.llm.quality import GOOD, document_statistics, fit_quality, quality_of
+from cohortscan.llm.quality import document_statistics, fit_quality, good_rows
 from cohortscan.llm.stored import stored
 
 
 def good_documents(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Documents that the quality classifier accepts."""
     trees = fit_quality(document_statistics(docs), spark.read.parquet(f"{folder}/labels.parquet"))
-    return docs.where(quality_of(F.col("text"), trees) >= GOOD)
+    return good_rows(docs, trees)
 
 
 def one_of_each(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
@@ -43,8 +43,7 @@ def without_benchmark(spark: SparkSession, docs: DataFrame, folder: str) -> Data
 
 def without_personal_data(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """All documents, with the kind of personal data in place of each finding."""
-    found = find_personal_data(docs, fit_field(docs)).withColumn("text", redacted(F.col("text"), F.col("spans")))
-    return found.withColumn("n_chars", F.length("text").cast("long")).select(docs.columns)
+    return redact(docs, fit_field(docs)).withColumn("n_chars", F.length("text").cast("long"))
 
 
 def piece_ids(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
