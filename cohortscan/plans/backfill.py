@@ -22,9 +22,9 @@ from cohortscan.operators.first_occurrence import first_code_dates
 from cohortscan.operators.practice import (
     attach_details,
     attach_details_and_sizes,
+    hits_per_patient,
     ladder_counts,
     practice_counts,
-    single_counts,
 )
 from cohortscan.operators.sizing import broadcast_if_bounded
 from cohortscan.operators.threshold import threshold_rows
@@ -76,8 +76,8 @@ def _group_report(counts: DataFrame, inputs: R.Inputs) -> DataFrame:
     return report.orderBy("report_date", "practice_id", "gpcode").select("report_date", *GROUP_REPORT_COLUMNS)
 
 
-def burst_report_backfill(inputs: R.Inputs, report_dates: DataFrame) -> DataFrame:
-    """The repeat consultation report for every report date; each period filters before its window.
+def burst_levels_by_date(inputs: R.Inputs, report_dates: DataFrame) -> DataFrame:
+    """(report_date, patid, h_3 ... h_7) of patients with a burst; each period filters before its window.
 
     Each patient's consultation days are gathered once, from records within the overall range of
     the periods, and cut into periods inside the row.
@@ -95,27 +95,40 @@ def burst_report_backfill(inputs: R.Inputs, report_dates: DataFrame) -> DataFram
         ),
     )
     sets = B.day_sets(B.consultation_rows(inputs.records, within)).select("patid", F.inline(cut)).where(F.size("days") >= min(BURST_LEVELS))
-    levels = B.burst_levels_of_sets(sets, BURST_LEVELS, by=("report_date", "patid"))
-    counts = ladder_counts(levels, inputs.patients, by=("report_date",))
+    return B.burst_levels_of_sets(sets, BURST_LEVELS, by=("report_date", "patid"))
+
+
+def burst_report_backfill(inputs: R.Inputs, report_dates: DataFrame) -> DataFrame:
+    """The repeat consultation report for every report date."""
+    counts = ladder_counts(burst_levels_by_date(inputs, report_dates), inputs.patients, by=("report_date",))
     report = attach_details_and_sizes(
         counts.where(F.col("events_3") > 0), inputs.practice_details, inputs.practice_list_sizes
     )
     return report.orderBy("report_date", "gpcode").select("report_date", *LADDER_REPORT_COLUMNS)
 
 
-def first_occurrence_backfill(inputs: R.Inputs, report_dates: DataFrame, codeset: str = R.DRUG_ALLERGY) -> DataFrame:
-    """The first-occurrence report for every report date; first dates are over all history."""
+def first_occurrences_by_date(inputs: R.Inputs, report_dates: DataFrame, codeset: str = R.DRUG_ALLERGY) -> DataFrame:
+    """(report_date, patid, hits) of patients with new codes; first dates are over all history."""
     firsts = first_code_dates(inputs.records, inputs.codes(codeset), inputs.size(codeset))
-    dated = assign_report_dates(firsts, "first_date", report_dates)
-    return _group_report(single_counts(dated, inputs.patients, by=("report_date",)), inputs)
+    return hits_per_patient(assign_report_dates(firsts, "first_date", report_dates), ("report_date",))
 
 
-def low_haemoglobin_backfill(
+def first_occurrence_backfill(inputs: R.Inputs, report_dates: DataFrame, codeset: str = R.DRUG_ALLERGY) -> DataFrame:
+    """The first-occurrence report for every report date."""
+    return _report_of(first_occurrences_by_date(inputs, report_dates, codeset), inputs)
+
+
+def _report_of(per_patient: DataFrame, inputs: R.Inputs) -> DataFrame:
+    """The report of (report_date, patid, hits)."""
+    return _group_report(practice_counts(per_patient, inputs.patients, {"hits": ("events", "patients")}, ("report_date",)), inputs)
+
+
+def low_haemoglobin_by_date(
     inputs: R.Inputs,
     report_dates: DataFrame,
     bands: Sequence[tuple[float, float]] = HAEMOGLOBIN_BANDS,
 ) -> DataFrame:
-    """The low haemoglobin report for every report date; a hit counts in each period holding it.
+    """(report_date, patid, hits) of patients with low results; a hit counts in each period holding it.
 
     Only records within the overall range of the periods are read. Hits are counted per patient and
     day before report dates are assigned, so overlapping periods repeat counts instead of records.
@@ -125,9 +138,16 @@ def low_haemoglobin_backfill(
     rows = threshold_rows(inputs.records.where(in_period("entry_date", overall_period(report_dates))), flags, bands, bound)
     days = rows.groupBy("patid", "entry_date").agg(F.count(F.lit(1)).alias("n"))
     dated = assign_report_dates(days, "entry_date", report_dates)
-    per_patient = dated.groupBy("report_date", "patid").agg(F.sum("n").alias("hits"))
-    counts = practice_counts(per_patient, inputs.patients, {"hits": ("events", "patients")}, ("report_date",))
-    return _group_report(counts, inputs)
+    return dated.groupBy("report_date", "patid").agg(F.sum("n").alias("hits"))
+
+
+def low_haemoglobin_backfill(
+    inputs: R.Inputs,
+    report_dates: DataFrame,
+    bands: Sequence[tuple[float, float]] = HAEMOGLOBIN_BANDS,
+) -> DataFrame:
+    """The low haemoglobin report for every report date."""
+    return _report_of(low_haemoglobin_by_date(inputs, report_dates, bands), inputs)
 
 
 def burst_trend(backfill: DataFrame, report_dates: DataFrame) -> DataFrame:

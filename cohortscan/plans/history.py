@@ -13,6 +13,7 @@ import time
 import uuid
 from collections.abc import Iterable, Sequence
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -44,6 +45,16 @@ def commit(spark: SparkSession, path: str, run: str, dates: Iterable[dt.date]) -
     spark.createDataFrame(marks, COMMITS).coalesce(1).write.mode("append").parquet(f"{path}/commits")
 
 
+def has_runs(spark: SparkSession, path: str) -> bool:
+    """Whether any run was committed to ``path``."""
+    try:
+        return not spark.read.schema(COMMITS).parquet(f"{path}/commits").isEmpty()
+    except AnalysisException as missing:
+        if missing.getCondition() != "PATH_NOT_FOUND":
+            raise
+        return False
+
+
 def merge_run(rows: DataFrame, path: str, dates: Iterable[dt.date], by: Sequence[str] = ("report_date",)) -> None:
     """Replace what ``path`` holds for ``dates`` with ``rows``, which may lack some or all of them."""
     commit(rows.sparkSession, path, write_rows(rows, path, by), dates)
