@@ -71,15 +71,26 @@ NOTICES = {
     "Licensed under CC BY-NC 4.0.": "CC-BY-NC-4.0",
 }
 
-COPYRIGHT_LINE = (
-    r"(?m)^[^\p{L}\p{N}\n(©]*+(?:copyright[ \t]*+(?:\(c\)|©|[0-9]{4}|[<\[]|by\b)|\(c\)[ \t]*+[0-9<\[]|©|all rights reserved)[^\n]*+$"
+#: How the texts of licences go on after a copyright notice on the same line.
+GRANTS = (
+    "permission is hereby", "permission to use", "redistribution and use", "licensed under", "released under",
+    "everyone is permitted", "this program is", "this library is", "this software is", "this file is",
 )
+#: A copyright notice at the beginning of a line, up to the line's end or to a grant.
+NOTICE = (
+    r"(?m)^[^\p{L}\p{N}\n(©]*+(?:copyright[ \t]*+(?:\(c\)|©|[0-9]{4}|[<\[]|by\b)|\(c\)[ \t]*+[0-9<\[]|©|all rights reserved)"
+    rf"[^\n]*?(?=$|\b(?:{'|'.join(GRANTS)})\b)"
+)
+
+
+def plain_lines(text: Column) -> Column:
+    """Lower-case words one blank apart, line by line, without copyright notices."""
+    lines = F.regexp_replace(F.lower(F.regexp_replace(text, r"\r\n?", "\n")), NOTICE, "")
+    return F.regexp_replace(lines, r"[^\p{L}\p{N}\n]++", " ")
 
 
-def plain_words(text: Column) -> Column:
-    """Lower-case words one blank apart, without copyright lines."""
-    lines = F.regexp_replace(F.lower(F.regexp_replace(text, r"\r\n?", "\n")), COPYRIGHT_LINE, "")
-    return F.trim(F.regexp_replace(lines, r"[^\p{L}\p{N}]++", " "))
+def in_one_line(words: Column) -> Column:
+    return F.trim(F.regexp_replace(words, r"\s++", " "))
 
 
 def respelt(words: Column) -> Column:
@@ -90,14 +101,17 @@ def respelt(words: Column) -> Column:
     return F.when(words.rlike(rf"\b(?:{'|'.join(EQUIVALENT)})\b"), out).otherwise(words)
 
 
+def digest_of(words: Column) -> Column:
+    return F.when(words != "", F.sha2(words.cast("binary"), 256))
+
+
 def with_digest(texts: DataFrame) -> DataFrame:
     """``texts`` with ``digest``, the SHA-256 of the canonical ``text``: null if it has no letter or digit.
 
     Each step is a column of its own, so Spark computes it once for the several uses it has.
     """
-    steps = texts.withColumn("_plain", plain_words(F.col("text"))).withColumn("_words", respelt(F.col("_plain")))
-    found = F.when(F.col("_words") != "", F.sha2(F.col("_words").cast("binary"), 256))
-    return steps.withColumn("digest", found).drop("_plain", "_words")
+    steps = texts.withColumn("_plain", in_one_line(plain_lines(F.col("text")))).withColumn("_words", respelt(F.col("_plain")))
+    return steps.withColumn("digest", digest_of(F.col("_words"))).drop("_plain", "_words")
 
 
 def known_licenses(spark: SparkSession) -> DataFrame:
@@ -119,7 +133,27 @@ def match_licenses(docs: DataFrame, known: DataFrame) -> DataFrame:
     return found.drop("known_digest")
 
 
+def notices_in(docs: DataFrame, known: DataFrame) -> DataFrame:
+    """(doc_id, license_ids): the licences that a paragraph or a line of a document is, each a text of its own.
+
+    Documents without one have no row, nor have rows without doc_id. Only stretches as long as
+    some known text are digested, which loses none.
+    """
+    digests = with_digest(known).where("digest is not null")
+    sizes = digests.select(F.length(respelt(in_one_line(plain_lines(F.col("text"))))).alias("n")).distinct().collect()
+    steps = docs.where("doc_id is not null").select("doc_id", plain_lines(F.col("text")).alias("_plain")).withColumn("_lines", respelt(F.col("_plain")))
+    parts = F.concat(F.split("_lines", "\n"), F.split("_lines", r"\n(?: *\n)+"))
+    texts = steps.select("doc_id", F.explode(F.array_distinct(F.transform(parts, in_one_line))).alias("words"))
+    found = texts.where(F.length("words").isin([r["n"] for r in sizes])).withColumn("digest", digest_of(F.col("words")))
+    ids = digests.groupBy("digest").agg(F.min("license_id").alias("license_id"))
+    return found.join(broadcast_if_bounded(ids), "digest").groupBy("doc_id").agg(F.array_sort(F.collect_set("license_id")).alias("license_ids"))
+
+
 def document_licenses(spark: SparkSession, folder: str) -> DataFrame:
-    """The canonical digest of every document, and the licence it is, if any."""
+    """Every document's canonical digest, the licence it is, if any, and those that paragraphs or lines of it are."""
     docs = spark.read.parquet(f"{folder}/documents.parquet").select("doc_id", "text")
-    return match_licenses(docs, known_licenses(spark)).select("doc_id", "digest", "license_id")
+    known = known_licenses(spark)
+    whole = match_licenses(docs, known).select("doc_id", "digest", "license_id")
+    return whole.join(notices_in(docs, known), "doc_id", "left").select(
+        "doc_id", "digest", "license_id", F.coalesce("license_ids", F.array().cast("array<string>")).alias("license_ids")
+    )

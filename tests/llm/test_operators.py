@@ -168,6 +168,29 @@ def test_licenses_ignore_case_punctuation_spelling_and_copyright_lines(spark):
     assert licenses.match_licenses(odd_documents(spark), known).count() == 8
 
 
+def test_licenses_on_one_line_and_within_texts(spark, tmp_path):
+    """Made-up holders; a licence that follows its copyright notice on the same line, and notices inside other texts."""
+    mit = next(r.text for r in licenses.known_licenses(spark).collect() if r.license_id == "MIT" and len(r.text) > 99)
+    body = " ".join(mit[mit.index("Permission") :].split())
+    known = spark.createDataFrame([("Own", body), ("Short", "Do as you like.\n\nBut ask."), ("MIT", "Released under the MIT License.")], "license_id string, text string")
+    texts = [
+        f"Copyright (c) 2020 A. Person All rights reserved. {body}", "Copyright (c) 2020 A. Person", f"{body} more",
+        "Some text.\nreleased under the mit licence\nMore.", f"Intro\n\n{body}\n\nDo as you like. But ask!", "Do as you like.", None, "",
+    ]
+    docs = spark.createDataFrame([*enumerate(texts), (None, body)], DOCS)
+    found = {r.doc_id: r.license_id for r in licenses.match_licenses(docs, known).collect()}
+    assert found == {None: "Own", 0: "Own"} | dict.fromkeys(range(1, 8))
+    within = {r.doc_id: r.license_ids for r in licenses.notices_in(docs, known).collect()}
+    assert within == {0: ["Own"], 3: ["MIT"], 4: ["Own", "Short"]}
+    digest = lambda text: hashlib.sha256(" ".join(re.findall(r"[^\W_]+", text.lower())).encode()).hexdigest()
+    plain = {digest(r.text.replace("licence", "license")): r.license_id for r in known.collect()}
+    for i, text in enumerate(texts[3:6], 3):
+        parts = {digest(x) for x in [*text.replace("licence", "license").split("\n"), *text.replace("licence", "license").split("\n\n")]}
+        assert sorted({plain[d] for d in parts & set(plain)}) == within.get(i, [])
+    docs.write.parquet(f"{tmp_path}/documents.parquet")
+    assert licenses.document_licenses(spark, str(tmp_path)).count() == len(texts) + 1
+
+
 def test_benchmark_items_equal_comparing_every_window(spark):
     """Items of several lengths, edited more and more, at the beginning, middle and end of texts."""
     items = {k: prose(60 + k, 8 + 9 * k) for k in range(5)}
