@@ -28,8 +28,8 @@ SHINGLE = 5
 #: Bands of the sketch and coordinates in each: two sets at 75 % similarity share no band with
 #: probability (1 - 0.75 ** 5) ** 40, about 2 in 100,000; closer ones are missed far less often.
 BANDS, ROWS = 40, 5
-#: Documents on each side of a block of comparisons.
-BLOCK = 512
+#: Documents on each side of a block of comparisons, and shingles they have together, about.
+BLOCK, BLOCK_SHINGLES = 512, 1 << 20
 #: Distinct shingles compared at once.
 COLUMNS = 1 << 14
 
@@ -87,8 +87,20 @@ def fingerprints(docs: DataFrame) -> DataFrame:
     )
 
 
+def alike_in_size(left: np.ndarray, right: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """For each left size, which stretch of the ascending right sizes could still be near copies.
+
+    Of two near copies, the smaller set has at least :data:`SIMILAR` per cent of the larger one's size.
+    """
+    return np.searchsorted(right, -(-left * SIMILAR // 100)), np.searchsorted(right, left * 100 // SIMILAR, "right")
+
+
 def shared_counts(left: list[np.ndarray], right: list[np.ndarray]) -> np.ndarray:
-    """Number of common elements of every left and every right set, by bitwise comparison."""
+    """Number of common elements of every left and every right set alike in size, by bitwise comparison.
+
+    The right sets come in order of size. Sets whose sizes rule near copies out count as having nothing in common.
+    """
+    low, high = alike_in_size(np.array([len(s) for s in left]), np.array([len(s) for s in right]))
     both = np.intersect1d(np.concatenate(left), np.concatenate(right))
     out = np.zeros((len(left), len(right)), np.int64)
     for first in range(0, len(both), COLUMNS):
@@ -102,7 +114,7 @@ def shared_counts(left: list[np.ndarray], right: list[np.ndarray]) -> np.ndarray
                 bits[i, at[columns[at] == own]] = True
             sides.append(np.packbits(bits, axis=1).view(np.uint64))
         for i, own in enumerate(sides[0]):
-            out[i] += np.bitwise_count(sides[1] & own).sum(1, dtype=np.int64)
+            out[i, low[i] : high[i]] += np.bitwise_count(sides[1][low[i] : high[i]] & own).sum(1, dtype=np.int64)
     return out
 
 
@@ -110,10 +122,11 @@ def verified_links(table: pa.Table) -> pa.Table:
     """Links (a, b) between the left and the right documents of a block that lie in different components."""
     sets = [x[a:b] for _, ends, x in shingle_sets(table.column("text").combine_chunks()) for a, b in zip(ends[:-1], ends[1:], strict=True)]
     ids, part, left = (table.column(c).to_numpy() for c in ("doc_id", "part", "left"))
+    size = np.array([len(s) for s in sets])
     one, two = np.flatnonzero(left), np.flatnonzero(~left)
+    two = two[np.argsort(size[two], kind="stable")]
     a = b = np.zeros(0, np.int64)
     if len(one) and len(two):
-        size = np.array([len(s) for s in sets])
         shared = shared_counts([sets[i] for i in one], [sets[i] for i in two])
         union = size[one][:, None] + size[two] - shared
         near = (100 * shared >= SIMILAR * union) & (part[one][:, None] != part[two])
@@ -126,15 +139,14 @@ def verified_links(table: pa.Table) -> pa.Table:
 
 
 def compare(meetings: DataFrame, texts: DataFrame) -> DataFrame:
-    """Links among ``meetings`` (place, doc_id, part, left, right): each place's left documents against its right ones.
+    """Links among ``meetings`` (place, doc_id, n_shingles, part, left, right): each place's left documents against its right ones.
 
-    A place's sides are dealt over blocks of about :data:`BLOCK` documents each, so no task
-    holds more than two blocks whatever the size of the group.
+    A place's sides are dealt over blocks of about :data:`BLOCK` documents each, or fewer if these are
+    long, so no task holds more than two such blocks whatever the size of the group and its texts.
     """
-    sizes = meetings.groupBy("place").agg(
-        F.ceil(F.sum(F.col("left").cast("int")) / BLOCK).alias("lefts"),
-        F.ceil(F.sum(F.col("right").cast("int")) / BLOCK).alias("rights"),
-    )
+    total = lambda side, n: F.sum(F.when(F.col(side), n).otherwise(0))
+    blocks_of = lambda side: F.ceil(F.greatest(total(side, 1) / BLOCK, total(side, F.col("n_shingles")) / BLOCK_SHINGLES))
+    sizes = meetings.groupBy("place").agg(blocks_of("left").alias("lefts"), blocks_of("right").alias("rights"))
     sized = meetings.join(stored(sizes, "place-sizes"), "place").where("lefts > 0 and rights > 0")
     own = F.xxhash64("doc_id")
     every = lambda n: F.sequence(F.lit(0).cast("long"), F.col(n) - 1)
@@ -162,12 +174,12 @@ def near_copies(docs: DataFrame) -> DataFrame:
     firsts = stored(prints.where("n_shingles > 0").groupBy(*same).agg(F.min("doc_id").alias("first")), "equal-sets")
     members = stored(prints.join(firsts, same).where("doc_id is not null"), "members")
 
-    buckets = members.where("doc_id = first").select("doc_id", F.explode("bands").alias("band"))
+    buckets = members.where("doc_id = first").select("doc_id", "n_shingles", F.explode("bands").alias("band"))
     crowded = buckets.groupBy("band").agg(F.min("doc_id").alias("place"), F.count("*").alias("n")).where("n > 1")
     met = stored(buckets.join(stored(crowded.drop("n"), "crowded-bands"), "band"), "met")
     texts = stored(docs.join(met.select("doc_id").distinct(), "doc_id").dropDuplicates(["doc_id"]), "met-texts")
 
-    at_pivot = met.select("place", "doc_id").distinct()
+    at_pivot = met.select("place", "doc_id", "n_shingles").distinct()
     pivot = F.col("doc_id") == F.col("place")
     stars = compare(at_pivot.select("*", F.col("doc_id").alias("part"), pivot.alias("left"), (~pivot).alias("right")), texts)
     stars = stored(stars, "star-links")
@@ -175,15 +187,15 @@ def near_copies(docs: DataFrame) -> DataFrame:
     parts = components(stars)
     sizes = parts.groupBy("component").agg(F.count("*").alias("size"))
     parts = stored(parts.join(sizes, "component"), "parts")
-    placed = met.select("band", "doc_id").join(parts, F.col("doc_id") == F.col("node"), "left").select(
-        "band", "doc_id", F.coalesce("component", "doc_id").alias("part"), F.coalesce("size", F.lit(1)).alias("size")
+    placed = met.select("band", "doc_id", "n_shingles").join(parts, F.col("doc_id") == F.col("node"), "left").select(
+        "band", "doc_id", "n_shingles", F.coalesce("component", "doc_id").alias("part"), F.coalesce("size", F.lit(1)).alias("size")
     )
     placed = stored(placed, "placed")
     largest = placed.groupBy("band").agg(
         F.max(F.struct("size", "part"))["part"].alias("place"), F.min("part").alias("low"), F.max("part").alias("high")
     )
     open_bands = stored(largest.where("low != high").select("band", "place"), "open-bands")
-    apart = placed.join(open_bands, "band").select("place", "doc_id", "part").distinct()
+    apart = placed.join(open_bands, "band").select("place", "doc_id", "n_shingles", "part").distinct()
     rest = compare(apart.select("*", (F.col("part") != F.col("place")).alias("left"), F.lit(True).alias("right")), texts)
 
     copies = members.where("doc_id != first").select(F.col("doc_id").alias("a"), F.col("first").alias("b"))

@@ -72,6 +72,24 @@ def test_near_copies_equal_all_pairs(spark):
     assert all(r.n_shingles == len(shingles(texts[r.doc_id])) and r.kept == (r.doc_id == r.component_id) for r in found)
 
 
+def test_sizes_that_rule_near_copies_out():
+    sizes = np.arange(1, 60)
+    low, high = near_copies.alike_in_size(sizes, sizes)
+    for a, x, y in zip(sizes.tolist(), low.tolist(), high.tolist(), strict=True):
+        assert sizes[x:y].tolist() == [b for b in sizes.tolist() if 100 * min(a, b) >= 75 * max(a, b)]
+
+
+@pytest.mark.parametrize(("documents", "held"), [(3, 1 << 20), (512, 500)])
+def test_near_copies_in_small_blocks(spark, monkeypatch, documents, held):
+    """Texts of very different lengths from one source, dealt over many blocks."""
+    monkeypatch.setattr(near_copies, "BLOCK", documents)
+    monkeypatch.setattr(near_copies, "BLOCK_SHINGLES", held)
+    source = prose(3, 400)
+    texts = {i: " ".join(source[: 40 + 9 * i]) for i in range(40)}
+    found = near_copies.near_copies(spark.createDataFrame(list(texts.items()), DOCS)).collect()
+    assert {r.doc_id: r.component_id for r in found} == groups_by_all_pairs(texts)
+
+
 def test_near_copies_compare_members_that_only_resemble_each_other(spark):
     """Many texts around one original, some too far from it but near to another text."""
     base, texts = prose(9, 100), {}
