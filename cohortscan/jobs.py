@@ -27,6 +27,7 @@ from cohortscan.operators import first_occurrence as FO
 from cohortscan.operators import follow_up as FU
 from cohortscan.operators import missing_codes as MC
 from cohortscan.operators import practice as PR
+from cohortscan.operators import preceding_codes as PC
 from cohortscan.operators import profiles as P
 from cohortscan.operators import threshold as TH
 from cohortscan.operators.codematch import match_codes
@@ -34,6 +35,7 @@ from cohortscan.plans import archive as AR
 from cohortscan.plans import backfill as BF
 from cohortscan.plans import extracts_out as X
 from cohortscan.plans import history as H
+from cohortscan.plans import inflation as IN
 from cohortscan.plans import layout as L
 from cohortscan.plans import outliers as OU
 from cohortscan.plans import review as RV
@@ -327,6 +329,12 @@ def first_occurrence_hits(spark: SparkSession, folder: str) -> DataFrame:
     return R.new_code_hits(inputs(spark, folder), audit_period())
 
 
+def codes_before_first_allergy(spark: SparkSession, folder: str) -> DataFrame:
+    """Codes that patients first get in the 90 days before their first drug-allergy code rather than after it."""
+    i = inputs(spark, folder)
+    return PC.codes_before_event(i.records, i.codes(R.DRUG_ALLERGY), known_rows=i.size(R.DRUG_ALLERGY))
+
+
 def first_occurrence_all_sets(spark: SparkSession, folder: str) -> DataFrame:
     """First-ever codes in the period for every code set, per set and practice code."""
     return S.first_occurrence_all_sets(inputs(spark, folder), audit_period())
@@ -454,6 +462,11 @@ def practice_review_lists(spark: SparkSession, folder: str) -> DataFrame:
     return RV.read_review_lists(spark, path)
 
 
+def report_count_inflation(spark: SparkSession, folder: str) -> DataFrame:
+    """How much of each practice's events comes from repeated records, registrations, code forms or one patient."""
+    return IN.count_inflation(inputs(spark, folder), audit_period())
+
+
 # Report dates of the history merge: three months, then the last one rerun.
 HISTORY_RUN_DATES = (
     dt.date(2020, 2, 1),
