@@ -3,13 +3,19 @@
 from __future__ import annotations
 
 import datetime as dt
+from dataclasses import replace
+
+from pyspark.sql import functions as F
 
 from cohortscan.model import RECORDS_SCHEMA, Period
 from cohortscan.operators import codematch as M
 from cohortscan.operators import profiles as P
-from cohortscan.operators.practice import practices_without_list_size
+from cohortscan.operators.approx import top_per_group
+from cohortscan.operators.practice import code_mismatches, practices_without_list_size
+from cohortscan.operators.preceding_codes import codes_before_event
 from cohortscan.plans import rules as R
 from cohortscan.plans import suite as S
+from cohortscan.plans.inflation import count_inflation
 from fixtures import edge_inputs
 
 DAY, LOADED = dt.date(2020, 3, 1), dt.datetime(2020, 3, 2)
@@ -80,3 +86,71 @@ def test_practices_that_fold_alike_count_once(spark):
     assert [(r.events_now, r.patients_now) for r in restated] == [(report[0].events, report[0].patients)]
     missing = practices_without_list_size(inputs.practice_details, inputs.practice_list_sizes).collect()
     assert [tuple(r) for r in missing] == [("P1", "One", 8)]
+
+
+def test_value_profile_puts_band_edges_in_the_gaps(spark):
+    values = [None, float("-1"), 0.0, 0.1, 9.9, 10.0, 20.0, 20.1, 99.9, 99.9, 100.0, 130.0]
+    rows = spark.createDataFrame([(i // 2, DAY, "M", "note", v, LOADED) for i, v in enumerate(values)], RECORDS_SCHEMA)
+    found = {r.bucket: (r.rows, r.patients) for r in P.haemoglobin_value_profile(rows).collect()}
+    assert found == {"null": (1, 1), "le_0": (2, 2), "low_0_10": (2, 2), "mid_10_20": (2, 2), "low_20_100": (3, 2), "ge_100": (2, 1)}
+
+
+def test_lag_profile_counts_calendar_days(spark):
+    lags = [-3, 0, 0, 1, 2, 3, 7, 8, 365, 366]
+    rows = [(1, DAY, "M", None, None, dt.datetime(2020, 3, 1, 23, 59) + dt.timedelta(days=lag)) for lag in lags]
+    found = {r.bucket: (r.rows, r.max_lag) for r in P.load_lag_profile(spark.createDataFrame([*rows, (1, None, "M", None, None, LOADED)], RECORDS_SCHEMA)).collect()}
+    assert found == {
+        "negative": (1, -3), "0": (2, 0), "1-2": (2, 2), "3-7": (2, 7), "8-30": (1, 8), "31-90": (0, None), "91-365": (1, 365), "over_365": (1, 366),
+    }
+
+
+def test_practice_codes_match_exactly_folded_or_not_at_all(spark):
+    patients = spark.createDataFrame([(1, "P1"), (2, "P1"), (3, "p2 "), (4, "P3"), (5, None)], "patid long, gpcode string")
+    details = spark.createDataFrame([("P1", "", ""), ("P2", "", "")], "practice_id string, practice_name string, ehr string")
+    sizes = spark.createDataFrame([("p1", 1), ("P2", 1)], "practice_id string, practice_list_size long")
+    found = {r.gpcode: tuple(r)[1:] for r in code_mismatches(patients, details, sizes).collect()}
+    assert found == {"P1": ("exact", "folded", 2), "p2 ": ("folded", "folded", 1), "P3": ("none", "none", 1), None: ("none", "none", 1)}
+
+
+def test_top_patients_of_each_practice_break_ties_by_id(spark):
+    days = spark.createDataFrame([("P", 1, 5), ("P", 2, 9), ("P", 3, 5), ("Q", 1, 5)], "gpcode string, patid long, days long")
+    found = top_per_group(days, "gpcode", [F.desc("days"), F.asc("patid")], 2).collect()
+    assert sorted((r.gpcode, r.rank, r.patid) for r in found) == [("P", 1, 2), ("P", 2, 1), ("Q", 1, 1)]
+
+
+def test_wide_report_has_zeros_where_a_rule_lists_no_practice(spark):
+    inputs = edge_inputs(spark)
+    period = Period.ending("2020-05-01")
+    found = {r.gpcode: r for r in S.practice_report_all_rules(inputs, period).collect()}
+    for name, report, events in (
+        ("burst", R.consultation_burst_report, "events_3"), ("allergy", R.new_allergy_report, "events"), ("haemoglobin", R.low_haemoglobin_report, "events"),
+    ):
+        counts = {r.gpcode: r[events] for r in report(inputs, period).collect()}
+        assert {code: r[f"{name}_events"] for code, r in found.items()} == {code: counts.get(code, 0) for code in found}
+    assert found["G3"].burst_events == 0 and found["G3"].haemoglobin_events > 0
+
+
+def test_count_inflation_names_each_cause(spark):
+    """Patient 1 is listed twice at P; its low value came twice, in one form of text; its allergy code has two forms."""
+    end, late = dt.date(2020, 5, 1), dt.datetime(2021, 1, 1)
+    record = lambda patid, date, code, value=None, loaded=LOADED: (patid, dt.date.fromisoformat(date), code, None, value, loaded)
+    sets = codes(spark, (R.HAEMOGLOBIN_LEVEL, "M"), (R.HAEMOGLOBIN_VERY_LOW, "F"), (R.DRUG_ALLERGY, "AAA1.00"), (R.DRUG_ALLERGY, "AAA1."), (R.DRUG_ALLERGY, "BBB1.00"), (R.DRUG_ALLERGY, "BBB1."))
+    rows = [
+        record(1, "2020-03-01", "M", 8.0), record(1, "2020-03-01", "M", 8.0, late), record(1, "2020-03-02", "M", 8.0), record(2, "2020-03-01", "F"),
+        record(1, "2020-03-01", "AAA1.00"), record(1, "2020-03-05", "AAA1."), record(2, "2020-03-05", "BBB1.00"), record(2, "2010-01-01", "BBB1."),
+    ]
+    inputs = edge_inputs(spark, patients=[(1, "P"), (1, "P"), (2, "P"), (2, None)], records=rows)
+    found = {r.rule: tuple(r)[2:] for r in count_inflation(replace(inputs, codesets=sets), Period.ending(end)).collect()}
+    # events, distinct records, distinct registrations, merged codes, all together, without patient 1
+    assert found == {R.LOW_HAEMOGLOBIN: (7, 5, 4, 7, 3, 1), R.NEW_DRUG_ALLERGY: (5, 5, 3, 2, 1, 1)}
+
+
+def test_codes_before_an_event_against_the_calendar(spark):
+    """Patient 1 gets C ten days before the allergy, 2 on its day and 3 ninety-one days after; D comes after it twice."""
+    event = dt.date(2020, 6, 1)
+    row = lambda patid, shift, code: (patid, event + dt.timedelta(days=shift), code, None, None, LOADED)
+    rows = [row(p, 0, "A") for p in (1, 2, 3)] + [row(1, 5, "A"), row(1, -10, "C"), row(1, 3, "C"), row(2, 0, "C"), row(3, 91, "C")]
+    rows += [row(1, 1, "D"), row(2, 90, "D"), row(3, -90, "D"), row(4, -1, "D"), (1, None, "E", None, None, LOADED), row(4, -1, "E")]
+    found = codes_before_event(spark.createDataFrame(rows, RECORDS_SCHEMA), spark.createDataFrame([("A",)], "code string")).collect()
+    # D: of all pairs of a date and an event, 2 dates lie before the three events and 2 after them.
+    assert {r.read_code: tuple(r)[1:] for r in found} == {"C": (1, 0, None, None, None), "D": (1, 2, 0.5, 1.0, 0.5)}
