@@ -142,9 +142,13 @@ def notices_in(docs: DataFrame, known: DataFrame) -> DataFrame:
     digests = with_digest(known).where("digest is not null")
     sizes = digests.select(F.length(respelt(in_one_line(plain_lines(F.col("text"))))).alias("n")).distinct().collect()
     steps = docs.where("doc_id is not null").select("doc_id", plain_lines(F.col("text")).alias("_plain")).withColumn("_lines", respelt(F.col("_plain")))
-    parts = F.concat(F.split("_lines", "\n"), F.split("_lines", r"\n(?: *\n)+"))
-    texts = steps.select("doc_id", F.explode(F.array_distinct(F.transform(parts, in_one_line))).alias("words"))
-    found = texts.where(F.length("words").isin([r["n"] for r in sizes])).withColumn("digest", digest_of(F.col("words")))
+    lines = F.transform(F.split("_lines", "\n"), F.trim)
+    # Without an empty line, the whole text is the only paragraph.
+    paragraphs = F.when(F.col("_lines").rlike(r"\n *\n"), F.transform(F.split("_lines", r"\n(?: *\n)+"), in_one_line))
+    parts = F.concat(lines, F.coalesce(paragraphs, F.array(in_one_line(F.col("_lines")))))
+    fitting = F.filter(parts, lambda words: F.length(words).isin([r["n"] for r in sizes]))
+    texts = steps.select("doc_id", F.explode(F.array_distinct(fitting)).alias("words"))
+    found = texts.withColumn("digest", digest_of(F.col("words")))
     ids = digests.groupBy("digest").agg(F.min("license_id").alias("license_id"))
     return found.join(broadcast_if_bounded(ids), "digest").groupBy("doc_id").agg(F.array_sort(F.collect_set("license_id")).alias("license_ids"))
 

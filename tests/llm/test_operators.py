@@ -260,7 +260,10 @@ def test_short_benchmark_items_are_found_by_their_exact_words(spark):
     assert sorted(map(tuple, found)) == [(1, 8, 0, 2, 1.0), (2, 8, 2, 4, 1.0), (4, 8, 0, 2, 1.0), (5, 9, 0, 4, 1.0)]
 
 
-def test_top_products_equal_brute_force(spark):
+@pytest.mark.parametrize("numbers", [13, 1 << 18])
+def test_top_products_equal_brute_force(spark, monkeypatch, numbers):
+    monkeypatch.setattr(top_products, "QUERIES", numbers)
+    monkeypatch.setattr(top_products, "CANDIDATES", 60 * numbers)
     dice = np.random.default_rng(3)
     rows = [(i, dice.integers(-9, 9, 6).tolist()) for i in range(500)] + [(500, [1, 2]), (501, [0] * 6), (3, [1] * 6)]
     schema = "vec_id long, vector array<long>"
@@ -277,6 +280,8 @@ def test_top_products_equal_brute_force(spark):
     few = spark.createDataFrame(rows[:3], schema)
     assert top_products.top_products(few, few, 10).count() == 6
     assert top_products.top_products(few.limit(0), few.limit(0), 10).count() == 0
+    with pytest.raises(ValueError):
+        top_products.top_products(spark.createDataFrame([(1, [1 << 27]), (2, [1])], schema), few)
 
 
 def test_language_model_base_scores_and_gain(spark):
