@@ -142,7 +142,7 @@ def notices_in(docs: DataFrame, known: DataFrame) -> DataFrame:
     digests = with_digest(known).where("digest is not null")
     sizes = digests.select(F.length(respelt(in_one_line(plain_lines(F.col("text"))))).alias("n")).distinct().collect()
     steps = docs.where("doc_id is not null").select("doc_id", plain_lines(F.col("text")).alias("_plain")).withColumn("_lines", respelt(F.col("_plain")))
-    lines = F.transform(F.split("_lines", "\n"), F.trim)
+    lines = F.transform(F.split("_lines", "\n"), lambda line: F.trim(line))
     # Without an empty line, the whole text is the only paragraph.
     paragraphs = F.when(F.col("_lines").rlike(r"\n *\n"), F.transform(F.split("_lines", r"\n(?: *\n)+"), in_one_line))
     parts = F.concat(lines, F.coalesce(paragraphs, F.array(in_one_line(F.col("_lines")))))

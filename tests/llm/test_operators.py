@@ -193,7 +193,7 @@ def test_licenses_on_one_line_and_within_texts(spark, tmp_path):
     known = spark.createDataFrame([("Own", body), ("Short", "Do as you like.\n\nBut ask."), ("MIT", "Released under the MIT License.")], "license_id string, text string")
     texts = [
         f"Copyright (c) 2020 A. Person All rights reserved. {body}", "Copyright (c) 2020 A. Person", f"{body} more",
-        "Some text.\nreleased under the mit licence\nMore.", f"Intro\n\n{body}\n\nDo as you like. But ask!", "Do as you like.", None, "",
+        "Some text.\n(released under the mit licence.)\nMore.", f"Intro\n\n{body}\n\nDo as you like. But ask!", "Do as you like.", None, "",
     ]
     docs = spark.createDataFrame([*enumerate(texts), (None, body)], DOCS)
     found = {r.doc_id: r.license_id for r in licenses.match_licenses(docs, known).collect()}
