@@ -165,6 +165,7 @@ def embedding_components(spark: SparkSession, folder: str) -> DataFrame:
     One row per vector and component. ``deviation`` is the vector's squared distance from the
     mean, times the square of the count, and ``identity_error`` the largest difference between
     the covariance of the whitened vectors and the identity.
+    A deviation beyond 64 bits raises an error.
     """
     rows = spark.read.parquet(f"{folder}/embeddings.parquet").where(usable(F.col("embedding")))
     steps = F.transform(whole_numbers(F.col("embedding")), lambda x: x + OFFSET)
