@@ -2,7 +2,7 @@
 
 A folder of such files is read as (file_name, content) rows, either from a table of files or
 straight from storage with :func:`read_codeset_folder`. Files with '.json' in their name are
-metadata documents and are skipped. The parsed sets form one small table
+metadata documents: they list the terms a set was searched by, not codes. The parsed sets form one small table
 ``(codeset, code, label)`` that the rules join against.
 """
 
