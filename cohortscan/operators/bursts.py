@@ -153,6 +153,27 @@ def burst_levels_of_sets(
     return out.where(F.col(f"h_{min(levels)}") > 0)
 
 
+def burst_ends_of_sets(
+    sets: DataFrame,
+    levels: Sequence[int] = BURST_LEVELS,
+    by: Sequence[str] = ("patid",),
+    window: int = BURST_WINDOW_DAYS,
+) -> DataFrame:
+    """(*by, entry_date, from_k ...): days that end a burst, for sets of days at hand.
+
+    ``from_k`` is the first of the latest ``k`` days, the day itself included, or null if they do not
+    fit in the window. So a period that begins later than ``from_k`` has no burst of level ``k`` there.
+    Days are looked up by their place in the sorted set, in linear time.
+    """
+
+    def began(day: F.Column, place: F.Column, k: int) -> F.Column:
+        first = F.get("days", place - (k - 1))
+        return F.when(first > F.date_sub(day, window), first)
+
+    ends = F.transform("days", lambda d, i: F.struct(d.alias("entry_date"), *[began(d, i, k).alias(f"from_{k}") for k in levels]))
+    return sets.select(*by, F.inline(F.filter(ends, lambda e: e[f"from_{min(levels)}"].isNotNull())))
+
+
 def consultation_days_per_patient(trailing: DataFrame) -> DataFrame:
     """Per patient: days, first and last day, and the densest window's ``n``."""
     return trailing.groupBy("patid").agg(

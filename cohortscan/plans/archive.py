@@ -47,20 +47,26 @@ def reconcile_archive(files: DataFrame, inputs: R.Inputs) -> DataFrame:
     'recomputed_only' for a practice that no row of the file names (``row_no`` is null then),
     'equal' or 'different'.
 
-    Only the archive's distinct report dates decide how much is recomputed, not its number of files.
+    Only the archive's distinct report dates decide how much is recomputed, not its number of files. The
+    archived rows of a practice code are gathered per report first, so recomputed counts meet them once
+    and are repeated for each file of the report only as rows of the result.
     """
-    dated = extract_files_parsed(files).select("path", report_number("path").alias("number"), "report_date").where(
-        F.col("report_date").isNotNull() & F.col("number").isin(*BACKFILLS)
-    )
+    known = F.col("report_date").isNotNull() & F.col("number").isin(*BACKFILLS)
+    dated = extract_files_parsed(files).select("path", report_number("path").alias("number"), "report_date").where(known)
     today = recomputed_counts(inputs, dated.select("number", "report_date").distinct())
-    rows = archived_counts(files).join(dated.select("path"), "path", "left_semi")
     if today is None:
-        today = rows.sparkSession.createDataFrame([], "number string, report_date date, gpcode string, events long, patients long")
-    expected = dated.join(broadcast_if_bounded(today), ["number", "report_date"]).select(
-        "path", F.col("report_date").alias("_date"), F.col("gpcode").alias("practice_code"),
-        F.col("events").alias("recomputed_events"), F.col("patients").alias("recomputed_patients"),
-    )
-    both = rows.join(expected, ["path", "practice_code"], "full")
+        today = files.sparkSession.createDataFrame([], "number string, report_date date, gpcode string, events long, patients long")
+    today = today.withColumnsRenamed({"gpcode": "practice_code", "events": "recomputed_events", "patients": "recomputed_patients"})
+
+    report = ["number", "report_date"]
+    cells = ["row_no", "archived_events", "archived_patients", "well_formed"]
+    rows = archived_counts(files).withColumn("number", report_number("path")).where(known)
+    named = rows.groupBy(*report, "practice_code").agg(F.collect_list(F.struct("path", *cells)).alias("_named"))
+    each = today.join(named, [*report, "practice_code"], "full").join(broadcast_if_bounded(dated), report)
+    own = F.transform(F.filter("_named", lambda r: r["path"] == F.col("path")), lambda r: F.struct(*[r[c].alias(c) for c in cells]))
+    unnamed = F.array(F.struct(*[F.lit(None).cast(rows.schema[c].dataType).alias(c) for c in cells]))
+    found = F.when(F.col("_named").isNull(), unnamed).when(F.size(own) > 0, own).when(F.col("recomputed_events").isNotNull(), unnamed)
+    both = each.select("path", "report_date", "practice_code", "recomputed_events", "recomputed_patients", F.inline(found))
     same = (F.col("archived_events") == F.col("recomputed_events")) & (F.col("archived_patients") == F.col("recomputed_patients"))
     status = (
         F.when(~F.col("well_formed"), "malformed")
@@ -70,6 +76,6 @@ def reconcile_archive(files: DataFrame, inputs: R.Inputs) -> DataFrame:
         .otherwise("different")
     )
     return both.select(
-        "path", "row_no", F.coalesce("report_date", "_date").alias("report_date"), "practice_code",
+        "path", "row_no", "report_date", "practice_code",
         "archived_events", "recomputed_events", "archived_patients", "recomputed_patients", status.alias("status"),
     )

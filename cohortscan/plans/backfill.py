@@ -80,22 +80,15 @@ def burst_levels_by_date(inputs: R.Inputs, report_dates: DataFrame) -> DataFrame
     """(report_date, patid, h_3 ... h_7) of patients with a burst; each period filters before its window.
 
     Each patient's consultation days are gathered once, from records within the overall range of
-    the periods, and cut into periods inside the row.
+    the periods. Only days that end a burst are assigned to report dates. A day counts at a level in
+    the periods that hold the whole run of days it takes.
     """
-    periods = report_dates.select("report_date", period_start("report_date").alias("start")).distinct().collect()
-    if not periods:
-        raise ValueError("a back-fill needs at least one report date")
-    within = Period(min(p["start"] for p in periods), max(p["report_date"] for p in periods))
-    held = F.array(*[F.struct(F.lit(p["report_date"]).alias("report_date"), F.lit(p["start"]).alias("start")) for p in periods])
-    cut = F.transform(
-        held,
-        lambda p: F.struct(
-            p["report_date"].alias("report_date"),
-            F.filter("days", lambda d: (d > p["start"]) & (d <= p["report_date"])).alias("days"),
-        ),
-    )
-    sets = B.day_sets(B.consultation_rows(inputs.records, within)).select("patid", F.inline(cut)).where(F.size("days") >= min(BURST_LEVELS))
-    return B.burst_levels_of_sets(sets, BURST_LEVELS, by=("report_date", "patid"))
+    dates = report_dates.distinct()
+    sets = B.day_sets(B.consultation_rows(inputs.records, overall_period(dates)))
+    dated = assign_report_dates(B.burst_ends_of_sets(sets), "entry_date", dates)
+    start = period_start("report_date")
+    held = dated.where(F.col(f"from_{min(BURST_LEVELS)}") > start)
+    return held.groupBy("report_date", "patid").agg(*[F.count_if(F.col(f"from_{k}") > start).alias(f"h_{k}") for k in BURST_LEVELS])
 
 
 def burst_report_backfill(inputs: R.Inputs, report_dates: DataFrame) -> DataFrame:
@@ -108,9 +101,12 @@ def burst_report_backfill(inputs: R.Inputs, report_dates: DataFrame) -> DataFram
 
 
 def first_occurrences_by_date(inputs: R.Inputs, report_dates: DataFrame, codeset: str = R.DRUG_ALLERGY) -> DataFrame:
-    """(report_date, patid, hits) of patients with new codes; first dates are over all history."""
+    """(report_date, patid, hits) of patients with new codes; first dates are over all history.
+
+    They are brought together by patient before report dates repeat them.
+    """
     firsts = first_code_dates(inputs.records, inputs.codes(codeset), inputs.size(codeset))
-    return hits_per_patient(assign_report_dates(firsts, "first_date", report_dates), ("report_date",))
+    return hits_per_patient(assign_report_dates(firsts.repartition("patid"), "first_date", report_dates), ("report_date",))
 
 
 def first_occurrence_backfill(inputs: R.Inputs, report_dates: DataFrame, codeset: str = R.DRUG_ALLERGY) -> DataFrame:
@@ -131,12 +127,13 @@ def low_haemoglobin_by_date(
     """(report_date, patid, hits) of patients with low results; a hit counts in each period holding it.
 
     Only records within the overall range of the periods are read. Hits are counted per patient and
-    day before report dates are assigned, so overlapping periods repeat counts instead of records.
+    day and brought together by patient before report dates are assigned, so overlapping periods repeat
+    counts instead of records, and none of the repeats is shuffled.
     """
     flags = R.low_haemoglobin_flags(inputs)
     bound = inputs.size(R.HAEMOGLOBIN_LEVEL, R.HAEMOGLOBIN_VERY_LOW)
     rows = threshold_rows(inputs.records.where(in_period("entry_date", overall_period(report_dates))), flags, bands, bound)
-    days = rows.groupBy("patid", "entry_date").agg(F.count(F.lit(1)).alias("n"))
+    days = rows.groupBy("patid", "entry_date").agg(F.count(F.lit(1)).alias("n")).repartition("patid")
     dated = assign_report_dates(days, "entry_date", report_dates)
     return dated.groupBy("report_date", "patid").agg(F.sum("n").alias("hits"))
 

@@ -222,3 +222,18 @@ def test_back_filled_haemoglobin_reads_only_dates_of_its_periods(spark, data_dir
     counted = plan.index("HashAggregate(keys=[patid")
     assert plan.index("HashAggregate(keys=[report_date") < counted
     assert dates.agg(F.count("*")).first()[0] == 6
+
+
+def test_burst_back_fill_expands_burst_days_not_patients(spark):
+    """Daily report dates: plans stay as small as for two dates, and each date's levels are those of its own period."""
+    inputs = edge_inputs(spark)
+    few, many = (BF.monthly_report_dates(spark, day("2020-04-01"), day("2020-05-01")), spark.sql("SELECT explode(sequence(DATE'2020-02-25', DATE'2020-06-10')) AS report_date"))
+    size = lambda dates: BF.burst_levels_by_date(inputs, dates)._jdf.queryExecution().optimizedPlan().toString().count("struct(report_date")
+    assert size(few) == size(many) == 0
+    found = {}
+    for r in BF.burst_levels_by_date(inputs, many).collect():
+        found.setdefault(r.report_date, set()).add((r.patid, *[r[f"h_{k}"] for k in (3, 4, 5, 6, 7)]))
+    assert found
+    for d in ("2020-03-10", "2020-05-01", "2020-05-31", "2020-06-01", "2020-06-05", "2020-06-07"):
+        alone = {(r.patid, *[r[f"h_{k}"] for k in (3, 4, 5, 6, 7)]) for r in R.burst_levels(inputs, Period.ending(d)).collect()}
+        assert found.get(day(d), set()) == alone
