@@ -15,8 +15,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from cohortscan.model import BURST_LEVELS
+from cohortscan.functions.predicates import is_consultation
+from cohortscan.model import BURST_LEVELS, RECORDS_SCHEMA
 from cohortscan.operators.practice import attach_details, attach_details_and_sizes, practice_counts
+from cohortscan.operators.sizing import broadcast_side
 from cohortscan.plans import backfill as BF
 from cohortscan.plans import history as H
 from cohortscan.plans import rules as R
@@ -35,6 +37,9 @@ KEPT_SCHEMA = T.StructType(
         T.StructField("listed", T.BooleanType()),
     ]
 )
+#: What the rules read of a record.
+COUNTED_COLUMNS = ["patid", "entry_date", "read_code", "rubric", "code_value"]
+COUNTED_SCHEMA = T.StructType([f for f in RECORDS_SCHEMA.fields if f.name in COUNTED_COLUMNS])
 _KEY = ["rule", "report_date", "gpcode", "_level"]
 
 
@@ -53,6 +58,18 @@ def patient_counts(inputs: R.Inputs, report_dates: DataFrame) -> DataFrame:
     return rows.groupBy("patid").agg(F.collect_list(F.struct("rule", "report_date", "level", "hits")).alias("counts"))
 
 
+def counted_records(inputs: R.Inputs, touched: DataFrame) -> DataFrame:
+    """The touched patients' records that some rule can count: consultations and codes of the rules' sets.
+
+    ``touched`` has each patid once. Other records are left out before patients are matched, so
+    they are never shuffled; an inner join keeps that order.
+    """
+    sets = (R.DRUG_ALLERGY, R.HAEMOGLOBIN_LEVEL, R.HAEMOGLOBIN_VERY_LOW)
+    codes = inputs.codesets.where(F.col("codeset").isin(*sets)).select(F.col("code").alias("_code")).distinct()
+    marked = inputs.records.join(broadcast_side(codes, inputs.size(*sets)), F.col("read_code") == F.col("_code"), "left")
+    return marked.where(is_consultation() | F.col("_code").isNotNull()).join(touched, "patid").select(*COUNTED_COLUMNS)
+
+
 def reports_of(counts: DataFrame, inputs: R.Inputs) -> DataFrame:
     """The reports in suite columns that patients' counts add up to."""
     by = ("rule", "report_date", "level")
@@ -70,10 +87,14 @@ def update_reports(new: DataFrame, inputs: R.Inputs, report_dates: DataFrame, pa
     ``load`` numbers loads in order. ``arrived`` marks the counts that the load changes. The first
     load makes the reports. Running a load again changes nothing, and one that stops half-way leaves
     the reports as they were and is made up for by running it again.
+
+    All records are read once; the rules then share the few that count, which are stored per load.
     """
     spark = new.sparkSession
-    touched = new.select("patid").distinct()
-    own = replace(inputs, records=inputs.records.join(touched, "patid", "left_semi"))
+    write_batch(new.select("patid").distinct(), f"{path}/touched", load)
+    touched = spark.read.schema("patid bigint").parquet(f"{path}/touched/batch_id={load}")
+    write_batch(counted_records(inputs, touched), f"{path}/counted", load)
+    own = replace(inputs, records=spark.read.schema(COUNTED_SCHEMA).parquet(f"{path}/counted/batch_id={load}"))
     write_batch(touched.join(patient_counts(own, report_dates), "patid", "left"), f"{path}/patients", load)
 
     now = reports_of(read_latest(spark, f"{path}/patients", ["patid"], PATIENT_COUNTS).where("counts is not null"), inputs)

@@ -106,3 +106,15 @@ def test_reports_kept_current_equal_full_runs(spark, tmp_path):
     touched = spark.read.parquet(f"{path}/patients/batch_id=1")
     assert {r.patid for r in touched.collect()} == {2, 3, 5}
     assert not H.has_runs(spark, f"{path}/nothing")
+
+
+def test_loads_match_patients_only_with_records_that_count(spark):
+    """Records of other codes, here made up to be most of them, are dropped before the shuffle by patient."""
+    other = [(2, dt.date(2020, 3, 1), "ZZZ", "Consultation", 1.0, dt.datetime(2021, 1, 1))] * 50
+    inputs = edge_inputs(spark)
+    records = spark.createDataFrame([*record_rows(), *other], RECORDS_SCHEMA)
+    touched = spark.createDataFrame([(2,), (3,)], "patid bigint")
+    found = I.counted_records(replace(inputs, records=records), touched)
+    assert {r.patid for r in found.collect()} == {2, 3} and found.where("read_code = 'ZZZ'").isEmpty()
+    plan = found._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.index("Join Inner") < plan.index("Filter (") < plan.index("Join LeftOuter")
