@@ -28,11 +28,15 @@ ROWS_PER_FILE = 1_000_000
 
 
 def _write(rows: DataFrame, path: str) -> DataFrame:
-    """Write rows with an ``entry_month`` as a new part, without committing it; returns its (part, entry_month)."""
-    part = uuid.uuid4().hex
+    """Write rows with an ``entry_month`` as a new part, without committing it; returns its (part, entry_month).
+
+    The months are taken from the names of the folders written, so no row is read again for them.
+    """
+    part, spark = uuid.uuid4().hex, rows.sparkSession
     rows.select(*RECORD_COLUMNS, "load", "entry_month").write.partitionBy("entry_month").parquet(f"{path}/rows/part={part}")
-    written = rows.sparkSession.read.schema(LANDED_SCHEMA).parquet(f"{path}/rows/part={part}")
-    return written.select(F.lit(part).alias("part"), "entry_month").distinct()
+    files = spark.read.schema(LANDED_SCHEMA).parquet(f"{path}/rows/part={part}").inputFiles()
+    months = sorted({file.split("/")[-2].removeprefix("entry_month=") for file in files})
+    return spark.range(1).select(F.lit(part).alias("part"), F.explode(F.lit(months).cast("array<date>")).alias("entry_month"))
 
 
 def _commit(changes: DataFrame, path: str) -> None:
@@ -42,8 +46,20 @@ def _commit(changes: DataFrame, path: str) -> None:
 
 def _held(spark: SparkSession, path: str) -> DataFrame:
     commits = spark.read.schema(COMMITS).parquet(f"{path}/commits")
-    last = commits.groupBy("part", "entry_month").agg(F.max_by("held", "at").alias("held"))
-    return last.where("held").select("part", "entry_month")
+    last = commits.groupBy("part", "entry_month").agg(F.max("at").alias("last"), F.max(F.when(F.col("held"), F.col("at"))).alias("held_at"))
+    # Spark skips the folders that a join rules out only if it sees a comparison on the other side.
+    return last.where("held_at = last").select("part", "entry_month")
+
+
+def _rows_of(held: DataFrame, path: str) -> DataFrame:
+    """The rows of the months that ``held`` lists; the folders of others are not read.
+
+    Part and month are one key of the join, as Spark would otherwise rule out parts and months apart from
+    each other, and read all months of a part that still holds one.
+    """
+    rows = held.sparkSession.read.schema(LANDED_SCHEMA).parquet(f"{path}/rows").select("*", F.col("_metadata.file_path").alias("file"))
+    folder = lambda of: F.struct(of["part"], of["entry_month"])
+    return rows.join(held, folder(rows) == folder(held), "left_semi")
 
 
 def add_load(records: DataFrame, path: str, load: str) -> None:
@@ -62,8 +78,7 @@ def landed_rows(spark: SparkSession, path: str) -> DataFrame:
     Do not combine readings from before and after a commit in one query: Spark takes two scans of the
     same folder for equal and may answer both from one.
     """
-    rows = spark.read.schema(LANDED_SCHEMA).parquet(f"{path}/rows").select("*", F.col("_metadata.file_path").alias("file"))
-    return rows.join(broadcast_if_bounded(_held(spark, path)), ["part", "entry_month"], "left_semi")
+    return _rows_of(broadcast_if_bounded(_held(spark, path)), path)
 
 
 def read_landed(spark: SparkSession, path: str) -> DataFrame:
@@ -84,15 +99,15 @@ def compact(spark: SparkSession, path: str, rows_per_file: int = ROWS_PER_FILE)
     A month's rows are dealt over its files by their values, so several tasks write a large one.
     Loads committed meanwhile are kept: only the parts read here are replaced.
     """
-    held = _held(spark, path)
+    held = broadcast_if_bounded(_held(spark, path))
+    landed = _rows_of(held, path)
     needed = F.ceil(F.col("rows") / rows_per_file)
-    crowded = month_files(landed_rows(spark, path)).where(F.col("files") > needed).select("entry_month", needed.alias("needed"))
+    crowded = month_files(landed).where(F.col("files") > needed).select("entry_month", needed.alias("needed"))
     months = {r["entry_month"]: r["needed"] for r in crowded.collect()}
     if not months:
         return
     wanted = broadcast_if_bounded(spark.createDataFrame(list(months.items()), "entry_month date, needed long"))
-    rows = landed_rows(spark, path).join(wanted, "entry_month")
-    dealt = rows.withColumn("file_no", F.pmod(F.xxhash64(*RECORD_COLUMNS), "needed")).repartition("entry_month", "file_no")
+    dealt = landed.join(wanted, "entry_month").withColumn("file_no", F.pmod(F.xxhash64(*RECORD_COLUMNS), "needed")).repartition("entry_month", "file_no")
     merged = _write(dealt, path).withColumn("held", F.lit(True))
     replaced = held.join(wanted, "entry_month", "left_semi").select("part", "entry_month", F.lit(False).alias("held"))
     _commit(merged.unionByName(replaced), path)

@@ -6,6 +6,7 @@ import datetime as dt
 from dataclasses import replace
 
 import pytest
+from pyspark.sql import functions as F
 
 from cohortscan.model import RECORDS_SCHEMA, Period
 from cohortscan.plans import history as H
@@ -53,6 +54,51 @@ def test_months_get_no_more_files_than_their_rows_need(spark, tmp_path):
     assert found[:2] == (100, 5) and found[2] <= 3
 
 
+def test_replaced_files_are_not_read(spark, tmp_path):
+    """The text written over the replaced files is made up for the test; a reader that opened them would fail."""
+    path = str(tmp_path / "landed")
+    L.add_load(rows(spark, "2020-01-01", "2020-02-01"), path, "one")
+    L.add_load(rows(spark, "2020-01-02", "2020-03-01"), path, "two")
+    old = list((tmp_path / "landed" / "rows").glob("part=*/entry_month=2020-01-01/*.parquet"))
+    held = L.read_landed(spark, path).collect()
+    L.compact(spark, path)
+    for file in old:
+        file.with_name(f".{file.name}.crc").unlink(missing_ok=True)
+        file.write_text("not a table" * 9)
+    assert len(old) == 2 and same_multiset(L.read_landed(spark, path).collect(), held)
+    assert months(spark, path) == {"2020-01": (2, 2, 1), "2020-02": (1, 1, 1), "2020-03": (1, 1, 1)}
+
+
+def test_months_of_a_load_come_from_its_folders(spark, tmp_path):
+    """Loads are not read again to commit them, also those with far dates, repeated rows or none that is landed."""
+    path = str(tmp_path / "landed")
+    dated = lambda *dates: rows(spark, *dates).withColumns({"load": F.lit("a"), "entry_month": F.trunc("entry_date", "month")})
+    written = L._write(dated("0001-01-05", "2020-02-29", "2020-02-29", "9999-12-31"), path)
+    assert {str(r.entry_month) for r in written.collect()} == {"0001-01-01", "2020-02-01", "9999-12-01"}
+    assert "FileScan" not in written._jdf.queryExecution().executedPlan().toString()
+    L.add_load(rows(spark, None, None), path, "none")
+    assert months(spark, path) == {}
+    L.compact(spark, path)
+    L.add_load(rows(spark, "0001-01-05", "0001-01-05"), path, "far")
+    assert months(spark, path) == {"0001-01": (2, 1, 1)}
+
+
+def test_loads_added_during_a_compaction_are_kept_once(spark, tmp_path, monkeypatch):
+    path = str(tmp_path / "landed")
+    for load in ("a", "b"):
+        L.add_load(rows(spark, "2020-01-01"), path, load)
+    count = L.month_files
+
+    def add_first(landed):
+        monkeypatch.setattr(L, "month_files", count)
+        L.add_load(rows(spark, "2020-01-01"), path, "meanwhile")
+        return count(landed)
+
+    monkeypatch.setattr(L, "month_files", add_first)
+    L.compact(spark, path)
+    assert months(spark, path) == {"2020-01": (3, 3, 2)}
+
+
 def test_stopped_compaction_leaves_the_table_as_it_was(spark, tmp_path, monkeypatch):
     path = str(tmp_path / "landed")
     for load in ("a", "b"):
