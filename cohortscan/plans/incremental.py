Keep the records that count as they arrive, so later loads need not search old ones

Symptom: For every load, reports_from_new_records searched all records that had ever arrived, after reading the load once already to list its patients, and it added up the counts twice, once per kind of report.
Evidence: Over 650,000 records in six loads the query read 13.3 million rows, took 92 CPU seconds and shuffled 90 MB.
Fix: Each load keeps its own records that some rule can count, and takes the history of its patients from those kept. Practices are looked up per practice code first, so counts are added up once. Loads must now finish in order: run a load that stopped again before the next one.
Effect: at 1 GB of input CPU 3136 -> 1975 s, shuffle 6.51 -> 5.14 GB, spill 0.00 -> 0.00 GB, read 12.13 -> 8.93 GB, longest task 12 -> 16 s, peak JVM execution memory of a task 679 -> 730 MB; at 6 GB of input CPU 10450 -> 6752 s, shuffle 43.15 -> 32.03 GB, spill 25.41 -> 12.80 GB, read 67.49 -> 50.07 GB, longest task 50 -> 34 s, peak JVM execution memory of a task 1711 -> 1208 MB; with hot keys, at 1 GB of input CPU 2308 -> 1786 s, shuffle 4.17 -> 3.25 GB, spill 0.00 -> 0.00 GB, read 11.40 -> 8.27 GB, longest task 9 -> 13 s, peak JVM execution memory of a task 520 -> 468 MB.

@@ -2,7 +2,8 @@
 
 What each patient adds to the reports is kept: one row per patient and load, of which the latest
 holds. A load recomputes these rows for the patients it has records of, from all of their records, so
-old entries that arrive late count like any others. The reports then follow from the kept rows, which are few
+old entries that arrive late count like any others. Records that some rule can count are kept as they
+arrive, so that no load has to search the records of earlier ones again. The reports then follow from the kept rows, which are few
 beside the records, and replace the earlier ones all or nothing.
 """
 
@@ -11,6 +12,7 @@ from __future__ import annotations
 import datetime as dt
 from dataclasses import replace
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -23,7 +25,7 @@ from cohortscan.plans import backfill as BF
 from cohortscan.plans import history as H
 from cohortscan.plans import rules as R
 from cohortscan.plans.suite import SUITE_COLUMNS
-from cohortscan.streaming.tables import read_latest, write_batch
+from cohortscan.streaming.tables import read_batches, read_latest, write_batch
 
 PATIENT_COUNTS = "patid bigint, counts array<struct<rule: string, report_date: date, level: int, hits: bigint>>"
 #: The reports with the counts that the first run gave and the load that last changed them. Rows that
@@ -39,7 +41,7 @@ KEPT_SCHEMA = T.StructType(
 )
 #: What the rules read of a record.
 COUNTED_COLUMNS = ["patid", "entry_date", "read_code", "rubric", "code_value"]
-COUNTED_SCHEMA = T.StructType([f for f in RECORDS_SCHEMA.fields if f.name in COUNTED_COLUMNS])
+COUNTED = ", ".join(f"{f.name} {f.dataType.simpleString()}" for f in RECORDS_SCHEMA.fields if f.name in COUNTED_COLUMNS)
 _KEY = ["rule", "report_date", "gpcode", "_level"]
 
 
@@ -58,26 +60,59 @@ def patient_counts(inputs: R.Inputs, report_dates: DataFrame) -> DataFrame:
     return rows.groupBy("patid").agg(F.collect_list(F.struct("rule", "report_date", "level", "hits")).alias("counts"))
 
 
-def counted_records(inputs: R.Inputs, touched: DataFrame) -> DataFrame:
-    """The touched patients' records that some rule can count: consultations and codes of the rules' sets.
+def counted_records(inputs: R.Inputs, touched: DataFrame | None = None) -> DataFrame:
+    """The records that some rule can count: consultations and codes of the rules' sets.
 
-    ``touched`` has each patid once. Other records are left out before patients are matched, so
+    With ``touched``, which has each patid once, only these patients' records. Other records are left out before patients are matched, so
     they are never shuffled; an inner join keeps that order.
     """
     sets = (R.DRUG_ALLERGY, R.HAEMOGLOBIN_LEVEL, R.HAEMOGLOBIN_VERY_LOW)
     codes = inputs.codesets.where(F.col("codeset").isin(*sets)).select(F.col("code").alias("_code")).distinct()
     marked = inputs.records.join(broadcast_side(codes, inputs.size(*sets)), F.col("read_code") == F.col("_code"), "left")
-    return marked.where(is_consultation() | F.col("_code").isNotNull()).join(touched, "patid").select(*COUNTED_COLUMNS)
+    counted = marked.where(is_consultation() | F.col("_code").isNotNull())
+    return (counted if touched is None else counted.join(touched, "patid")).select(*COUNTED_COLUMNS)
+
+
+def _has_earlier(spark: SparkSession, path: str, load: int) -> bool:
+    """Whether a load before this one wrote rows to ``path``."""
+    try:
+        return not read_batches(spark, path, COUNTED).where(F.col("batch_id") < load).isEmpty()
+    except AnalysisException as missing:
+        if missing.getCondition() != "PATH_NOT_FOUND":
+            raise
+        return False
+
+
+def _touched_records(new: DataFrame, inputs: R.Inputs, path: str, load: int) -> tuple[DataFrame, DataFrame]:
+    """The patients that a load touches, each once, and what has arrived of them that some rule can count.
+
+    A load adds its own such records to those kept. If none are kept from before, it takes all that have arrived.
+    """
+    spark, arrived = new.sparkSession, f"{path}/arrived"
+    first = not _has_earlier(spark, arrived, load)
+    write_batch(counted_records(inputs if first else replace(inputs, records=new)), arrived, load)
+    added = spark.read.schema(COUNTED).parquet(f"{arrived}/batch_id={load}")
+    touched = added.select("patid").distinct()
+    if first:
+        return touched, added
+    so_far = read_batches(spark, arrived, COUNTED).where(F.col("batch_id") <= load)
+    write_batch(so_far.join(touched, "patid").select(*COUNTED_COLUMNS), f"{path}/counted", load)
+    return touched, spark.read.schema(COUNTED).parquet(f"{path}/counted/batch_id={load}")
 
 
 def reports_of(counts: DataFrame, inputs: R.Inputs) -> DataFrame:
-    """The reports in suite columns that patients' counts add up to."""
+    """The reports in suite columns that patients' counts add up to.
+
+    Practices are looked up per practice code and kind of report first, so the counts are added up once.
+    """
     by = ("rule", "report_date", "level")
     sums = practice_counts(counts.select("patid", F.inline("counts")), inputs.patients, {"hits": ("events", "patients")}, by)
-    ladder = F.col("rule") == R.REPEAT_CONSULTATIONS
-    wide = attach_details_and_sizes(sums.where(ladder), inputs.practice_details, inputs.practice_list_sizes)
-    single = attach_details(sums.where(~ladder), inputs.practice_details, inputs.practice_list_sizes)
-    return wide.select(*SUITE_COLUMNS).unionByName(single.select(*SUITE_COLUMNS))
+    codes = inputs.patients.select("gpcode").distinct()
+    shown = lambda rows, ladder: rows.select("gpcode", "ehr", "practice_name", "practice_list_size", F.lit(ladder).alias("_ladder"))
+    wide = shown(attach_details_and_sizes(codes, inputs.practice_details, inputs.practice_list_sizes), True)
+    single = shown(attach_details(codes, inputs.practice_details, inputs.practice_list_sizes), False)
+    marked = sums.withColumn("_ladder", F.col("rule") == R.REPEAT_CONSULTATIONS)
+    return marked.join(wide.unionByName(single), ["gpcode", "_ladder"]).select(*SUITE_COLUMNS)
 
 
 def update_reports(new: DataFrame, inputs: R.Inputs, report_dates: DataFrame, path: str, load: int, arrived: dt.date) -> None:
@@ -86,16 +121,14 @@ def update_reports(new: DataFrame, inputs: R.Inputs, report_dates: DataFrame, pa
     ``new`` has the load's records and ``inputs.records`` all that have arrived, these included.
     ``load`` numbers loads in order. ``arrived`` marks the counts that the load changes. The first
     load makes the reports. Running a load again changes nothing, and one that stops half-way leaves
-    the reports as they were and is made up for by running it again.
+    the reports as they were and is made up for by running it again, before the next load.
 
-    All records are read once; the rules then share the few that count, which are stored per load.
+    A load's records are read once; the rules then share the few that count, which are stored per load.
     """
     spark = new.sparkSession
-    write_batch(new.select("patid").distinct(), f"{path}/touched", load)
-    touched = spark.read.schema("patid bigint").parquet(f"{path}/touched/batch_id={load}")
-    write_batch(counted_records(inputs, touched), f"{path}/counted", load)
-    own = replace(inputs, records=spark.read.schema(COUNTED_SCHEMA).parquet(f"{path}/counted/batch_id={load}"))
-    write_batch(touched.join(patient_counts(own, report_dates), "patid", "left"), f"{path}/patients", load)
+    touched, records = _touched_records(new, inputs, path, load)
+    counts = patient_counts(replace(inputs, records=records), report_dates)
+    write_batch(touched.join(counts, "patid", "left"), f"{path}/patients", load)
 
     now = reports_of(read_latest(spark, f"{path}/patients", ["patid"], PATIENT_COUNTS).where("counts is not null"), inputs)
     now = now.withColumn("_level", F.coalesce("level", F.lit(0)))

@@ -154,6 +154,25 @@ def test_reports_kept_current_equal_full_runs(spark, tmp_path):
     assert not H.has_runs(spark, f"{path}/nothing")
 
 
+def test_later_loads_read_only_their_own_records(spark, tmp_path):
+    """The second load would fail if it read the records that arrived before it; its own touch a patient who has some."""
+    path, dates = str(tmp_path / "reports"), spark.createDataFrame([(dt.date(2020, 5, 1),)], "report_date date")
+    first, inputs = record_rows(), edge_inputs(spark)
+    second = [(3, dt.date(2020, 3, 7), *CONSULT, None, dt.datetime(2021, 1, 1)), (6, None, None, None, None, dt.datetime(2021, 1, 1))]
+    frame = lambda rows: spark.createDataFrame(rows, RECORDS_SCHEMA)
+    unreadable = frame(first).withColumn("read_code", F.raise_error(F.lit("read again")).cast("string"))
+    I.update_reports(frame(first), replace(inputs, records=frame(first)), dates, path, 0, dt.date(2020, 6, 1))
+    I.update_reports(frame(second), replace(inputs, records=unreadable), dates, path, 1, dt.date(2021, 1, 1))
+    expected = S.rule_suite(replace(inputs, records=frame(first + second)), Period.ending("2020-05-01")).collect()
+    assert same_multiset([tuple(r)[:9] for r in I.current_reports(spark, path).collect()], expected)
+
+
+def test_counts_are_added_up_once_for_all_rules(spark):
+    counts = spark.createDataFrame([(1, [("low_haemoglobin", dt.date(2020, 5, 1), None, 2)])], I.PATIENT_COUNTS)
+    plan = I.reports_of(counts, edge_inputs(spark))._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count("Generate inline") == 1
+
+
 def test_loads_match_patients_only_with_records_that_count(spark):
     """Records of other codes, here made up to be most of them, are dropped before the shuffle by patient."""
     other = [(2, dt.date(2020, 3, 1), "ZZZ", "Consultation", 1.0, dt.datetime(2021, 1, 1))] * 50
